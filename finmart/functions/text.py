@@ -31,11 +31,10 @@ NA_TOKENS = (
     "null",
 )
 
-# Leading or trailing Unicode whitespace, as Python's str.strip() removes it.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
-# Zero-width split point between a non-letter and a letter: where title case
-# starts a new word.
-_WORD_START = r"(?<=\P{L})(?=\p{L})"
+# Every character Python's str.strip() removes (str.isspace() is true).
+WHITESPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
+# Marks a word start after a non-letter for initcap; the feed never holds it.
+_WORD_MARK = "\u0001"
 
 
 def na_to_null(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
@@ -50,21 +49,19 @@ def is_missing(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
 
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing Unicode whitespace (tabs included)."""
-    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def title_case(c: Column) -> Column:
     """Upper-case the first letter after any non-letter, lower-case the rest.
 
     ``high-net worth`` -> ``High-Net Worth``, ``b2b`` -> ``B2B``, ``SME`` ->
-    ``Sme``.  Unlike ``initcap`` this restarts after digits and punctuation.
+    ``Sme``.  ``initcap`` alone starts words only after spaces, so a marker
+    and a space are put after every other non-letter that precedes a letter,
+    and removed again after ``initcap``.
     """
-    pieces = F.split(c, _WORD_START)
-    cased = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    )
-    return F.array_join(cased, "")
+    marked = F.regexp_replace(F.lower(c), r"([^\p{L} ])(?=\p{L})", "$1" + _WORD_MARK + " ")
+    return F.replace(F.initcap(marked), F.lit(_WORD_MARK + " "), F.lit(""))
 
 
 def normalize_category(c: Column) -> Column:
@@ -102,4 +99,4 @@ def fold_name(c: Column) -> Column:
     """
     lowered = F.lower(c)
     bare = F.translate(F.regexp_replace(lowered, r"\p{Mn}+", ""), _ACCENTED, _BASE)
-    return strip_whitespace(F.regexp_replace(bare, r"(?U)\s+", " "))
+    return strip_whitespace(F.regexp_replace(bare, "[" + WHITESPACE + "]+", " "))

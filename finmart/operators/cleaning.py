@@ -26,7 +26,7 @@ from finmart.functions.numbers import (
     parse_flag,
 )
 from finmart.functions.text import NA_TOKENS, na_to_null, normalize_category
-from finmart.operators.stats import exact_medians, most_frequent
+from finmart.operators.stats import median_brackets, medians_within_brackets, most_frequent
 from finmart.schemas import ABSOLUTE_AMOUNTS, AMOUNTS, CATEGORIES, CLEANED_COLUMNS, FLAGS
 
 ANONYMOUS = "ANONYMOUS"
@@ -84,9 +84,11 @@ def normalize_rows(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> DataF
 
     NA tokens -> NULL, region spelling, ANONYMOUS customers, strict amounts
     (signed), strict dates, trimmed title-cased categories, integer flags and
-    order counts.  ``location`` is left to after filling.
+    order counts.  ``location`` is left to after filling.  ``_bad`` marks rows
+    with an unreadable amount or flag, for the abort check.
     """
     df = map_na_tokens(raw, tokens)
+    df = df.withColumn("_bad", invalid_cells(df))
     df = fix_spelling(df)
     df = fill_constant(df)
     df = normalize_amounts(df)
@@ -96,31 +98,48 @@ def normalize_rows(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> DataF
     return df.withColumn("orders_count", parse_count(F.col("orders_count")))
 
 
-def invalid_row_count(raw_tokens_mapped: DataFrame) -> Column:
-    """Aggregate: rows with an unreadable amount or a missing/unreadable flag."""
+def invalid_cells(df: DataFrame) -> Column:
+    """True for a row with an unreadable amount or a missing/unreadable flag."""
     bad = F.lit(False)
     for c in AMOUNTS:
         bad = bad | amount_text_is_invalid(F.col(c))
     for c in FLAGS:
         bad = bad | flag_is_invalid(F.col(c))
-    return F.count_if(bad)
+    return bad
 
 
 def fill_values(normalized: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """One row: exact signed amount medians, latest date, category modes.
 
     Taken over every row given (repeated ids included), before filling and
-    before absolute values.  ``''`` counts as a category value.
+    before absolute values.  ``''`` counts as a category value.  One scan
+    computes the median brackets, the latest date and the count of invalid
+    rows (``_n_bad``, when the input carries ``_bad``); a second selects the
+    medians inside the brackets; a third counts category values.
     """
-    medians = exact_medians(normalized, AMOUNTS, "median_", accuracy)
-    latest = normalized.agg(F.max("date").alias("latest_date"))
+    extra = [F.count_if(F.col("_bad")).alias("_n_bad")] if "_bad" in normalized.columns else []
+    carry = ["latest_date", *(["_n_bad"] if extra else [])]
+    first_pass = normalized.agg(*median_brackets(AMOUNTS, accuracy), F.max("date").alias("latest_date"), *extra)
+    # The latest date and invalid count ride along the median selection, so
+    # the first pass has one consumer and the feed is scanned once for it.
+    medians = medians_within_brackets(normalized, AMOUNTS, first_pass, carry=carry)
     modes = most_frequent(normalized, CATEGORIES, "mode_")
-    # Three one-row frames: a cross join of them is one row.
-    return medians.crossJoin(latest).crossJoin(modes)
+    # Two one-row frames: their cross join is one row.
+    return medians.crossJoin(modes)
 
 
 def apply_fills(normalized: DataFrame, fills: DataFrame) -> DataFrame:
-    """Fill gaps from the one-row ``fills`` frame, then derive ``location``."""
+    """Fill gaps from the one-row ``fills`` frame, then derive ``location``.
+
+    When ``fills`` carries ``_n_bad`` the job aborts if it is positive; the
+    check sits in a filter so it holds whatever columns a caller keeps.
+    """
+    if "_n_bad" in fills.columns:
+        guard = F.when(
+            F.col("_n_bad") > 0,
+            F.raise_error(F.concat(F.lit("rows with unreadable amounts or flags: "), F.col("_n_bad").cast("string"))),
+        ).otherwise(F.lit(True))
+        fills = fills.where(guard)
     filled = normalized.crossJoin(F.broadcast(fills))
     filled = filled.withColumns(
         {
@@ -128,7 +147,7 @@ def apply_fills(normalized: DataFrame, fills: DataFrame) -> DataFrame:
             "date": F.coalesce(F.col("date"), F.col("latest_date")),
             **{c: F.coalesce(F.col(c), F.col(f"mode_{c}")) for c in CATEGORIES},
         }
-    ).drop(*fills.columns)
+    ).drop(*fills.columns, "_bad")
     return derive_location(filled)
 
 
@@ -152,17 +171,6 @@ def absolute_amounts(df: DataFrame, cols: Sequence[str] = ABSOLUTE_AMOUNTS) -> D
     return df.withColumns({c: F.abs(F.col(c)) for c in cols})
 
 
-def _fail_on_invalid(rows: DataFrame, raw: DataFrame, tokens: tuple[str, ...]) -> DataFrame:
-    """Abort the job when any raw row has an unreadable amount or flag.
-
-    The count is one aggregate; checking it in a filter makes the failure
-    independent of which columns a caller later keeps.
-    """
-    n_bad = map_na_tokens(raw.select(*AMOUNTS, *FLAGS), tokens).agg(invalid_row_count(raw).alias("_n_bad"))
-    guard = F.when(F.col("_n_bad") > 0, F.raise_error(F.concat(F.lit("rows with unreadable amounts or flags: "), F.col("_n_bad").cast("string")))).otherwise(F.lit(True))
-    return rows.crossJoin(F.broadcast(n_bad.where(guard))).drop("_n_bad")
-
-
 def clean_transactions(
     raw: DataFrame,
     tokens: tuple[str, ...] = NA_TOKENS,
@@ -176,7 +184,7 @@ def clean_transactions(
     normalized = normalize_rows(raw, tokens)
     filled = apply_fills(normalized, fill_values(normalized, accuracy))
     deduped = keep_first(filled, ["transaction_id"], "_row_id")
-    cleaned = absolute_amounts(_fail_on_invalid(deduped, raw, tokens))
+    cleaned = absolute_amounts(deduped)
     known = [c for c in CLEANED_COLUMNS if c in cleaned.columns]
     extra = [c for c in cleaned.columns if c not in known]
     return cleaned.select(*known, *extra)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,62 +24,90 @@ def _long_values(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFra
     )
 
 
-def exact_medians(
+def median_brackets(cols: Sequence[str], accuracy: int = 100_000) -> list[Column]:
+    """Aggregates bracketing each column's middle ranks: struct(col, n, lo, hi).
+
+    ``percentile_approx`` has rank error at most n / accuracy, so the values
+    at quantiles 0.5 -/+ 3 / accuracy enclose both middle ranks.
+    """
+    margin = 3.0 / accuracy
+    q = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    out = []
+    for i, c in enumerate(cols):
+        b = F.percentile_approx(F.col(c).cast("double"), q, accuracy)
+        out.append(
+            F.struct(F.lit(c).alias("col"), F.count(c).alias("n"), b[0].alias("lo"), b[1].alias("hi")).alias(f"_bracket{i}")
+        )
+    return out
+
+
+def medians_within_brackets(
     df: DataFrame,
     cols: Sequence[str],
+    brackets: DataFrame,
     prefix: str = "median_",
-    accuracy: int = 100_000,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row with the exact median of each column (NULLs skipped).
+    """Exact medians, given the one-row ``brackets`` frame of ``median_brackets``.
 
-    An even count averages the two middle values; a column with no values
-    gives NULL.  Result does not depend on row order or partitioning.
+    Values below and above each bracket are only counted; values inside are
+    counted per distinct value and ranked, and the middle ranks picked.
+    ``carry`` names other columns of ``brackets`` to pass through to the
+    result row, so one scan can feed several one-row statistics.
     """
-    margin = 3.0 / accuracy
-    q = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
-    bounds = df.agg(
-        *[
-            F.struct(
-                F.lit(c).alias("col"),
-                F.count(c).alias("n"),
-                F.percentile_approx(F.col(c).cast("double"), q, accuracy).alias("b"),
-            ).alias(f"s{i}")
-            for i, c in enumerate(cols)
-        ]
-    )
-    # One row per column: a table bounded by len(cols).
-    bounds = bounds.select(F.explode(F.array(*[f"s{i}" for i in range(len(cols))])).alias("s")).select(
-        "s.col", "s.n", F.col("s.b")[0].alias("lo"), F.col("s.b")[1].alias("hi")
-    )
+    carry = list(carry)
+    bounds = brackets.select(
+        F.explode(F.array(*[f"_bracket{i}" for i in range(len(cols))])).alias("s"), *carry
+    ).select("s.col", "s.n", "s.lo", "s.hi", *carry)
     side = F.when(F.col("v") < F.col("lo"), -1).when(F.col("v") > F.col("hi"), 1).otherwise(0)
     counted = (
         _long_values(df, cols, "double")
+        # one row per column: bounded by len(cols)
         .join(F.broadcast(bounds), "col")
-        .select("col", "n", side.alias("side"), F.when(side == 0, F.col("v")).alias("v"))
-        .groupBy("col", "n", "side", "v")
+        .select("col", "n", *carry, side.alias("side"), F.when(side == 0, F.col("v")).alias("v"))
+        .groupBy("col", "n", *carry, "side", "v")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     w = Window.partitionBy("col").orderBy("side", "v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("last", F.sum("cnt").over(w)).withColumn(
-        "first", F.col("last") - F.col("cnt") + 1
-    )
+    ranked = counted.withColumn("last", F.sum("cnt").over(w)).withColumn("first", F.col("last") - F.col("cnt") + 1)
     k1 = F.floor((F.col("n") + 1) / 2)
     k2 = F.floor(F.col("n") / 2) + 1
+
     def covers(k):
         return (F.col("first") <= k) & (k <= F.col("last"))
 
     picked = ranked.where(covers(k1) | covers(k2)).select(
         "col",
+        *carry,
         F.when(F.col("side") != 0, F.raise_error(F.lit("median bracket missed; raise accuracy")))
         .otherwise(F.col("v"))
         .alias("v"),
     )
-    medians = picked.groupBy("col").agg(F.avg("v").alias("m"))
+    if carry:
+        # Columns without values have no rows above; one row per bracket keeps
+        # the carried values even when every column is empty.
+        picked = picked.unionByName(bounds.select(F.lit(None).cast("string").alias("col"), *carry, F.lit(None).cast("double").alias("v")))
+    medians = picked.groupBy("col", *carry).agg(F.avg("v").alias("m"))
     return medians.agg(
-        *[F.max(F.when(F.col("col") == c, F.col("m"))).alias(f"{prefix}{c}") for c in cols]
+        *[F.max(F.when(F.col("col") == c, F.col("m"))).alias(f"{prefix}{c}") for c in cols],
+        *[F.max(c).alias(c) for c in carry],
     )
 
 
+def exact_medians(
+    df: DataFrame,
+    cols: Sequence[str],
+    prefix: str = "median_",
+    accuracy: int = 100_000,
+) -> DataFrame:
+    """One row with the exact median of each column (NULLs skipped).
+
+    An even count averages the two middle values; a column with no values
+    gives NULL.  Result does not depend on row order or partitioning.
+    """
+    return medians_within_brackets(df, cols, df.agg(*median_brackets(cols, accuracy)), prefix)
+
+
 def most_frequent(df: DataFrame, cols: Sequence[str], prefix: str = "mode_") -> DataFrame:
     """One row with the most frequent present value of each column.
 

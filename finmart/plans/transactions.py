@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finmart.operators import cleaning, feed_quality, metrics, reports, star
 from finmart.sources.tables import read_table
+from finmart.sources.workspace import materialize
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +23,20 @@ def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(raw_transactions(spark, data_dir))
 
 
+def cleaned_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows written once under the checkpoint folder, for jobs that reuse them."""
+    return materialize(cleaned_transactions(spark, data_dir), "cleaned")
+
+
 def transaction_star(spark: SparkSession, data_dir: str) -> star.Star:
     """The dashboard star over the cleaned rows as stage two reads them back."""
-    return star.star_schema(star.as_read_back(cleaned_transactions(spark, data_dir)))
+    return star.star_schema(star.as_read_back(cleaned_once(spark, data_dir)))
 
 
 def cleaning_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill values of stage one: amount medians, latest date, category modes."""
-    return cleaning.fill_values(cleaning.normalize_rows(raw_transactions(spark, data_dir)))
+    fills = cleaning.fill_values(cleaning.normalize_rows(raw_transactions(spark, data_dir)))
+    return fills.drop("_n_bad")
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +98,7 @@ def top_customers_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loss_ratio_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.loss_ratio_by_location(cleaned_transactions(spark, data_dir))
+    return reports.loss_ratio_by_location(cleaned_once(spark, data_dir))
 
 
 def churn_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +123,11 @@ def loss_ratio_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.retention_rate_by_segment(star.as_read_back(cleaned_transactions(spark, data_dir)))
+    return reports.retention_rate_by_segment(star.as_read_back(cleaned_once(spark, data_dir)))
 
 
 def budget_variance_pct_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.budget_variance_pct_by_region(cleaned_transactions(spark, data_dir))
+    return reports.budget_variance_pct_by_region(cleaned_once(spark, data_dir))
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
