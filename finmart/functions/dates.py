@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from finmart.functions.sql import ident, literal
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def parse_date_strict(c: Column, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:
+def parse_date_sql(expr: str, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> str:
+    return "coalesce(" + ", ".join(f"try_to_date({expr}, {literal(f)})" for f in formats) + ")"
+
+
+def parse_date_strict(name: str, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:
     """First format that reads the whole text as a real calendar date, else NULL.
 
     ``2023-02-30``, ``20230704`` and ``2023-01-05 00:00:00`` are NULL.
     """
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
+    return F.expr(parse_date_sql(ident(name), formats))
 
 
 def utc_date(ts: Column) -> Column:

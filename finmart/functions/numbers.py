@@ -1,93 +1,113 @@
-"""Number rules for the transaction feed: amounts, flags, counts and display text."""
+"""Number rules for the transaction feed: amounts, flags, counts and display text.
+
+Functions take a column *name* and return a Column built from one SQL
+expression.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from finmart.functions.text import strip_whitespace
+from finmart.functions.sql import ident, literal
+from finmart.functions.text import strip_sql
 
 # A signed decimal number with an optional exponent, as float() reads it
 # (without the inf/nan spellings, which the feed never means as amounts).
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_TRUE = ("True", "TRUE", "true")
+_FALSE = ("False", "FALSE", "false")
+
+
+def amount_text_sql(name: str) -> str:
+    """Strict amount text: every ``NA `` deleted, trimmed, spaces deleted, comma -> point."""
+    return f"translate({strip_sql(f'replace({ident(name)}, {literal('NA ')}, {literal('')})')}, ', ', '.')"
 
 
-def _amount_text_strict(c: Column) -> Column:
-    # delete every "NA ", trim, delete spaces, decimal comma -> point
-    without_na = F.replace(c, F.lit("NA "), F.lit(""))
-    return F.translate(strip_whitespace(without_na), ", ", ".")
+def amount_text(name: str) -> Column:
+    return F.expr(amount_text_sql(name))
 
 
-def amount_text_is_invalid(c: Column) -> Column:
+def amount_text_is_invalid(name: str) -> Column:
     """True for a present cell that the strict amount rule cannot read."""
-    return c.isNotNull() & ~_amount_text_strict(c).rlike(NUMBER_PATTERN)
+    return F.expr(f"({ident(name)} IS NOT NULL AND NOT ({amount_text_sql(name)} RLIKE {literal(NUMBER_PATTERN)}))")
 
 
-def parse_amount_strict(c: Column, column_name: str = "amount") -> Column:
+def parse_amount_text(name: str, text_name: str) -> Column:
+    """Double from prepared amount text ``text_name``; a present unreadable value aborts."""
+    c, t = ident(name), ident(text_name)
+    return F.expr(
+        f"CASE WHEN {c} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {t} RLIKE {literal(NUMBER_PATTERN)} THEN CAST({t} AS DOUBLE) "
+        f"ELSE CAST(raise_error(concat({literal('unreadable ' + name + ': ')}, {c})) AS DOUBLE) END"
+    )
+
+
+def parse_amount_strict(name: str) -> Column:
     """Stage-one amount rule; an unreadable present value aborts the job.
 
     ``NA 1 234,56`` -> 1234.56, ``1,234`` -> 1.234, ``12e3`` -> 12000.0.
     Input must already have NA tokens mapped to NULL.
     """
-    text = _amount_text_strict(c)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(text.rlike(NUMBER_PATTERN), text.cast("double"))
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"unreadable {column_name}: "), c)).cast("double")
-        )
+    c, t = ident(name), amount_text_sql(name)
+    return F.expr(
+        f"CASE WHEN {c} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {t} RLIKE {literal(NUMBER_PATTERN)} THEN CAST({t} AS DOUBLE) "
+        f"ELSE CAST(raise_error(concat({literal('unreadable ' + name + ': ')}, {c})) AS DOUBLE) END"
     )
 
 
-def parse_amount_lenient(c: Column) -> Column:
+def parse_amount_lenient(name: str) -> Column:
     """Stage-two amount rule: unreadable text becomes NULL, never an error.
 
     Only spaces are deleted and the comma becomes a point; ``NA `` is not
     removed, so ``NA 12,5`` is NULL here.  NaN becomes NULL.
     """
-    text = F.translate(strip_whitespace(c), ", ", ".")
-    value = F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
-    return F.when(~F.isnan(value), value)
+    t = f"translate({strip_sql(ident(name))}, ', ', '.')"
+    return F.expr(f"CASE WHEN {t} RLIKE {literal(NUMBER_PATTERN)} THEN CAST({t} AS DOUBLE) END")
 
 
-_TRUE = ("True", "TRUE", "true")
-_FALSE = ("False", "FALSE", "false")
+def _flag_sql(name: str) -> tuple[str, str]:
+    t = strip_sql(ident(name))
+    true_list = ", ".join(literal(v) for v in _TRUE)
+    false_list = ", ".join(literal(v) for v in _FALSE)
+    return t, f"({t} RLIKE {literal(NUMBER_PATTERN)} OR {t} IN ({true_list}, {false_list}))"
 
 
-def flag_is_invalid(c: Column) -> Column:
+def flag_is_invalid(name: str) -> Column:
     """True when a flag cell is missing or neither a number nor True/False."""
-    t = strip_whitespace(c)
-    return c.isNull() | ~(t.rlike(NUMBER_PATTERN) | t.isin(*_TRUE) | t.isin(*_FALSE))
+    _, ok = _flag_sql(name)
+    return F.expr(f"({ident(name)} IS NULL OR NOT {ok})")
 
 
-def parse_flag(c: Column, column_name: str = "flag") -> Column:
+def parse_flag(name: str) -> Column:
     """Flag to integer: ``1``, ``1.0`` and ``True`` give 1; missing aborts."""
-    t = strip_whitespace(c)
-    return (
-        F.when(t.isin(*_TRUE), F.lit(1))
-        .when(t.isin(*_FALSE), F.lit(0))
-        .when(t.rlike(NUMBER_PATTERN), t.cast("double").cast("int"))
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"missing or unreadable {column_name}: "), F.coalesce(c, F.lit("NULL")))).cast("int")
-        )
+    t, _ = _flag_sql(name)
+    c = ident(name)
+    return F.expr(
+        f"CASE WHEN {t} IN ({', '.join(literal(v) for v in _TRUE)}) THEN 1 "
+        f"WHEN {t} IN ({', '.join(literal(v) for v in _FALSE)}) THEN 0 "
+        f"WHEN {t} RLIKE {literal(NUMBER_PATTERN)} THEN CAST(CAST({t} AS DOUBLE) AS INT) "
+        f"ELSE CAST(raise_error(concat({literal('missing or unreadable ' + name + ': ')}, coalesce({c}, 'NULL'))) AS INT) END"
     )
 
 
-def count_is_invalid(c: Column) -> Column:
+def count_is_invalid(name: str) -> Column:
     """True for a present cell that is not a decimal integer."""
-    return c.isNotNull() & ~strip_whitespace(c).rlike(r"^[+-]?[0-9]+$")
+    return F.expr(f"({ident(name)} IS NOT NULL AND NOT ({strip_sql(ident(name))} RLIKE {literal(INTEGER_PATTERN)}))")
 
 
-def parse_count(c: Column) -> Column:
+def parse_count(name: str) -> Column:
     """Decimal integer text to int; anything else is NULL."""
-    t = strip_whitespace(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]+(\.0*)?$"), t.cast("double").cast("int"))
+    t = strip_sql(ident(name))
+    return F.expr(f"CASE WHEN {t} RLIKE {literal(r'^[+-]?[0-9]+(\.0*)?$')} THEN CAST(CAST({t} AS DOUBLE) AS INT) END")
 
 
-def format_amount(c: Column, group_sep: str = " ", decimal_sep: str = ",") -> Column:
+def format_amount(name: str, group_sep: str = " ", decimal_sep: str = ",") -> Column:
     """Two decimals with digit grouping: -1234567.891 -> ``-1 234 567,89``.
 
     ``format_number`` rounds the binary double half-even, so 2.675 gives
     ``2,67`` as C's ``%.2f`` does.
     """
-    return F.translate(F.format_number(c, 2), ",.", group_sep + decimal_sep)
+    return F.expr(f"translate(format_number({ident(name)}, 2), ',.', {literal(group_sep + decimal_sep)})")

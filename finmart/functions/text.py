@@ -1,4 +1,8 @@
-"""Text rules: missing-value tokens, trimming, title case and name folding."""
+"""Text rules: missing-value tokens, trimming, title case and name folding.
+
+Functions take a column *name* and return a Column built from one SQL
+expression.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from finmart.functions.sql import ident, in_list, literal
+
 # The cell values that pandas' CSV reader treats as missing by default.  Exact
 # matches only: case and surrounding spaces count.
 NA_TOKENS = (
@@ -37,22 +43,37 @@ WHITESPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
 _WORD_MARK = "\u0001"
 
 
-def na_to_null(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
+def na_to_null_sql(name: str, tokens: tuple[str, ...] = NA_TOKENS) -> str:
+    c = ident(name)
+    return f"CASE WHEN {c} IN {in_list(tokens)} THEN NULL ELSE {c} END"
+
+
+def na_to_null(name: str, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """NULL when the cell is exactly one of ``tokens``, else the cell unchanged."""
-    return F.when(~c.isin(*tokens), c)
+    return F.expr(na_to_null_sql(name, tokens))
 
 
-def is_missing(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
+def is_missing(name: str, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """True when the cell is NULL or an NA token."""
-    return c.isNull() | c.isin(*tokens)
+    c = ident(name)
+    return F.expr(f"({c} IS NULL OR {c} IN {in_list(tokens)})")
 
 
-def strip_whitespace(c: Column) -> Column:
+def strip_sql(expr: str) -> str:
+    return f"btrim({expr}, {literal(WHITESPACE)})"
+
+
+def strip_whitespace(name: str) -> Column:
     """Remove leading and trailing Unicode whitespace (tabs included)."""
-    return F.btrim(c, F.lit(WHITESPACE))
+    return F.expr(strip_sql(ident(name)))
+
+
+def title_sql(expr: str) -> str:
+    marked = f"regexp_replace(lower({expr}), {literal('([^\\p{L} ])(?=\\p{L})')}, {literal('$1' + _WORD_MARK + ' ')})"
+    return f"replace(initcap({marked}), {literal(_WORD_MARK + ' ')}, '')"
 
 
-def title_case(c: Column) -> Column:
+def title_case(name: str) -> Column:
     """Upper-case the first letter after any non-letter, lower-case the rest.
 
     ``high-net worth`` -> ``High-Net Worth``, ``b2b`` -> ``B2B``, ``SME`` ->
@@ -60,13 +81,12 @@ def title_case(c: Column) -> Column:
     and a space are put after every other non-letter that precedes a letter,
     and removed again after ``initcap``.
     """
-    marked = F.regexp_replace(F.lower(c), r"([^\p{L} ])(?=\p{L})", "$1" + _WORD_MARK + " ")
-    return F.replace(F.initcap(marked), F.lit(_WORD_MARK + " "), F.lit(""))
+    return F.expr(title_sql(ident(name)))
 
 
-def normalize_category(c: Column) -> Column:
+def normalize_category(name: str) -> Column:
     """Trim, then title-case.  Whitespace-only text becomes ``''``."""
-    return title_case(strip_whitespace(c))
+    return F.expr(title_sql(strip_sql(ident(name))))
 
 
 def _accent_table(ranges: tuple[tuple[int, int], ...] = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))) -> tuple[str, str]:
@@ -76,27 +96,26 @@ def _accent_table(ranges: tuple[tuple[int, int], ...] = ((0x00C0, 0x024F), (0x1E
     left of its decomposition once combining marks are dropped.
     """
     src, dst = [], []
-    for code in range(ranges[0][0], ranges[-1][1] + 1):
-        if not any(lo <= code <= hi for lo, hi in ranges):
-            continue
-        ch = chr(code)
-        base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
-        if len(base) == 1 and base != ch:
-            src.append(ch)
-            dst.append(base)
+    for lo, hi in ranges:
+        for code in range(lo, hi + 1):
+            ch = chr(code)
+            base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
+            if len(base) == 1 and base != ch:
+                src.append(ch)
+                dst.append(base)
     return "".join(src), "".join(dst)
 
 
 _ACCENTED, _BASE = _accent_table()
 
 
-def fold_name(c: Column) -> Column:
+def fold_name(name: str) -> Column:
     """Lower case, accents dropped, whitespace runs made one space, trimmed.
 
     ``'  Côte  d'Ivoire'`` -> ``"cote d'ivoire"``.  Separate combining marks
     are removed and precomposed Latin letters map to their base letter, all
     inside the JVM.
     """
-    lowered = F.lower(c)
-    bare = F.translate(F.regexp_replace(lowered, r"\p{Mn}+", ""), _ACCENTED, _BASE)
-    return strip_whitespace(F.regexp_replace(bare, "[" + WHITESPACE + "]+", " "))
+    bare = f"translate(regexp_replace(lower({ident(name)}), {literal('\\p{Mn}+')}, ''), {literal(_ACCENTED)}, {literal(_BASE)})"
+    spaced = f"regexp_replace({bare}, {literal('[' + WHITESPACE + ']+')}, ' ')"
+    return F.expr(strip_sql(spaced))

@@ -16,8 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from finmart.functions.dates import parse_date_strict
+from finmart.functions.sql import ident, literal
 from finmart.functions.numbers import (
     amount_text_is_invalid,
     flag_is_invalid,
@@ -36,17 +38,25 @@ REGION_FIXES = {"Westrn Cape": "Western Cape"}
 
 def map_na_tokens(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
     """Every text cell equal to an NA token becomes NULL (as the CSV reader does)."""
-    return raw.withColumns(
-        {f.name: na_to_null(F.col(f.name), tokens) for f in raw.schema.fields if f.dataType.typeName() == "string"}
+    return raw.select(
+        *[
+            na_to_null(f.name, tokens).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+            for f in raw.schema.fields
+        ]
     )
 
 
-def fix_spelling(df: DataFrame, col: str = "region", fixes: dict[str, str] = REGION_FIXES) -> DataFrame:
-    """Replace each misspelt substring in ``col``; nothing else changes."""
-    c = F.col(col)
+def spelling_fix(col: str = "region", fixes: dict[str, str] = REGION_FIXES) -> Column:
+    """``col`` with each misspelt substring replaced (case-sensitive); nothing else changes."""
+    expr = ident(col)
     for bad, good in fixes.items():
-        c = F.replace(c, F.lit(bad), F.lit(good))
-    return df.withColumn(col, c)
+        expr = f"replace({expr}, {literal(bad)}, {literal(good)})"
+    return F.expr(expr)
+
+
+def fix_spelling(df: DataFrame, col: str = "region", fixes: dict[str, str] = REGION_FIXES) -> DataFrame:
+    """Replace each misspelt substring in ``col``."""
+    return df.withColumn(col, spelling_fix(col, fixes))
 
 
 def fill_constant(df: DataFrame, col: str = "customer_id", value: str = ANONYMOUS) -> DataFrame:
@@ -56,22 +66,22 @@ def fill_constant(df: DataFrame, col: str = "customer_id", value: str = ANONYMOU
 
 def normalize_amounts(df: DataFrame, cols: Sequence[str] = AMOUNTS) -> DataFrame:
     """Strict amount rule: text to signed double; unreadable text aborts the job."""
-    return df.withColumns({c: parse_amount_strict(F.col(c), c) for c in cols})
+    return df.withColumns({c: parse_amount_strict(c) for c in cols})
 
 
 def parse_dates(df: DataFrame, col: str = "date", formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> DataFrame:
     """Strict date parse; unparseable text becomes NULL."""
-    return df.withColumn(col, parse_date_strict(F.col(col), formats))
+    return df.withColumn(col, parse_date_strict(col, formats))
 
 
 def normalize_categories(df: DataFrame, cols: Sequence[str] = CATEGORIES) -> DataFrame:
     """Trim and title-case; whitespace-only text becomes ``''`` and stays."""
-    return df.withColumns({c: normalize_category(F.col(c)) for c in cols})
+    return df.withColumns({c: normalize_category(c) for c in cols})
 
 
 def cast_flags(df: DataFrame, cols: Sequence[str] = FLAGS) -> DataFrame:
     """Flags to int; a missing or unreadable flag aborts the job."""
-    return df.withColumns({c: parse_flag(F.col(c), c) for c in cols})
+    return df.withColumns({c: parse_flag(c) for c in cols})
 
 
 def derive_location(df: DataFrame) -> DataFrame:
@@ -79,33 +89,41 @@ def derive_location(df: DataFrame) -> DataFrame:
     return df.withColumn("location", F.concat(F.col("region"), F.lit(", "), F.col("country")))
 
 
+def invalid_cells() -> Column:
+    """True for a row with an unreadable amount or a missing/unreadable flag."""
+    from finmart.functions.numbers import _flag_sql, amount_text_sql, NUMBER_PATTERN
+
+    tests = [f"({ident(c)} IS NOT NULL AND NOT ({amount_text_sql(c)} RLIKE {literal(NUMBER_PATTERN)}))" for c in AMOUNTS]
+    tests += [f"({ident(c)} IS NULL OR NOT {_flag_sql(c)[1]})" for c in FLAGS]
+    return F.expr(" OR ".join(tests))
+
+
+def row_rules(columns: Sequence[str]) -> dict[str, Column]:
+    """Column expressions of every row-local rule of stage one, by output name."""
+    rules = {
+        "region": spelling_fix("region"),
+        "customer_id": F.coalesce(F.col("customer_id"), F.lit(ANONYMOUS)),
+        **{c: parse_amount_strict(c) for c in AMOUNTS},
+        "date": parse_date_strict("date"),
+        **{c: normalize_category(c) for c in CATEGORIES},
+        **{c: parse_flag(c) for c in FLAGS},
+        "orders_count": parse_count("orders_count"),
+        "_bad": invalid_cells(),
+    }
+    return {c: rules.get(c, F.col(c)) for c in [*columns, "_bad"]}
+
+
 def normalize_rows(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
     """All row-local rules of stage one; no statistics, no filling, no dedupe.
 
     NA tokens -> NULL, region spelling, ANONYMOUS customers, strict amounts
     (signed), strict dates, trimmed title-cased categories, integer flags and
     order counts.  ``location`` is left to after filling.  ``_bad`` marks rows
-    with an unreadable amount or flag, for the abort check.
+    with an unreadable amount or flag, for the abort check.  Two projections:
+    token mapping, then every rule reading the mapped columns by name.
     """
-    df = map_na_tokens(raw, tokens)
-    df = df.withColumn("_bad", invalid_cells(df))
-    df = fix_spelling(df)
-    df = fill_constant(df)
-    df = normalize_amounts(df)
-    df = parse_dates(df)
-    df = normalize_categories(df)
-    df = cast_flags(df)
-    return df.withColumn("orders_count", parse_count(F.col("orders_count")))
-
-
-def invalid_cells(df: DataFrame) -> Column:
-    """True for a row with an unreadable amount or a missing/unreadable flag."""
-    bad = F.lit(False)
-    for c in AMOUNTS:
-        bad = bad | amount_text_is_invalid(F.col(c))
-    for c in FLAGS:
-        bad = bad | flag_is_invalid(F.col(c))
-    return bad
+    mapped = map_na_tokens(raw, tokens)
+    return mapped.select(*[e.alias(n) for n, e in row_rules(mapped.columns).items()])
 
 
 def fill_values(normalized: DataFrame, accuracy: int = 100_000) -> DataFrame:
@@ -117,9 +135,9 @@ def fill_values(normalized: DataFrame, accuracy: int = 100_000) -> DataFrame:
     rows (``_n_bad``, when the input carries ``_bad``); a second selects the
     medians inside the brackets; a third counts category values.
     """
-    extra = [F.count_if(F.col("_bad")).alias("_n_bad")] if "_bad" in normalized.columns else []
+    extra = [F.expr("count_if(_bad) AS _n_bad")] if "_bad" in normalized.columns else []
     carry = ["latest_date", *(["_n_bad"] if extra else [])]
-    first_pass = normalized.agg(*median_brackets(AMOUNTS, accuracy), F.max("date").alias("latest_date"), *extra)
+    first_pass = normalized.agg(*median_brackets(AMOUNTS, accuracy), F.expr("max(date) AS latest_date"), *extra)
     # The latest date and invalid count ride along the median selection, so
     # the first pass has one consumer and the feed is scanned once for it.
     medians = medians_within_brackets(normalized, AMOUNTS, first_pass, carry=carry)
@@ -135,20 +153,21 @@ def apply_fills(normalized: DataFrame, fills: DataFrame) -> DataFrame:
     check sits in a filter so it holds whatever columns a caller keeps.
     """
     if "_n_bad" in fills.columns:
-        guard = F.when(
-            F.col("_n_bad") > 0,
-            F.raise_error(F.concat(F.lit("rows with unreadable amounts or flags: "), F.col("_n_bad").cast("string"))),
-        ).otherwise(F.lit(True))
-        fills = fills.where(guard)
-    filled = normalized.crossJoin(F.broadcast(fills))
-    filled = filled.withColumns(
-        {
-            **{c: F.coalesce(F.col(c), F.col(f"median_{c}")) for c in AMOUNTS},
-            "date": F.coalesce(F.col("date"), F.col("latest_date")),
-            **{c: F.coalesce(F.col(c), F.col(f"mode_{c}")) for c in CATEGORIES},
-        }
-    ).drop(*fills.columns, "_bad")
-    return derive_location(filled)
+        fills = fills.where(
+            "CASE WHEN _n_bad > 0 THEN raise_error(concat('rows with unreadable amounts or flags: ', "
+            "CAST(_n_bad AS STRING))) ELSE true END"
+        )
+    fill = {
+        **{c: f"coalesce({ident(c)}, {ident('median_' + c)})" for c in AMOUNTS},
+        "date": "coalesce(`date`, latest_date)",
+        **{c: f"coalesce({ident(c)}, {ident('mode_' + c)})" for c in CATEGORIES},
+    }
+    country = fill["country"]
+    columns = [c for c in normalized.columns if c != "_bad"]
+    return normalized.crossJoin(F.broadcast(fills)).selectExpr(
+        *[f"{fill[c]} AS {ident(c)}" if c in fill else ident(c) for c in columns],
+        f"concat(region, ', ', {country}) AS location",
+    )
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -158,10 +177,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     per key per map task, so a hot key never lands whole in one task.
     """
     others = [c for c in df.columns if c not in keys]
+    packed = "named_struct(" + ", ".join(f"{literal(c)}, {ident(c)}" for c in others) + ")"
     return (
         df.groupBy(*keys)
-        .agg(F.min_by(F.struct(*others), F.col(order_col)).alias("_kept"))
-        .select(*keys, "_kept.*")
+        .agg(F.expr(f"min_by({packed}, {ident(order_col)}) AS _kept"))
+        .selectExpr(*[ident(k) for k in keys], *[f"_kept.{ident(c)}" for c in others])
         .select(*df.columns)
     )
 
@@ -184,7 +204,8 @@ def clean_transactions(
     normalized = normalize_rows(raw, tokens)
     filled = apply_fills(normalized, fill_values(normalized, accuracy))
     deduped = keep_first(filled, ["transaction_id"], "_row_id")
-    cleaned = absolute_amounts(deduped)
-    known = [c for c in CLEANED_COLUMNS if c in cleaned.columns]
-    extra = [c for c in cleaned.columns if c not in known]
-    return cleaned.select(*known, *extra)
+    known = [c for c in CLEANED_COLUMNS if c in deduped.columns]
+    extra = [c for c in deduped.columns if c not in known]
+    return deduped.selectExpr(
+        *[f"abs({ident(c)}) AS {ident(c)}" if c in ABSOLUTE_AMOUNTS else ident(c) for c in known], *[ident(c) for c in extra]
+    )

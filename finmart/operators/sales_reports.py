@@ -42,7 +42,7 @@ def name_variant_report(sales: DataFrame, columns: tuple[str, ...] = NAME_COLUMN
     Folding runs on the distinct spellings only, after the row counts are
     aggregated, so the Python step sees a handful of values per column.
     """
-    counted = name_counts(sales, columns).withColumn("folded_name", fold_name(F.col("spelling")))
+    counted = name_counts(sales, columns).withColumn("folded_name", fold_name("spelling"))
     w = Window.partitionBy("column_name", "folded_name")
     return (
         counted.withColumn("_n", F.count(F.lit(1)).over(w))

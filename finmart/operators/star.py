@@ -36,7 +36,7 @@ def as_read_back(cleaned: DataFrame) -> DataFrame:
 def coerce_amounts(df: DataFrame) -> DataFrame:
     """Lenient amount rule for text amounts; numeric columns are left alone."""
     types = dict(df.dtypes)
-    return df.withColumns({c: parse_amount_lenient(F.col(c)) for c in AMOUNTS if types.get(c) == "string"})
+    return df.withColumns({c: parse_amount_lenient(c) for c in AMOUNTS if types.get(c) == "string"})
 
 
 def fact_transactions(cleaned: DataFrame) -> DataFrame:

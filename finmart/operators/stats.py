@@ -5,40 +5,46 @@ task.  ``exact_medians`` instead brackets the middle ranks with
 ``percentile_approx`` (rank error at most n / accuracy), counts the values
 below the bracket and selects the middle ranks among the few values inside
 it, so only about ``6 n / accuracy`` distinct values ever meet in one task.
+
+Expressions are written as SQL text: one parse in the JVM per expression.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finmart.functions.sql import ident, literal
+
+
+def _stack(cols: Sequence[str], value_type: str) -> str:
+    """``stack`` expression turning columns into (col, v) rows."""
+    pairs = ", ".join(f"{literal(c)}, CAST({ident(c)} AS {value_type})" for c in cols)
+    return f"stack({len(cols)}, {pairs}) AS (col, v)"
 
-def _long_values(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
+
+def long_values(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
     """(col, v) rows for the present values of ``cols``."""
-    return (
-        df.select(*[F.col(c).cast(value_type).alias(c) for c in cols])
-        .unpivot([], list(cols), "col", "v")
-        .where(F.col("v").isNotNull())
-    )
+    return df.selectExpr(_stack(cols, value_type)).where("v IS NOT NULL")
 
 
 def median_brackets(cols: Sequence[str], accuracy: int = 100_000) -> list[Column]:
-    """Aggregates bracketing each column's middle ranks: struct(col, n, lo, hi).
+    """Aggregates bracketing each column's middle ranks: struct(col, n, b = [lo, hi]).
 
     ``percentile_approx`` has rank error at most n / accuracy, so the values
     at quantiles 0.5 -/+ 3 / accuracy enclose both middle ranks.
     """
     margin = 3.0 / accuracy
-    q = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
-    out = []
-    for i, c in enumerate(cols):
-        b = F.percentile_approx(F.col(c).cast("double"), q, accuracy)
-        out.append(
-            F.struct(F.lit(c).alias("col"), F.count(c).alias("n"), b[0].alias("lo"), b[1].alias("hi")).alias(f"_bracket{i}")
+    lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
+    return [
+        F.expr(
+            f"named_struct('col', {literal(c)}, 'n', count({ident(c)}), "
+            f"'b', percentile_approx(CAST({ident(c)} AS DOUBLE), array({lo_q!r}, {hi_q!r}), {accuracy})) AS _bracket{i}"
         )
-    return out
+        for i, c in enumerate(cols)
+    ]
 
 
 def medians_within_brackets(
@@ -55,42 +61,45 @@ def medians_within_brackets(
     ``carry`` names other columns of ``brackets`` to pass through to the
     result row, so one scan can feed several one-row statistics.
     """
-    carry = list(carry)
-    bounds = brackets.select(
-        F.explode(F.array(*[f"_bracket{i}" for i in range(len(cols))])).alias("s"), *carry
-    ).select("s.col", "s.n", "s.lo", "s.hi", *carry)
-    side = F.when(F.col("v") < F.col("lo"), -1).when(F.col("v") > F.col("hi"), 1).otherwise(0)
+    carry = [ident(c) for c in carry]
+    structs = ", ".join(f"_bracket{i}" for i in range(len(cols)))
+    # One row per column: a table bounded by len(cols).
+    bounds = brackets.selectExpr(f"inline(array({structs}))", *carry).selectExpr(
+        "col", "n", "b[0] AS lo", "b[1] AS hi", *carry
+    )
     counted = (
-        _long_values(df, cols, "double")
-        # one row per column: bounded by len(cols)
+        long_values(df, cols, "DOUBLE")
         .join(F.broadcast(bounds), "col")
-        .select("col", "n", *carry, side.alias("side"), F.when(side == 0, F.col("v")).alias("v"))
-        .groupBy("col", "n", *carry, "side", "v")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .selectExpr(
+            "col",
+            "n",
+            *carry,
+            "CASE WHEN v < lo THEN -1 WHEN v > hi THEN 1 ELSE 0 END AS side",
+            "CASE WHEN v >= lo AND v <= hi THEN v END AS v",
+        )
+        .groupBy("col", "n", *[c.strip("`") for c in carry], "side", "v")
+        .agg(F.expr("count(1) AS cnt"))
     )
-    w = Window.partitionBy("col").orderBy("side", "v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("last", F.sum("cnt").over(w)).withColumn("first", F.col("last") - F.col("cnt") + 1)
-    k1 = F.floor((F.col("n") + 1) / 2)
-    k2 = F.floor(F.col("n") / 2) + 1
-
-    def covers(k):
-        return (F.col("first") <= k) & (k <= F.col("last"))
-
-    picked = ranked.where(covers(k1) | covers(k2)).select(
+    ranked = counted.selectExpr(
+        "*",
+        "sum(cnt) OVER (PARTITION BY col ORDER BY side, v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last",
+    )
+    k1, k2 = "floor((n + 1) / 2)", "(floor(n / 2) + 1)"
+    picked = ranked.where(
+        f"(last - cnt + 1 <= {k1} AND {k1} <= last) OR (last - cnt + 1 <= {k2} AND {k2} <= last)"
+    ).selectExpr(
         "col",
         *carry,
-        F.when(F.col("side") != 0, F.raise_error(F.lit("median bracket missed; raise accuracy")))
-        .otherwise(F.col("v"))
-        .alias("v"),
+        "CASE WHEN side <> 0 THEN CAST(raise_error('median bracket missed; raise accuracy') AS DOUBLE) ELSE v END AS v",
     )
     if carry:
         # Columns without values have no rows above; one row per bracket keeps
         # the carried values even when every column is empty.
-        picked = picked.unionByName(bounds.select(F.lit(None).cast("string").alias("col"), *carry, F.lit(None).cast("double").alias("v")))
-    medians = picked.groupBy("col", *carry).agg(F.avg("v").alias("m"))
-    return medians.agg(
-        *[F.max(F.when(F.col("col") == c, F.col("m"))).alias(f"{prefix}{c}") for c in cols],
-        *[F.max(c).alias(c) for c in carry],
+        picked = picked.unionByName(bounds.selectExpr("CAST(NULL AS STRING) AS col", *carry, "CAST(NULL AS DOUBLE) AS v"))
+    medians = picked.groupBy("col", *[c.strip("`") for c in carry]).agg(F.expr("avg(v) AS m"))
+    return medians.selectExpr("*").agg(
+        *[F.expr(f"max(CASE WHEN col = {literal(c)} THEN m END) AS {ident(prefix + c)}") for c in cols],
+        *[F.expr(f"max({c}) AS {c}") for c in carry],
     )
 
 
@@ -115,8 +124,6 @@ def most_frequent(df: DataFrame, cols: Sequence[str], prefix: str = "mode_") ->
     values gives NULL.  Counting is a partial-then-final aggregation, so a
     dominant value never gathers its rows in one task.
     """
-    counts = _long_values(df, cols, "string").groupBy("col", "v").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("col").agg(
-        F.min_by("v", F.struct((-F.col("n")).alias("neg_n"), F.col("v"))).alias("mode")
-    )
-    return best.agg(*[F.max(F.when(F.col("col") == c, F.col("mode"))).alias(f"{prefix}{c}") for c in cols])
+    counts = long_values(df, cols, "STRING").groupBy("col", "v").agg(F.expr("count(1) AS n"))
+    best = counts.groupBy("col").agg(F.expr("min_by(v, named_struct('neg_n', -n, 'v', v)) AS mode"))
+    return best.agg(*[F.expr(f"max(CASE WHEN col = {literal(c)} THEN mode END) AS {ident(prefix + c)}") for c in cols])

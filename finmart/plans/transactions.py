@@ -8,10 +8,15 @@ is collected; the caller decides when to run it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from finmart.operators import cleaning, feed_quality, metrics, reports, star
+from finmart.plans import refresh
+from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, TIMESTAMP_FORMAT
+from finmart.sources.csv_feed import CSV_OPTIONS
+from finmart.sources.publish import input_fingerprint
 from finmart.sources.tables import read_table
-from finmart.sources.workspace import materialize
+from finmart.sources.workspace import materialize, new_work_dir
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +145,46 @@ def transaction_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.duplicate_transaction_report(raw_transactions(spark, data_dir))
+
+
+def clean_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage one as a job: publish cleaned and display CSV, return the cleaned rows written."""
+    outputs = refresh.stage_one(spark, raw_transactions(spark, data_dir), new_work_dir(spark, "stage-one"))
+    return refresh.read_cleaned_text(spark, outputs["cleaned"])
+
+
+def display_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The display copy as written by stage one."""
+    outputs = refresh.stage_one(spark, raw_transactions(spark, data_dir), new_work_dir(spark, "stage-one"))
+    text_amounts = T.StructType(
+        [T.StructField(f.name, T.StringType() if f.name in AMOUNTS else f.dataType) for f in CLEANED_SCHEMA.fields]
+    )
+    return (
+        spark.read.options(**CSV_OPTIONS)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .schema(text_amounts)
+        .csv(outputs["display"])
+    )
+
+
+def dashboard_prep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage two as a job over stage one's CSV: publish star CSVs and metrics JSON."""
+    root = new_work_dir(spark, "refresh")
+    outputs = refresh.end_to_end(spark, raw_transactions(spark, data_dir), root)
+    return refresh.read_metrics(spark, outputs["metrics"])
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stages end to end; one row per published output with its row count."""
+    root = new_work_dir(spark, "refresh")
+    outputs = refresh.end_to_end(spark, raw_transactions(spark, data_dir), root)
+    return refresh.output_counts(spark, outputs)
+
+
+def cleaned_feed_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows published by year and month; one row per written partition."""
+    raw = raw_transactions(spark, data_dir)
+    folder = refresh.publish_partitioned(
+        spark, cleaning.clean_transactions(raw), new_work_dir(spark, "cleaned-by-month"), input_fingerprint(raw)
+    )
+    return refresh.partition_summary(spark, folder)

@@ -50,7 +50,7 @@ def read_feed_csv(
     )
     cols = []
     for n in names:
-        c = na_to_null(F.col(n), tokens)
+        c = na_to_null(n, tokens)
         if n == order_column:
             c = c.cast("long")
         cols.append(c.alias(n))
@@ -76,4 +76,4 @@ def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
         .schema(text_schema)
         .csv(path)
     )
-    return df.withColumns({c: parse_amount_lenient(F.col(c)) for c in AMOUNTS})
+    return df.withColumns({c: parse_amount_lenient(c) for c in AMOUNTS})

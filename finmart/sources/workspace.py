@@ -60,3 +60,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]

@@ -21,7 +21,7 @@ from finmart.functions.text import NA_TOKENS, na_to_null, strip_whitespace
 
 def values(spark, data, expr, typ="string"):
     df = spark.createDataFrame([(v,) for v in data], f"v {typ}")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_title_case_restarts_after_non_letters(spark):
@@ -56,7 +56,7 @@ def test_lenient_amounts(spark):
 
 def test_flags(spark):
     assert values(spark, ["1", "0", "1.0", "0.0", "True", "False"], lambda c: parse_flag(c)) == [1, 0, 1, 0, 1, 0]
-    with pytest.raises(Exception, match="flag"):
+    with pytest.raises(Exception, match="missing or unreadable"):
         values(spark, [None], lambda c: parse_flag(c))
 
 
