@@ -12,7 +12,7 @@ aggregation on ``transaction_id``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -195,13 +195,19 @@ def clean_transactions(
     raw: DataFrame,
     tokens: tuple[str, ...] = NA_TOKENS,
     accuracy: int = 100_000,
+    reuse: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """The whole of stage one: one cleaned, typed row per ``transaction_id``.
 
     ``raw`` holds the feed as text plus ``_row_id`` (file order).  Columns
-    the rules do not name pass through.
+    the rules do not name pass through.  The normalized rows feed four
+    passes (median brackets, median selection, modes, the output); ``reuse``
+    (e.g. a write to the checkpoint folder) lets them read the parsed rows
+    instead of parsing the feed four times.
     """
     normalized = normalize_rows(raw, tokens)
+    if reuse is not None:
+        normalized = reuse(normalized, "normalized-feed")
     filled = apply_fills(normalized, fill_values(normalized, accuracy))
     deduped = keep_first(filled, ["transaction_id"], "_row_id")
     known = [c for c in CLEANED_COLUMNS if c in deduped.columns]

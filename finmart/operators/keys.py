@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finmart.operators.joins import null_safe_join
+
 
 def assign_keys(
     df: DataFrame,
@@ -51,8 +53,9 @@ def assign_keys(
         "_n", F.row_number().over(Window.partitionBy(*bucket_cols).orderBy(*order))
     )
     start_col = start if isinstance(start, Column) else F.lit(start)
+    # Null-safe: a NULL prefix value (e.g. a missing date) is a bucket too.
     return (
-        numbered.join(offsets, bucket_cols)
+        null_safe_join(numbered, offsets, bucket_cols)
         .withColumn(key, (start_col + F.col("_offset") + F.col("_n")).cast(key_type))
         .drop("_bucket", "_offset", "_n")
     )

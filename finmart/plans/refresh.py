@@ -20,6 +20,7 @@ from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, TIMESTAMP_FORMAT
 from finmart.sources.csv_feed import CSV_OPTIONS, read_cleaned_csv
 from finmart.sources.publish import input_fingerprint, write_committed
 from finmart.sources.sinks import write_csv, write_metrics_json, write_partitioned
+from finmart.sources.tables import spread
 from finmart.sources.workspace import materialize
 
 STAR_TABLES = ("fact_transactions", "dim_customers", "dim_date", "dim_products")
@@ -55,7 +56,11 @@ def stage_one(spark: SparkSession, raw: DataFrame, root: str, key: str | None =
     outputs hold the same rows and the cleaning runs once.
     """
     key = key or input_fingerprint(raw)
-    cleaned_dir = write_committed(spark, root, "cleaned", key, lambda p: write_csv(cleaning.clean_transactions(raw), p))
+
+    def write_cleaned(folder: str) -> None:
+        write_csv(cleaning.clean_transactions(spread(raw), reuse=materialize), folder)
+
+    cleaned_dir = write_committed(spark, root, "cleaned", key, write_cleaned)
     display_dir = write_committed(
         spark, root, "display", key, lambda p: write_csv(display_rows(read_cleaned_text(spark, cleaned_dir)), p)
     )

@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finmart.operators import audit, kpis, sales_reports, warehouse
+from finmart.plans import warehouse_load
+from finmart.sources.publish import input_fingerprint
 from finmart.sources.tables import read_table
+from finmart.sources.workspace import new_work_dir
 
-# Load time stamped on warehouse rows when the caller gives none.
+# Load times stamped on warehouse rows when the caller gives none: the
+# first load, and a later load (second batch, dimension upsert).
 DEFAULT_LOAD_TS = "2025-01-01 00:00:00"
+LATER_LOAD_TS = "2025-02-01 00:00:00"
+DATABASE = "finmart_sales"
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +133,44 @@ def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.product_category_history(read_table(spark, data_dir, "product_changes"))
+
+
+def publish_sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, audit and publish the warehouse; one row per published table with its rows."""
+    paths = warehouse_load.publish_sales_warehouse(
+        spark,
+        sales(spark, data_dir),
+        read_table(spark, data_dir, "discount_bands"),
+        read_table(spark, data_dir, "country_ref"),
+        read_table(spark, data_dir, "segment_ref"),
+        new_work_dir(spark, "warehouse"),
+        DATABASE,
+        DEFAULT_LOAD_TS,
+    )
+    return warehouse_load.table_counts(spark, paths, warehouse_load.PUBLISHED_TABLES)
+
+
+def fact_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after loading the sale lines in two batches split by load time."""
+    folders = warehouse_load.load_in_batches(
+        spark,
+        sales(spark, data_dir),
+        read_table(spark, data_dir, "discount_bands"),
+        read_table(spark, data_dir, "country_ref"),
+        read_table(spark, data_dir, "segment_ref"),
+        new_work_dir(spark, "fact-append"),
+        DEFAULT_LOAD_TS,
+        LATER_LOAD_TS,
+    )
+    return warehouse_load.read_fact(spark, folders)
+
+
+def product_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension after merging the delivered category changes."""
+    s = sales(spark, data_dir)
+    changes = read_table(spark, data_dir, "product_changes")
+    dim = warehouse.wh_dim_product(s, DEFAULT_LOAD_TS)
+    folder = warehouse_load.upsert_products(
+        spark, dim, changes, new_work_dir(spark, "product-upsert"), input_fingerprint(changes), LATER_LOAD_TS
+    )
+    return spark.read.parquet(folder)

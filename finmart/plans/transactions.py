@@ -15,7 +15,7 @@ from finmart.plans import refresh
 from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, TIMESTAMP_FORMAT
 from finmart.sources.csv_feed import CSV_OPTIONS
 from finmart.sources.publish import input_fingerprint
-from finmart.sources.tables import read_table
+from finmart.sources.tables import read_table, spread
 from finmart.sources.workspace import materialize, new_work_dir
 
 
@@ -23,9 +23,14 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_transactions")
 
 
+def clean(raw: DataFrame) -> DataFrame:
+    """Stage one's cleaned rows, parsing the feed once (written under the checkpoint folder)."""
+    return cleaning.clean_transactions(spread(raw), reuse=materialize)
+
+
 def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one's cleaned rows, one per transaction_id."""
-    return cleaning.clean_transactions(raw_transactions(spark, data_dir))
+    return clean(raw_transactions(spark, data_dir))
 
 
 def cleaned_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +190,6 @@ def cleaned_feed_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows published by year and month; one row per written partition."""
     raw = raw_transactions(spark, data_dir)
     folder = refresh.publish_partitioned(
-        spark, cleaning.clean_transactions(raw), new_work_dir(spark, "cleaned-by-month"), input_fingerprint(raw)
+        spark, clean(raw), new_work_dir(spark, "cleaned-by-month"), input_fingerprint(raw)
     )
     return refresh.partition_summary(spark, folder)
