@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.operators import audit, kpis, sales_reports, warehouse
+from finmart.operators import audit, kpis, sales_reports, sketches, warehouse
 from finmart.plans import warehouse_load
 from finmart.sources.publish import input_fingerprint
 from finmart.sources.tables import read_table
@@ -174,3 +174,10 @@ def product_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, dim, changes, new_work_dir(spark, "product-upsert"), input_fingerprint(changes), LATER_LOAD_TS
     )
     return spark.read.parquet(folder)
+
+
+def approx_net_sales_quantiles_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: approximate p50, p90 and p99 of net sales (rank error 0.1%)."""
+    return sketches.approx_quantiles_by(
+        sales(spark, data_dir), "product_name", "net_sales", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], cast="decimal(18,2)"
+    )

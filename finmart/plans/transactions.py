@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from finmart.operators import cleaning, feed_quality, metrics, reports, star
+from finmart.functions.text import na_to_null
+from finmart.operators import cleaning, feed_quality, metrics, reports, sketches, star
 from finmart.plans import refresh
 from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, TIMESTAMP_FORMAT
 from finmart.sources.csv_feed import CSV_OPTIONS
@@ -193,3 +194,21 @@ def cleaned_feed_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, clean(raw), new_work_dir(spark, "cleaned-by-month"), input_fingerprint(raw)
     )
     return refresh.partition_summary(spark, folder)
+
+
+def approx_amount_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate signed amount medians over every raw row (rank error 0.1%)."""
+    parsed = cleaning.normalize_rows(spread(raw_transactions(spark, data_dir)))
+    return sketches.approx_medians(parsed, AMOUNTS)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: rows and approximate distinct customers (HyperLogLog++, 1% rsd)."""
+    fact = reports.with_month_year(fact_transactions(spark, data_dir))
+    return sketches.approx_distinct_by(fact, ["month_year"], "customer_id", "approx_customers")
+
+
+def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers holding at least 0.5% of the raw feed's rows (hot keys)."""
+    raw = raw_transactions(spark, data_dir).select(na_to_null("customer_id").alias("customer_id"))
+    return sketches.heavy_hitters(raw, "customer_id")
