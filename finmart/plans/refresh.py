@@ -34,9 +34,15 @@ METRICS_SCHEMA = T.StructType(
 
 
 def read_cleaned_text(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned CSV exactly as written (typed, empty text kept as '')."""
+    """The cleaned CSV exactly as written (typed, empty text kept as '').
+
+    The writer puts NULL as an empty field and '' as a quoted empty field;
+    reading with no NULL token and an empty value of '' keeps them apart.
+    """
     return (
         spark.read.options(**CSV_OPTIONS)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .schema(CLEANED_SCHEMA)
