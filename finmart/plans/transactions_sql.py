@@ -281,3 +281,31 @@ SELECT transaction_id, COUNT(*) AS n_rows,
        MIN(_row_id) AS first_row_id, MAX(_row_id) AS last_row_id
 FROM t GROUP BY transaction_id HAVING COUNT(*) > 1
 """
+
+STREAM_TRANSACTION_INGEST_SQL = f"""
+WITH {NORMALIZED.strip()}
+SELECT _row_id, transaction_id, date, customer_id, segment, region, country, product_category,
+       abs(budget_amount) AS budget_amount, abs(actual_amount) AS actual_amount, abs(cost) AS cost,
+       abs(revenue) AS revenue, claim_flag, claim_amount, churn_flag, orders_count,
+       region || ', ' || country AS location, received_at
+FROM n
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY _row_id) = 1
+"""
+
+STREAM_CLAIMS_TOTALS_SQL = f"""
+WITH {NORMALIZED.strip()}, accepted AS (
+  SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY _row_id) = 1
+)
+SELECT product_category, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE claim_flag = 1) AS n_claims,
+       COALESCE(SUM(claim_amount), 0) AS total_claims, COALESCE(SUM(abs(revenue)), 0) AS total_revenue
+FROM accepted GROUP BY product_category
+"""
+
+STREAM_FEED_QUALITY_COUNTS_SQL = f"""
+SELECT source_file, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE customer_id IS NULL OR customer_id IN {_TOKENS}) AS n_missing_customer,
+       COUNT(*) FILTER (WHERE try_strptime(date, '%Y-%m-%d') IS NULL) AS n_bad_date,
+       COUNT(*) FILTER (WHERE {" OR ".join(f"{c} IS NULL OR {c} IN {_TOKENS}" for c in _AMOUNTS)}) AS n_missing_amount,
+       MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at
+FROM raw_transactions GROUP BY source_file
+"""

@@ -62,3 +62,12 @@ def write_committed(
     write(folder)
     spark.createDataFrame([(folder,)], _MARKER).coalesce(1).write.json(f"{root}/{name}/_commits/{key}/{attempt}")
     return folder
+
+
+def committed_keys(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Run keys of ``name`` with a complete commit, in ascending order."""
+    keys = []
+    for k in list_dirs(spark, f"{root}/{name}/_commits"):
+        if any(is_complete(spark, m) for m in list_dirs(spark, k)):
+            keys.append(k.rstrip("/").rsplit("/", 1)[-1])
+    return sorted(keys)
