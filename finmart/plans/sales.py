@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.operators import audit, kpis, sales_reports, sketches, warehouse
+from finmart.operators import audit, kpis, models, sales_reports, sketches, warehouse
 from finmart.plans import warehouse_load
 from finmart.sources.publish import input_fingerprint
 from finmart.sources.tables import read_table
@@ -181,3 +181,8 @@ def approx_net_sales_quantiles_by_product(spark: SparkSession, data_dir: str) ->
     return sketches.approx_quantiles_by(
         sales(spark, data_dir), "product_name", "net_sales", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], cast="decimal(18,2)"
     )
+
+
+def net_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net sales per country for the next quarter from the linear trend."""
+    return models.net_sales_forecast(sales(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from finmart.functions.text import na_to_null
-from finmart.operators import cleaning, feed_quality, metrics, reports, sketches, star
+from finmart.operators import cleaning, feed_quality, metrics, models, reports, sketches, star
 from finmart.plans import refresh
 from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, TIMESTAMP_FORMAT
 from finmart.sources.csv_feed import CSV_OPTIONS
@@ -212,3 +212,23 @@ def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers holding at least 0.5% of the raw feed's rows (hot keys)."""
     raw = raw_transactions(spark, data_dir).select(na_to_null("customer_id").alias("customer_id"))
     return sketches.heavy_hitters(raw, "customer_id")
+
+
+def churn_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores of holdout transactions from a model trained on the others."""
+    return models.churn_propensity_scores(cleaned_once(spark, data_dir))
+
+
+def claim_probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim scores of holdout transactions from a model trained on the others."""
+    return models.claim_probability_scores(cleaned_once(spark, data_dir))
+
+
+def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped into value segments by k-means."""
+    return models.customer_value_clusters(customer_value_summary(spark, data_dir))
+
+
+def variance_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction, how unusual its four amounts are together within its category."""
+    return models.variance_anomaly_scores(fact_transactions(spark, data_dir))

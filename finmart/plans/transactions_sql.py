@@ -309,3 +309,9 @@ SELECT source_file, COUNT(*) AS n_rows,
        MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at
 FROM raw_transactions GROUP BY source_file
 """
+
+READ_TRANSACTION_CSV_SQL = f"""
+SELECT _row_id, {", ".join(_na(c) for c in _TEXT[:16])},
+       strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S.%fZ') AS received_at, {_na("memo")}
+FROM raw_transactions
+"""
