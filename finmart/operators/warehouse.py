@@ -170,18 +170,21 @@ def wh_fact_sales(
     load_ts: str | Column,
     start_key: Column | int = 0,
     buckets_per_day: int = 64,
+    with_key: bool = True,
 ) -> DataFrame:
     """One fact row per sale line: keys looked up, stored measures unchanged.
 
     SalesKey numbers rows within (DateKey, hash bucket) and adds each bucket's
-    offset, so no single task numbers the whole fact.
+    offset, so no single task numbers the whole fact.  Readers that never use
+    SalesKey (the KPI views) pass ``with_key=False`` and skip that shuffle.
     """
     keyed = lookup_keys(sales, dims)
-    keyed = assign_keys(
-        keyed, "SalesKey", ["sale_id"], start=start_key, buckets=buckets_per_day, prefix=["DateKey"], key_type="long"
-    )
+    if with_key:
+        keyed = assign_keys(
+            keyed, "SalesKey", ["sale_id"], start=start_key, buckets=buckets_per_day, prefix=["DateKey"], key_type="long"
+        )
     return keyed.select(
-        "SalesKey",
+        *(["SalesKey"] if with_key else []),
         "sale_id",
         "DateKey",
         F.col("ProductKey").cast("int").alias("ProductKey"),
@@ -208,11 +211,16 @@ def build_dimensions(
 
 
 def build_warehouse(
-    sales: DataFrame, bands: DataFrame, country_ref: DataFrame, segment_ref: DataFrame, load_ts: str | Column
+    sales: DataFrame,
+    bands: DataFrame,
+    country_ref: DataFrame,
+    segment_ref: DataFrame,
+    load_ts: str | Column,
+    with_sales_key: bool = True,
 ) -> Warehouse:
     """All six warehouse tables from sale lines and the reference tables."""
     dims = build_dimensions(sales, bands, country_ref, segment_ref, load_ts)
-    return dims._replace(fact_sales=wh_fact_sales(sales, dims, load_ts))
+    return dims._replace(fact_sales=wh_fact_sales(sales, dims, load_ts, with_key=with_sales_key))
 
 
 def loadable(fact: DataFrame) -> Column:

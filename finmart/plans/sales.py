@@ -25,7 +25,7 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sale_records")
 
 
-def build(spark: SparkSession, data_dir: str, load_ts: str = DEFAULT_LOAD_TS) -> warehouse.Warehouse:
+def build(spark: SparkSession, data_dir: str, load_ts: str = DEFAULT_LOAD_TS, with_sales_key: bool = True) -> warehouse.Warehouse:
     """All six warehouse tables, built in memory (nothing written)."""
     return warehouse.build_warehouse(
         sales(spark, data_dir),
@@ -33,9 +33,15 @@ def build(spark: SparkSession, data_dir: str, load_ts: str = DEFAULT_LOAD_TS) ->
         read_table(spark, data_dir, "country_ref"),
         read_table(spark, data_dir, "segment_ref"),
         load_ts,
+        with_sales_key,
     )
 
 
+def view_input(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
+    """The warehouse as the KPI views read it: the fact needs no surrogate SalesKey."""
+    return build(spark, data_dir, with_sales_key=False)
+
+
 def wh_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.wh_dim_date(sales(spark, data_dir))
 
@@ -73,44 +79,44 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def financial_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.financial_kpis(build(spark, data_dir))
+    return kpis.financial_kpis(view_input(spark, data_dir))
 
 
 def financial_kpis_collated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.financial_kpis_collated(build(spark, data_dir))
+    return kpis.financial_kpis_collated(view_input(spark, data_dir))
 
 
 def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = build(spark, data_dir)
+    wh = view_input(spark, data_dir)
     return kpis.kpi_reconciliation(sales(spark, data_dir), wh, kpis.financial_kpis(wh))
 
 
 def kpi_by_discount_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.kpi_by_discount_band(build(spark, data_dir))
+    return kpis.kpi_by_discount_band(view_input(spark, data_dir))
 
 
 def kpi_yearly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.kpi_yearly_rollup(build(spark, data_dir))
+    return kpis.kpi_yearly_rollup(view_input(spark, data_dir))
 
 
 def segment_month_net_sales_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.segment_month_net_sales_pivot(build(spark, data_dir))
+    return kpis.segment_month_net_sales_pivot(view_input(spark, data_dir))
 
 
 def product_sales_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.product_sales_mom_growth(build(spark, data_dir))
+    return kpis.product_sales_mom_growth(view_input(spark, data_dir))
 
 
 def ytd_profit_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.ytd_profit_by_country(build(spark, data_dir))
+    return kpis.ytd_profit_by_country(view_input(spark, data_dir))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_products_by_country(build(spark, data_dir))
+    return kpis.top_products_by_country(view_input(spark, data_dir))
 
 
 def country_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.country_sales_share(build(spark, data_dir))
+    return kpis.country_sales_share(view_input(spark, data_dir))
 
 
 def late_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
