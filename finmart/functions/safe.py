@@ -6,9 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def money_sum(c: Column) -> Column:
+    """Sum of money amounts, skipping NULL (NULL over nothing).
+
+    Amounts carry at most a few decimals, so they are added as
+    decimal(38,6): the total is exact and independent of row order and
+    partitioning, then returned as a double.
+    """
+    return F.sum(c.cast("decimal(38,6)")).cast("double")
+
+
 def sum0(c: Column) -> Column:
-    """Sum that skips NULL and gives 0 over nothing (pandas' rule)."""
-    return F.coalesce(F.sum(c), F.lit(0).cast("double"))
+    """Money sum that gives 0 over nothing (pandas' rule)."""
+    return F.coalesce(money_sum(c), F.lit(0).cast("double"))
 
 
 def ratio_or_zero(num: Column, den: Column) -> Column:

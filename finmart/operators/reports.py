@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import month_key
-from finmart.functions.safe import ratio_or_null, ratio_or_zero, sum0
+from finmart.functions.safe import money_sum, ratio_or_null, ratio_or_zero, sum0
 from finmart.operators.joins import null_safe_join
 from finmart.operators.metrics import fact_customer_join, is_insurance, loss_ratio_parts, positive_loss_ratio
 
@@ -67,9 +67,9 @@ def customer_value_summary(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_transactions"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("profit").alias("total_profit"),
-        F.sum("claim_amount").alias("total_claims"),
+        money_sum(F.col("revenue")).alias("total_revenue"),
+        money_sum(F.col("profit")).alias("total_profit"),
+        money_sum(F.col("claim_amount")).alias("total_claims"),
         F.coalesce(F.sum("orders_count"), F.lit(0)).cast("long").alias("total_orders"),
         F.max("churn_flag").alias("churned"),
     )

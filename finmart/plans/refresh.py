@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finmart.functions.numbers import format_amount
+from finmart.functions.safe import sum0
 from finmart.operators import cleaning, metrics, star
 from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, TIMESTAMP_FORMAT
 from finmart.sources.csv_feed import CSV_OPTIONS, read_cleaned_csv
@@ -139,5 +140,5 @@ def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per written (year, month) partition: rows and total revenue."""
     written = spark.read.parquet(folder)
     return written.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue")
+        F.count(F.lit(1)).alias("n_rows"), sum0(F.col("revenue")).alias("total_revenue")
     )

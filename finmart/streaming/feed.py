@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from finmart.functions.dates import parse_date_strict
+from finmart.functions.safe import sum0
 from finmart.functions.sql import ident, in_list
 from finmart.functions.text import NA_TOKENS, is_missing
 from finmart.operators.cleaning import map_na_tokens, row_rules
@@ -92,8 +93,8 @@ def claims_totals(accepted_stream: DataFrame, out: str, checkpoint: str) -> Stre
     totals = accepted_stream.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("claim_flag") == 1).alias("n_claims"),
-        F.coalesce(F.sum("claim_amount"), F.lit(0.0)).alias("total_claims"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        sum0(F.col("claim_amount")).alias("total_claims"),
+        sum0(F.col("revenue")).alias("total_revenue"),
     )
     return (
         totals.writeStream.outputMode("complete")
