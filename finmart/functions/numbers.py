@@ -68,7 +68,8 @@ def parse_amount_lenient(name: str) -> Column:
     return F.expr(f"CASE WHEN {t} RLIKE {literal(NUMBER_PATTERN)} THEN CAST({t} AS DOUBLE) END")
 
 
-def _flag_sql(name: str) -> tuple[str, str]:
+def flag_sql(name: str) -> tuple[str, str]:
+    """(trimmed flag text, SQL test that it is a number or True/False)."""
     t = strip_sql(ident(name))
     true_list = ", ".join(literal(v) for v in _TRUE)
     false_list = ", ".join(literal(v) for v in _FALSE)
@@ -77,13 +78,13 @@ def _flag_sql(name: str) -> tuple[str, str]:
 
 def flag_is_invalid(name: str) -> Column:
     """True when a flag cell is missing or neither a number nor True/False."""
-    _, ok = _flag_sql(name)
+    _, ok = flag_sql(name)
     return F.expr(f"({ident(name)} IS NULL OR NOT {ok})")
 
 
 def parse_flag(name: str) -> Column:
     """Flag to integer: ``1``, ``1.0`` and ``True`` give 1; missing aborts."""
-    t, _ = _flag_sql(name)
+    t, _ = flag_sql(name)
     c = ident(name)
     return F.expr(
         f"CASE WHEN {t} IN ({', '.join(literal(v) for v in _TRUE)}) THEN 1 "

@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from finmart.functions.dates import parse_date_strict
-from finmart.functions.sql import ident, literal
 from finmart.functions.numbers import (
-    amount_text_is_invalid,
-    flag_is_invalid,
+    NUMBER_PATTERN,
+    amount_text_sql,
+    flag_sql,
     parse_amount_strict,
     parse_count,
     parse_flag,
 )
+from finmart.functions.sql import ident, literal
 from finmart.functions.text import NA_TOKENS, na_to_null, normalize_category
 from finmart.operators.stats import median_brackets, medians_within_brackets, most_frequent
 from finmart.schemas import ABSOLUTE_AMOUNTS, AMOUNTS, CATEGORIES, CLEANED_COLUMNS, FLAGS
@@ -91,10 +92,8 @@ def derive_location(df: DataFrame) -> DataFrame:
 
 def invalid_cells() -> Column:
     """True for a row with an unreadable amount or a missing/unreadable flag."""
-    from finmart.functions.numbers import _flag_sql, amount_text_sql, NUMBER_PATTERN
-
     tests = [f"({ident(c)} IS NOT NULL AND NOT ({amount_text_sql(c)} RLIKE {literal(NUMBER_PATTERN)}))" for c in AMOUNTS]
-    tests += [f"({ident(c)} IS NULL OR NOT {_flag_sql(c)[1]})" for c in FLAGS]
+    tests += [f"({ident(c)} IS NULL OR NOT {flag_sql(c)[1]})" for c in FLAGS]
     return F.expr(" OR ".join(tests))
 
 
