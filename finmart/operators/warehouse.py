@@ -9,6 +9,7 @@ decimal(5,2) bounds), so it never needs a non-equi join.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,10 +39,17 @@ class Warehouse(NamedTuple):
 
 
 def ts_literal(load_ts: str | Column) -> Column:
-    """A load time given as ISO text (UTC) or as a column."""
+    """A load time given as ISO text (UTC unless it names an offset) or as a column.
+
+    Built from epoch microseconds, so it is the same instant whatever the
+    session time zone.
+    """
     if isinstance(load_ts, Column):
         return load_ts
-    return F.to_timestamp(F.lit(load_ts))
+    moment = dt.datetime.fromisoformat(load_ts)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(int(moment.timestamp() * 1_000_000)))
 
 
 def date_key(d: Column) -> Column:

@@ -233,7 +233,7 @@ SELECT strftime(sale_date, '%Y-%m') AS month, COUNT(*) AS n_rows,
        CAST(COALESCE(SUM(net_sales), 0) AS DECIMAL(28,2)) AS net_sales,
        CAST(COALESCE(SUM(profit), 0) AS DECIMAL(28,2)) AS profit
 FROM sale_records
-WHERE sale_date IS NOT NULL AND loaded_at <= CAST(sale_date AS TIMESTAMPTZ) + INTERVAL 45 DAY
+WHERE sale_date IS NOT NULL AND timezone('UTC', loaded_at) <= CAST(sale_date AS TIMESTAMP) + INTERVAL 45 DAY
 GROUP BY 1
 """
 
@@ -242,5 +242,5 @@ SELECT sale_id, sale_date, loaded_at,
        CAST(date_diff('day', sale_date, CAST(timezone('UTC', loaded_at) AS DATE)) AS INTEGER) AS delay_days,
        CASE WHEN sale_date IS NULL THEN 'no_date' ELSE 'late' END AS reason
 FROM sale_records
-WHERE sale_date IS NULL OR loaded_at > CAST(sale_date AS TIMESTAMPTZ) + INTERVAL 45 DAY
+WHERE sale_date IS NULL OR timezone('UTC', loaded_at) > CAST(sale_date AS TIMESTAMP) + INTERVAL 45 DAY
 """

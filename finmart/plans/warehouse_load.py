@@ -8,6 +8,8 @@ committed version and changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +99,7 @@ def load_in_batches(
     t1: str,
     cutoff: str = DEFAULT_BATCH_CUTOFF,
 ) -> str:
-    """Load the fact in two batches split by ``loaded_at``; returns the fact folder.
+    """Load the fact in two batches split by ``loaded_at`` (cutoff in UTC); returns the fact folders.
 
     Batch one builds the dimensions from its own rows and keys its fact rows
     from 1.  Batch two extends the dimensions with new names only (existing
@@ -105,7 +107,8 @@ def load_in_batches(
     batch is committed separately under ``fact/batch=N``: rerunning a batch,
     also after a stop part way, finds its commit and adds nothing.
     """
-    before = F.col("loaded_at") < F.to_timestamp(F.lit(cutoff))
+    cutoff_micros = int(dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    before = F.unix_micros(F.col("loaded_at")) < F.lit(cutoff_micros)
     first, second = sales.where(before), sales.where(~before)
     key = input_fingerprint(sales)
 
