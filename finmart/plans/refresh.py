@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from finmart.functions.numbers import format_amount
 from finmart.functions.safe import sum0
 from finmart.operators import cleaning, metrics, star
-from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, TIMESTAMP_FORMAT
-from finmart.sources.csv_feed import CSV_OPTIONS, read_cleaned_csv
+from finmart.schemas import AMOUNTS, CLEANED_SCHEMA
+from finmart.sources.csv_feed import CSV_OPTIONS, read_cleaned_csv, read_exact_csv
 from finmart.sources.publish import input_fingerprint, write_committed
 from finmart.sources.sinks import write_csv, write_metrics_json, write_partitioned
 from finmart.sources.tables import spread
@@ -35,20 +35,8 @@ METRICS_SCHEMA = T.StructType(
 
 
 def read_cleaned_text(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned CSV exactly as written (typed, empty text kept as '').
-
-    The writer puts NULL as an empty field and '' as a quoted empty field;
-    reading with no NULL token and an empty value of '' keeps them apart.
-    """
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("dateFormat", "yyyy-MM-dd")
-        .schema(CLEANED_SCHEMA)
-        .csv(path)
-    )
+    """The cleaned CSV exactly as written (typed, empty text kept as '')."""
+    return read_exact_csv(spark, path, CLEANED_SCHEMA)
 
 
 def display_rows(cleaned: DataFrame, group_sep: str = " ", decimal_sep: str = ",") -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 from finmart.functions.text import na_to_null
 from finmart.operators import cleaning, feed_quality, metrics, models, reports, sketches, star
 from finmart.plans import refresh
-from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, TIMESTAMP_FORMAT
-from finmart.sources.csv_feed import CSV_OPTIONS
+from finmart.schemas import AMOUNTS, CLEANED_SCHEMA
+from finmart.sources.csv_feed import read_exact_csv
 from finmart.sources.publish import input_fingerprint
 from finmart.sources.tables import read_table, spread
 from finmart.sources.workspace import materialize, new_work_dir
@@ -165,12 +165,7 @@ def display_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     text_amounts = T.StructType(
         [T.StructField(f.name, T.StringType() if f.name in AMOUNTS else f.dataType) for f in CLEANED_SCHEMA.fields]
     )
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .schema(text_amounts)
-        .csv(outputs["display"])
-    )
+    return read_exact_csv(spark, outputs["display"], text_amounts)
 
 
 def dashboard_prep(spark: SparkSession, data_dir: str) -> DataFrame:

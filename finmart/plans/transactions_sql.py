@@ -315,3 +315,59 @@ SELECT _row_id, {", ".join(_na(c) for c in _TEXT[:16])},
        strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S.%fZ') AS received_at, {_na("memo")}
 FROM raw_transactions
 """
+
+_NUMBER = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _display(c: str) -> str:
+    return f"translate(format('{{:,.2f}}', {c}), ',.', ' ,') AS {c}"
+
+
+DISPLAY_TRANSACTION_FEED_SQL = CLEANED + f"""
+SELECT * REPLACE ({", ".join(_display(c) for c in _AMOUNTS)}) FROM cleaned
+"""
+
+CLEANED_FEED_PARTITIONED_SQL = CLEANED + """
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, COUNT(*) AS n_rows,
+       COALESCE(SUM(revenue), 0) AS total_revenue
+FROM cleaned GROUP BY 1, 2
+"""
+
+
+def _invalid(c: str) -> str:
+    trimmed = f"trim({c}, {_WS})"
+    if c == "date":
+        return f"try_strptime({c}, '%Y-%m-%d') IS NULL"
+    if c in _AMOUNTS:
+        text = f"replace(replace(trim(replace({c}, 'NA ', ''), {_WS}), ' ', ''), ',', '.')"
+        return f"NOT regexp_full_match({text}, {_NUMBER})"
+    if c in ("claim_flag", "churn_flag"):
+        return f"NOT (regexp_full_match({trimmed}, {_NUMBER}) OR {trimmed} IN ('True', 'TRUE', 'true', 'False', 'FALSE', 'false'))"
+    if c == "orders_count":
+        return f"NOT regexp_full_match({trimmed}, '^[+-]?[0-9]+$')"
+    if c in ("segment", "region", "country", "product_category"):
+        return f"{trimmed} = ''"
+    return "false"
+
+
+FEED_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE {c} IS NULL OR {c} IN {_TOKENS}) AS n_missing,
+       COUNT(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {_TOKENS} AND {_invalid(c)}) AS n_invalid,
+       COUNT(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, {_WS}) <> {c}) AS n_untrimmed
+FROM raw_transactions"""
+    for c in _TEXT[:15]
+)
+
+TRANSACTION_DEFECTS_SQL = f"""
+WITH t AS (SELECT _row_id, {", ".join(_na(c) for c in _TEXT[:15])} FROM raw_transactions),
+f AS (SELECT *, MIN(_row_id) OVER (PARTITION BY transaction_id) AS first_row FROM t)
+SELECT _row_id, transaction_id, 'missing_id' AS defect FROM f WHERE transaction_id IS NULL
+UNION ALL SELECT _row_id, transaction_id, 'repeated_id' FROM f WHERE _row_id > first_row
+UNION ALL SELECT _row_id, transaction_id, 'bad_date' FROM f WHERE try_strptime(date, '%Y-%m-%d') IS NULL
+UNION ALL SELECT _row_id, transaction_id, 'missing_customer' FROM f WHERE customer_id IS NULL
+UNION ALL SELECT _row_id, transaction_id, 'missing_category' FROM f
+  WHERE {" OR ".join(f"{c} IS NULL OR trim({c}, {_WS}) = ''" for c in ("segment", "product_category", "country"))}
+UNION ALL SELECT _row_id, transaction_id, 'missing_amount' FROM f WHERE {" OR ".join(f"{c} IS NULL" for c in _AMOUNTS)}
+UNION ALL SELECT _row_id, transaction_id, 'misspelled_region' FROM f WHERE contains(region, 'Westrn Cape')
+"""

@@ -77,3 +77,20 @@ def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     return df.withColumns({c: parse_amount_lenient(c) for c in AMOUNTS})
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV this library wrote, exactly: NULL stays NULL and '' stays ''.
+
+    The writer puts NULL as an empty field and '' as a quoted empty field;
+    reading with no NULL token and an empty value of '' keeps them apart.
+    """
+    return (
+        spark.read.options(**CSV_OPTIONS)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("dateFormat", "yyyy-MM-dd")
+        .schema(schema)
+        .csv(path)
+    )
