@@ -96,3 +96,26 @@ def test_partitioned_publish(spark, sf_small, tmp_dir):
     assert summary.agg(F.sum("n_rows")).first()[0] == cleaned.count()
     assert refresh.publish_partitioned(spark, cleaned, tmp_dir, "k1") == folder
     assert os.path.isdir(folder.replace("file:", ""))
+
+
+def test_approx_distinct_within_five_percent(spark, sf_small):
+    fact = tx.fact_transactions(spark, sf_small).withColumn("month_year", F.date_format("date", "yyyy-MM"))
+    approx = {r.month_year: r.approx_customers for r in sketches.approx_distinct_by(fact, ["month_year"], "customer_id", "approx_customers").collect()}
+    exact = {r.month_year: r.n for r in fact.groupBy("month_year").agg(F.count_distinct("customer_id").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+
+
+def test_approx_quantiles_within_rank_error(spark, sf_small):
+    sales = read_table(spark, sf_small, "sale_records")
+    got = sketches.approx_quantiles_by(sales, "product_name", "net_sales", [0.5, 0.9, 0.99], ["p50", "p90", "p99"]).collect()
+    values = {}
+    for r in sales.where(F.col("product_name").isNotNull() & F.col("net_sales").isNotNull()).select("product_name", "net_sales").collect():
+        values.setdefault(r.product_name, []).append(r.net_sales)
+    for row in got:
+        vals = sorted(values[row.product_name])
+        n = len(vals)
+        assert row.n_values == n
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            positions = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert positions and min(abs(r - q * n) for r in positions) <= 0.01 * n + 1
