@@ -26,6 +26,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from finmart.llm.words import text_slices
+
 WORD_END = 256
 #: Encodings kept between the batches of one Python worker.
 KEPT_WORDS = 600_000
@@ -225,13 +227,13 @@ def share_tokenizer(spark: SparkSession, path: str) -> str:
     return path.rsplit("/", 1)[-1]
 
 
-def encoder(name: str, batch: int = 4000) -> Callable[[Column | str], Column]:
+def encoder(name: str) -> Callable[[Column | str], Column]:
     """Column function from a text to its token ids (special tokens in the text count as such)."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = _encoder(name)
-        found = [bpe.encode_batch(texts[at : at + batch]) for at in range(0, len(texts), batch)]
+        found = [bpe.encode_batch(part) for part in text_slices(texts, texts)]
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return encode

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.words import CodedWords, coded_words
+from finmart.llm.words import CodedWords, coded_words, text_slices
 from finmart.sources.workspace import materialize
 
 #: Words that make up at least this share of all tokens are sent to all executors: at most its inverse.
@@ -32,7 +32,7 @@ NOISE_PER_TOKEN = 16
 MINIBATCH = 8192
 STEP = 0.1
 #: A batch with fewer minibatches than this is gone through several times.
-LEAST_STEPS = 60
+LEAST_STEPS = 20
 
 #: No word is empty, so its hash is free for the end of a text.
 END = int(np.array([xxhash.xxh3_64_intdigest("")], np.uint64).view(np.int64)[0])
@@ -151,7 +151,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """(hash, n) of every distinct token of the column ``text``; each text has one end."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             words = coded_words(batch.column(0))
             n = np.bincount(words.code, minlength=len(words.distinct))
             yield pa.RecordBatch.from_arrays(
@@ -186,7 +186,7 @@ def fit(texts: DataFrame, lex: Lexicon, rounds: int = ROUNDS) -> Model:
         def learn(batches: Iterator[pa.RecordBatch], sent=sent, number=number) -> Iterator[pa.RecordBatch]:
             own, lex = sent.value
             tokens = 0
-            for k, batch in enumerate(batches):
+            for k, batch in enumerate(_slices(batches)):
                 words = coded_words(batch.column(0))
                 at, known = lex.places(words.hashes())
                 size = len(own.context)
@@ -255,6 +255,11 @@ class _Scorer:
         )
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from text_slices(batch, batch.column("text"))
+
+
 def _per_text(values: np.ndarray, start: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0], np.cumsum(values)])
     return total[start[1:]] - total[start[:-1]]
@@ -276,9 +281,8 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(*sent.value)
-        for batch in batches:
-            if len(batch):
-                yield scorer.score(batch)
+        for batch in _slices(batches):
+            yield scorer.score(batch)
 
     schema = (
         "held_out boolean, n_tokens bigint, model double, base double, others double, n_others bigint,"

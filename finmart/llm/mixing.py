@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.words import coded_words
+from finmart.llm.words import coded_words, text_slices
 from finmart.sources.workspace import materialize
 
 #: Labelled documents that the classifier is fitted on, at most.
@@ -112,7 +112,8 @@ def predict_domains(classifier: Classifier) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("n_tokens bigint, " + ", ".join(f"{n} double" for n in names[1:]))
     def predict(texts: pa.Array) -> pa.Array:
-        p, n_words = classifier.probabilities(texts)
+        parts = [classifier.probabilities(part) for part in text_slices(texts, texts)]
+        p, n_words = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty((0, len(names) - 1)), np.empty(0, int))
         return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), *(pa.array(np.ascontiguousarray(c)) for c in p.T)], names)
 
     return predict

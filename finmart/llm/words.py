@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,16 @@ class CodedWords(NamedTuple):
         return found.view(np.int64)
 
 
+def text_slices(data: pa.RecordBatch | pa.Array, texts: pa.Array, most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch | pa.Array]:
+    """``data`` in slices of whole rows with at most so many bytes of text, or one row, to bound memory."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most_bytes, side="right")))
+        yield data.slice(at, to - at)
+        at = to
+
+
 def coded_words(texts: pa.Array) -> CodedWords:
     """Words between ASCII white space, A-Z lower-cased; missing texts have none."""
     runs = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
