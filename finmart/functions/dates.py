@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_date_sql(expr: str, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> str:
-    return "coalesce(" + ", ".join(f"try_to_date({expr}, {literal(f)})" for f in formats) + ")"
+    """Each letter of a format stands for one digit, so signed and longer years don't count."""
+    shapes = {f: "^" + re.sub("[A-Za-z]", "[0-9]", re.escape(f).replace("\\-", "-")) + "$" for f in formats}
+    parsed = (f"if({expr} rlike {literal(shape)}, try_to_date({expr}, {literal(f)}), null)" for f, shape in shapes.items())
+    return f"coalesce({', '.join(parsed)})"
 
 
 def parse_date_strict(name: str, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:

@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 
 def money_sum(c: Column) -> Column:
-    """Sum of money amounts, skipping NULL (NULL over nothing).
-
-    Amounts carry at most a few decimals, so they are added as
-    decimal(38,6): the total is exact and independent of row order and
-    partitioning, then returned as a double.
-    """
-    return F.sum(c.cast("decimal(38,6)")).cast("double")
+    """Sum of amounts as doubles, skipping NULL (NULL over nothing)."""
+    return F.sum(c.cast("double"))
 
 
 def sum0(c: Column) -> Column:

@@ -89,18 +89,17 @@ def normalize_category(name: str) -> Column:
     return F.expr(title_sql(strip_sql(ident(name))))
 
 
-def _accent_table(ranges: tuple[tuple[int, int], ...] = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))) -> tuple[str, str]:
-    """Precomposed letters of the Latin blocks and their base letters.
+def _accent_table() -> tuple[str, str]:
+    """Precomposed letters of all scripts and their base letters.
 
     Derived from Unicode canonical decompositions: a letter maps to what is
     left of its decomposition once combining marks are dropped.
     """
     src, dst = [], []
-    for lo, hi in ranges:
-        for code in range(lo, hi + 1):
-            ch = chr(code)
+    for ch in map(chr, range(0xC0, 0x10000)):  # translate() counts characters beyond as two
+        if unicodedata.decomposition(ch):
             base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
-            if len(base) == 1 and base != ch:
+            if len(base) == 1 and base != ch and base < "\U00010000":
                 src.append(ch)
                 dst.append(base)
     return "".join(src), "".join(dst)
@@ -113,7 +112,7 @@ def fold_name(name: str) -> Column:
     """Lower case, accents dropped, whitespace runs made one space, trimmed.
 
     ``'  Côte  d'Ivoire'`` -> ``"cote d'ivoire"``.  Separate combining marks
-    are removed and precomposed Latin letters map to their base letter, all
+    are removed and precomposed letters map to their base letter, all
     inside the JVM.
     """
     bare = f"translate(regexp_replace(lower({ident(name)}), {literal('\\p{Mn}+')}, ''), {literal(_ACCENTED)}, {literal(_BASE)})"

@@ -21,7 +21,6 @@ from finmart.schemas import AMOUNTS, CLEANED_SCHEMA
 from finmart.sources.csv_feed import CSV_OPTIONS, read_cleaned_csv, read_exact_csv
 from finmart.sources.publish import input_fingerprint, write_committed
 from finmart.sources.sinks import write_csv, write_metrics_json, write_partitioned
-from finmart.sources.tables import spread
 from finmart.sources.workspace import materialize
 
 STAR_TABLES = ("fact_transactions", "dim_customers", "dim_date", "dim_products")
@@ -53,7 +52,7 @@ def stage_one(spark: SparkSession, raw: DataFrame, root: str, key: str | None =
     key = key or input_fingerprint(raw)
 
     def write_cleaned(folder: str) -> None:
-        write_csv(cleaning.clean_transactions(spread(raw), reuse=materialize), folder)
+        write_csv(cleaning.clean_transactions(raw, reuse=materialize), folder)
 
     cleaned_dir = write_committed(spark, root, "cleaned", key, write_cleaned)
     display_dir = write_committed(

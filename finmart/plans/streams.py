@@ -21,7 +21,8 @@ from finmart.streaming.sinks import latest_totals
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, data_dir, name).schema
-    return feed.file_stream(spark, data_dir, schema, pattern=f"{name}.parquet")
+    # as a pattern, the path may be one file or a folder of part files
+    return feed.file_stream(spark, f"{data_dir.rstrip('/')}/{name}.{{parquet}}", schema)
 
 
 def _snapshot(spark: SparkSession, out: str, empty_like: DataFrame) -> DataFrame:

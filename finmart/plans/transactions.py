@@ -16,7 +16,7 @@ from finmart.plans import refresh
 from finmart.schemas import AMOUNTS, CLEANED_SCHEMA
 from finmart.sources.csv_feed import read_exact_csv
 from finmart.sources.publish import input_fingerprint
-from finmart.sources.tables import read_table, spread
+from finmart.sources.tables import read_table
 from finmart.sources.workspace import materialize, new_work_dir
 
 
@@ -26,7 +26,7 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean(raw: DataFrame) -> DataFrame:
     """Stage one's cleaned rows, parsing the feed once (written under the checkpoint folder)."""
-    return cleaning.clean_transactions(spread(raw), reuse=materialize)
+    return cleaning.clean_transactions(raw, reuse=materialize)
 
 
 def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def cleaned_feed_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate signed amount medians over every raw row (rank error 0.1%)."""
-    parsed = cleaning.normalize_rows(spread(raw_transactions(spark, data_dir)))
+    parsed = cleaning.normalize_rows(raw_transactions(spark, data_dir))
     return sketches.approx_medians(parsed, AMOUNTS)
 
 
