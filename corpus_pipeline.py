@@ -45,10 +45,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def leave_out_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mix towards no toxic text and all of the rest; documents with a rate under a half go."""
+    """Mix towards the token totals of what is probably not toxic; documents with a rate under a half go."""
     labelled = mixing.label_domains(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     scored = mixing.score_domains(docs, classifier := mixing.fit_classifier(labelled))
-    rated = mixing.fit_rates(scored, mixing.domain_totals(scored, classifier.domains) | {"toxic": 0.0})
+    clean = scored.where("p_toxic <= 0.5") if "toxic" in classifier.domains else scored
+    rated = mixing.fit_rates(scored, mixing.domain_totals(clean, classifier.domains))
     return rated.where("rate >= 0.5").select("row.*")
 
 
