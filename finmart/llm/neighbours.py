@@ -35,7 +35,7 @@ class Hashing(NamedTuple):
     rows are about equally far apart.
     """
 
-    tables: int = 6
+    tables: int = 8
     projections: int = 8
     width: float = 2.1
     probes: int = 16
