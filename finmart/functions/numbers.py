@@ -25,25 +25,11 @@ def amount_text_sql(name: str) -> str:
     return f"translate({strip_sql(f'replace({ident(name)}, {literal('NA ')}, {literal('')})')}, ', ', '.')"
 
 
-def amount_text(name: str) -> Column:
-    return F.expr(amount_text_sql(name))
-
-
 def amount_text_is_invalid(name: str) -> Column:
     """True for a present cell that the strict amount rule cannot read."""
     return F.expr(f"({ident(name)} IS NOT NULL AND NOT ({amount_text_sql(name)} RLIKE {literal(NUMBER_PATTERN)}))")
 
 
-def parse_amount_text(name: str, text_name: str) -> Column:
-    """Double from prepared amount text ``text_name``; a present unreadable value aborts."""
-    c, t = ident(name), ident(text_name)
-    return F.expr(
-        f"CASE WHEN {c} IS NULL THEN CAST(NULL AS DOUBLE) "
-        f"WHEN {t} RLIKE {literal(NUMBER_PATTERN)} THEN CAST({t} AS DOUBLE) "
-        f"ELSE CAST(raise_error(concat({literal('unreadable ' + name + ': ')}, {c})) AS DOUBLE) END"
-    )
-
-
 def parse_amount_strict(name: str) -> Column:
     """Stage-one amount rule; an unreadable present value aborts the job.
 

@@ -39,22 +39,20 @@ def audit_primary_keys(wh: Warehouse) -> DataFrame:
 
 
 def audit_foreign_keys(wh: Warehouse) -> DataFrame:
-    """Per foreign key of the fact: rows with a NULL key and rows whose key has no parent."""
+    """Per foreign key of the fact: rows with a NULL key and rows whose key has no parent.
+
+    One pass over the fact counts the rows of each key value; only those counts meet the dimensions.
+    """
     tables = wh.tables()
-    fact = wh.fact_sales
-    missing = fact.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k in FACT_FOREIGN_KEYS])
-    rows = []
-    for key, dim in FACT_FOREIGN_KEYS.items():
-        orphans = (
-            fact.select(key)
-            .where(F.col(key).isNotNull())
-            .join(tables[dim].select(key), key, "left_anti")
-            .agg(F.count(F.lit(1)).alias("n_orphans"))
-        )
-        rows.append(
-            missing.select(F.lit(key).alias("fk_column"), F.col(key).cast("long").alias("n_missing")).crossJoin(orphans)
-        )
-    return _union(rows)
+    keys = ", ".join(f"'{k}', {k}" for k in FACT_FOREIGN_KEYS)
+    used = wh.fact_sales.selectExpr(f"stack({len(FACT_FOREIGN_KEYS)}, {keys}) AS (fk_column, k)").groupBy("fk_column", "k").agg(F.count(F.lit(1)).alias("n"))
+    parents = _union([tables[d].select(F.lit(k).alias("fk_column"), F.col(k).alias("k")).distinct() for k, d in FACT_FOREIGN_KEYS.items()])
+    matched = used.join(parents.withColumn("known", F.lit(True)), ["fk_column", "k"], "left")
+    none = wh.fact_sales.sparkSession.createDataFrame([(k, None, 0, None) for k in FACT_FOREIGN_KEYS], "fk_column string, k int, n long, known boolean")
+    return matched.select(none.columns).unionByName(none).groupBy("fk_column").agg(
+        F.sum(F.when(F.col("k").isNull(), F.col("n")).otherwise(0)).alias("n_missing"),
+        F.sum(F.when(F.col("k").isNotNull() & F.col("known").isNull(), F.col("n")).otherwise(0)).alias("n_orphans"),
+    )
 
 
 def audit_columns(wh: Warehouse) -> DataFrame:

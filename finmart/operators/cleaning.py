@@ -12,7 +12,7 @@ aggregation on ``transaction_id``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from finmart.functions.numbers import (
 )
 from finmart.functions.sql import ident, literal
 from finmart.functions.text import NA_TOKENS, na_to_null, normalize_category
-from finmart.operators.stats import median_brackets, medians_within_brackets, most_frequent
+from finmart.operators.stats import exact_medians, most_frequent
 from finmart.schemas import ABSOLUTE_AMOUNTS, AMOUNTS, CATEGORIES, CLEANED_COLUMNS, FLAGS
 
 ANONYMOUS = "ANONYMOUS"
@@ -55,41 +55,6 @@ def spelling_fix(col: str = "region", fixes: dict[str, str] = REGION_FIXES) -> C
     return F.expr(expr)
 
 
-def fix_spelling(df: DataFrame, col: str = "region", fixes: dict[str, str] = REGION_FIXES) -> DataFrame:
-    """Replace each misspelt substring in ``col``."""
-    return df.withColumn(col, spelling_fix(col, fixes))
-
-
-def fill_constant(df: DataFrame, col: str = "customer_id", value: str = ANONYMOUS) -> DataFrame:
-    """Missing values of ``col`` become ``value``."""
-    return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
-
-
-def normalize_amounts(df: DataFrame, cols: Sequence[str] = AMOUNTS) -> DataFrame:
-    """Strict amount rule: text to signed double; unreadable text aborts the job."""
-    return df.withColumns({c: parse_amount_strict(c) for c in cols})
-
-
-def parse_dates(df: DataFrame, col: str = "date", formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> DataFrame:
-    """Strict date parse; unparseable text becomes NULL."""
-    return df.withColumn(col, parse_date_strict(col, formats))
-
-
-def normalize_categories(df: DataFrame, cols: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Trim and title-case; whitespace-only text becomes ``''`` and stays."""
-    return df.withColumns({c: normalize_category(c) for c in cols})
-
-
-def cast_flags(df: DataFrame, cols: Sequence[str] = FLAGS) -> DataFrame:
-    """Flags to int; a missing or unreadable flag aborts the job."""
-    return df.withColumns({c: parse_flag(c) for c in cols})
-
-
-def derive_location(df: DataFrame) -> DataFrame:
-    """``location`` = region + ', ' + country; NULL if either is NULL."""
-    return df.withColumn("location", F.concat(F.col("region"), F.lit(", "), F.col("country")))
-
-
 def invalid_cells() -> Column:
     """True for a row with an unreadable amount or a missing/unreadable flag."""
     tests = [f"({ident(c)} IS NOT NULL AND NOT ({amount_text_sql(c)} RLIKE {literal(NUMBER_PATTERN)}))" for c in AMOUNTS]
@@ -125,24 +90,17 @@ def normalize_rows(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> DataF
     return mapped.select(*[e.alias(n) for n, e in row_rules(mapped.columns).items()])
 
 
-def fill_values(normalized: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def fill_values(normalized: DataFrame) -> DataFrame:
     """One row: exact signed amount medians, latest date, category modes.
 
     Taken over every row given (repeated ids included), before filling and
-    before absolute values.  ``''`` counts as a category value.  One scan
-    computes the median brackets, the latest date and the count of invalid
-    rows (``_n_bad``, when the input carries ``_bad``); a second selects the
-    medians inside the brackets; a third counts category values.
+    before absolute values.  ``''`` counts as a category value.  Carries the
+    count of invalid rows (``_n_bad``) when the input has ``_bad``.
     """
     extra = [F.expr("count_if(_bad) AS _n_bad")] if "_bad" in normalized.columns else []
-    carry = ["latest_date", *(["_n_bad"] if extra else [])]
-    first_pass = normalized.agg(*median_brackets(AMOUNTS, accuracy), F.expr("max(date) AS latest_date"), *extra)
-    # The latest date and invalid count ride along the median selection, so
-    # the first pass has one consumer and the feed is scanned once for it.
-    medians = medians_within_brackets(normalized, AMOUNTS, first_pass, carry=carry)
-    modes = most_frequent(normalized, CATEGORIES, "mode_")
+    medians = exact_medians(normalized, AMOUNTS, also=[F.expr("max(date) AS latest_date"), *extra])
     # Two one-row frames: their cross join is one row.
-    return medians.crossJoin(modes)
+    return medians.crossJoin(most_frequent(normalized, CATEGORIES, "mode_"))
 
 
 def apply_fills(normalized: DataFrame, fills: DataFrame) -> DataFrame:
@@ -173,41 +131,24 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Keep, per key, the row with the lowest ``order_col``; NULL keys form one group.
 
     An aggregation rather than a window: partial aggregation keeps one row
-    per key per map task, so a hot key never lands whole in one task.
+    per key per map task, so a hot key never lands whole in one task.  Each
+    column is an aggregate of its own, so those that a caller doesn't use are
+    neither read nor shuffled.
     """
-    others = [c for c in df.columns if c not in keys]
-    packed = "named_struct(" + ", ".join(f"{literal(c)}, {ident(c)}" for c in others) + ")"
-    return (
-        df.groupBy(*keys)
-        .agg(F.expr(f"min_by({packed}, {ident(order_col)}) AS _kept"))
-        .selectExpr(*[ident(k) for k in keys], *[f"_kept.{ident(c)}" for c in others])
-        .select(*df.columns)
-    )
-
-
-def absolute_amounts(df: DataFrame, cols: Sequence[str] = ABSOLUTE_AMOUNTS) -> DataFrame:
-    """Absolute values of the budget, actual, cost and revenue amounts."""
-    return df.withColumns({c: F.abs(F.col(c)) for c in cols})
+    first = [F.expr(f"min_by({ident(c)}, {ident(order_col)})").alias(f"_kept_{c}") for c in df.columns if c not in keys]
+    kept = df.groupBy(*keys).agg(*first)
+    return kept.select(*[F.col(ident(c) if c in keys else ident(f"_kept_{c}")).alias(c) for c in df.columns])
 
 
-def clean_transactions(
-    raw: DataFrame,
-    tokens: tuple[str, ...] = NA_TOKENS,
-    accuracy: int = 100_000,
-    reuse: Callable[[DataFrame, str], DataFrame] | None = None,
-) -> DataFrame:
+def clean_transactions(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
     """The whole of stage one: one cleaned, typed row per ``transaction_id``.
 
     ``raw`` holds the feed as text plus ``_row_id`` (file order).  Columns
-    the rules do not name pass through.  The normalized rows feed four
-    passes (median brackets, median selection, modes, the output); ``reuse``
-    (e.g. a write to the checkpoint folder) lets them read the parsed rows
-    instead of parsing the feed four times.
+    the rules do not name pass through.  The fill values are computed when
+    this is called; everything else is left to whoever reads the rows.
     """
     normalized = normalize_rows(raw, tokens)
-    if reuse is not None:
-        normalized = reuse(normalized, "normalized-feed")
-    filled = apply_fills(normalized, fill_values(normalized, accuracy))
+    filled = apply_fills(normalized, fill_values(normalized))
     deduped = keep_first(filled, ["transaction_id"], "_row_id")
     known = [c for c in CLEANED_COLUMNS if c in deduped.columns]
     extra = [c for c in deduped.columns if c not in known]

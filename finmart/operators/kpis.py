@@ -206,3 +206,10 @@ def country_sales_share(wh: Warehouse) -> DataFrame:
     totals = joined.groupBy("Year", "CountryName").agg(F.sum("NetSales").alias("total_sales"))
     year_total = F.sum("total_sales").over(Window.partitionBy("Year"))
     return totals.withColumn("share", ratio_or_zero(F.col("total_sales"), year_total))
+
+
+def kpi_by_country_region(wh: Warehouse) -> DataFrame:
+    """The monthly KPIs of each region; countries without one form a group of their own."""
+    regions = wh.dim_country.select("CountryKey", "Region")
+    joined = published_fact(wh.fact_sales).join(wh.dim_date, "DateKey").join(regions, "CountryKey")
+    return kpi_ratios(joined.groupBy("Year", "MonthName", "Region").agg(*kpi_totals()))

@@ -67,11 +67,6 @@ def is_insurance(exact: bool = True) -> Column:
     return (c == INSURANCE) if exact else (F.lower(c) == INSURANCE.lower())
 
 
-def insurance_slice(fact: DataFrame) -> DataFrame:
-    """Rows whose category is exactly 'Insurance'."""
-    return fact.where(is_insurance())
-
-
 def loss_ratio_parts(exact: bool = True) -> list[Column]:
     """Aggregates: insurance claims and insurance revenue (0 over nothing)."""
     ins = is_insurance(exact)

@@ -249,3 +249,10 @@ __all__ = [
     "retention_rate_by_segment",
     "top_customers_by_profit",
 ]
+
+
+def customer_retention_trend(fact: DataFrame) -> DataFrame:
+    """Per month: its customers, those with a churned row in it, and the share that stayed."""
+    churned = F.count_distinct(F.when(F.col("churn_flag") == 1, F.col("customer_id")))
+    counts = with_month_year(fact).groupBy("month_year").agg(F.count_distinct("customer_id").alias("n_customers"), churned.alias("n_churned"))
+    return counts.withColumn("retention_rate", 1 - F.col("n_churned") / F.col("n_customers"))

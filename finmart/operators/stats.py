@@ -1,10 +1,8 @@
 """Whole-column statistics that stay distributed: exact medians and modes.
 
 Spark's exact ``median`` keeps every distinct value of a column in one final
-task.  ``exact_medians`` instead brackets the middle ranks with
-``percentile_approx`` (rank error at most n / accuracy), counts the values
-below the bracket and selects the middle ranks among the few values inside
-it, so only about ``6 n / accuracy`` distinct values ever meet in one task.
+task.  ``exact_medians`` instead narrows a span around the middle ranks, by
+``percentile_approx`` and exact counts, until one task can rank what is inside.
 
 Expressions are written as SQL text: one parse in the JVM per expression.
 """
@@ -12,8 +10,9 @@ Expressions are written as SQL text: one parse in the JVM per expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.sql import ident, literal
@@ -30,91 +29,81 @@ def long_values(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFram
     return df.selectExpr(_stack(cols, value_type)).where("v IS NOT NULL")
 
 
-def median_brackets(cols: Sequence[str], accuracy: int = 100_000) -> list[Column]:
-    """Aggregates bracketing each column's middle ranks: struct(col, n, b = [lo, hi]).
+class Span(NamedTuple):
+    """Values from ``lo`` to ``hi``: ``inside`` of them, after ``below`` smaller ones."""
 
-    ``percentile_approx`` has rank error at most n / accuracy, so the values
-    at quantiles 0.5 -/+ 3 / accuracy enclose both middle ranks.
-    """
-    margin = 3.0 / accuracy
-    lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
-    return [
-        F.expr(
-            f"named_struct('col', {literal(c)}, 'n', count({ident(c)}), "
-            f"'b', percentile_approx(CAST({ident(c)} AS DOUBLE), array({lo_q!r}, {hi_q!r}), {accuracy})) AS _bracket{i}"
-        )
-        for i, c in enumerate(cols)
-    ]
+    lo: float
+    hi: float
+    below: int
+    inside: int
 
 
-def medians_within_brackets(
-    df: DataFrame,
-    cols: Sequence[str],
-    brackets: DataFrame,
-    prefix: str = "median_",
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """Exact medians, given the one-row ``brackets`` frame of ``median_brackets``.
+def _inside(c: str, span: Span) -> Column:
+    """Values of column ``c`` within ``span``; others are NULL."""
+    v = F.col(ident(c)).cast("double")
+    return F.when(v.between(span.lo, span.hi), v)
 
-    Values below and above each bracket are only counted; values inside are
-    counted per distinct value and ranked, and the middle ranks picked.
-    ``carry`` names other columns of ``brackets`` to pass through to the
-    result row, so one scan can feed several one-row statistics.
-    """
-    carry = [ident(c) for c in carry]
-    structs = ", ".join(f"_bracket{i}" for i in range(len(cols)))
-    # One row per column: a table bounded by len(cols).
-    bounds = brackets.selectExpr(f"inline(array({structs}))", *carry).selectExpr(
-        "col", "n", "b[0] AS lo", "b[1] AS hi", *carry
-    )
-    counted = (
-        long_values(df, cols, "DOUBLE")
-        .join(F.broadcast(bounds), "col")
-        .selectExpr(
-            "col",
-            "n",
-            *carry,
-            "CASE WHEN v < lo THEN -1 WHEN v > hi THEN 1 ELSE 0 END AS side",
-            "CASE WHEN v >= lo AND v <= hi THEN v END AS v",
-        )
-        .groupBy("col", "n", *[c.strip("`") for c in carry], "side", "v")
-        .agg(F.expr("count(1) AS cnt"))
-    )
-    ranked = counted.selectExpr(
-        "*",
-        "sum(cnt) OVER (PARTITION BY col ORDER BY side, v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last",
-    )
-    k1, k2 = "floor((n + 1) / 2)", "(floor(n / 2) + 1)"
-    picked = ranked.where(
-        f"(last - cnt + 1 <= {k1} AND {k1} <= last) OR (last - cnt + 1 <= {k2} AND {k2} <= last)"
-    ).selectExpr(
-        "col",
-        *carry,
-        "CASE WHEN side <> 0 THEN CAST(raise_error('median bracket missed; raise accuracy') AS DOUBLE) ELSE v END AS v",
-    )
-    if carry:
-        # Columns without values have no rows above; one row per bracket keeps
-        # the carried values even when every column is empty.
-        picked = picked.unionByName(bounds.selectExpr("CAST(NULL AS STRING) AS col", *carry, "CAST(NULL AS DOUBLE) AS v"))
-    medians = picked.groupBy("col", *[c.strip("`") for c in carry]).agg(F.expr("avg(v) AS m"))
-    return medians.selectExpr("*").agg(
-        *[F.expr(f"max(CASE WHEN col = {literal(c)} THEN m END) AS {ident(prefix + c)}") for c in cols],
-        *[F.expr(f"max({c}) AS {c}") for c in carry],
-    )
+
+def _narrow(df: DataFrame, spans: dict[str, Span], middle: dict[str, tuple[int, int]], accuracy: int, ranked_at_once: int) -> dict[str, Span]:
+    """Spans around the middle ranks that hold few enough values for one task to rank."""
+    done = {c: s for c, s in spans.items() if s.inside <= ranked_at_once}
+    open_spans = {c: s for c, s in spans.items() if c not in done}
+    margin = 3.0 / accuracy
+    while open_spans:
+        quantiles = {
+            c: [min(1.0, max(0.0, (k - s.below) / s.inside + side * margin)) for k, side in zip(middle[c], (-1, 1))]
+            for c, s in open_spans.items()
+        }
+        guess = df.agg(*[F.percentile_approx(_inside(c, s), quantiles[c], accuracy).alias(c) for c, s in open_spans.items()]).first()
+        value = {c: F.col(ident(c)).cast("double") for c in open_spans}
+        counts = df.agg(
+            *[F.struct(F.count_if(v < guess[c][0]), F.count_if(v.between(*guess[c]))).alias(c) for c, v in value.items()]
+        ).first()
+        for c, old in list(open_spans.items()):
+            new = Span(*guess[c], *counts[c])
+            if not new.below < middle[c][0] <= middle[c][1] <= new.below + new.inside:
+                continue  # the guess missed the middle: try again with a wider margin
+            open_spans[c] = new
+            if new.inside <= ranked_at_once or new == old or new.lo == new.hi:
+                done[c] = open_spans.pop(c)
+        margin *= 2
+    return done
 
 
 def exact_medians(
     df: DataFrame,
     cols: Sequence[str],
     prefix: str = "median_",
-    accuracy: int = 100_000,
+    accuracy: int = 10_000,
+    also: Sequence[Column] = (),
+    ranked_at_once: int = 1_000_000,
 ) -> DataFrame:
-    """One row with the exact median of each column (NULLs skipped).
+    """One row with the exact median of each column (NULLs skipped), computed when called.
 
     An even count averages the two middle values; a column with no values
-    gives NULL.  Result does not depend on row order or partitioning.
+    gives NULL.  ``also`` holds other aggregates to take in the first pass.
     """
-    return medians_within_brackets(df, cols, df.agg(*median_brackets(cols, accuracy)), prefix)
+    value = {c: F.col(ident(c)).cast("double") for c in cols}
+    spans_of = [F.struct(F.min(v), F.max(v), F.lit(0), F.count(v)).alias(c) for c, v in value.items()]
+    whole = df.agg(*spans_of, *also)
+    first = whole.first()
+    spans = {c: Span(*first[c]) for c in cols if first[c][3]}
+    middle = {c: ((s.inside + 1) // 2, s.inside // 2 + 1) for c, s in spans.items()}
+    medians = {}
+    if spans:
+        spans = _narrow(df, spans, middle, accuracy, ranked_at_once)
+        counted = long_values(df.select(*[_inside(c, s).alias(c) for c, s in spans.items()]), list(spans), "DOUBLE").groupBy("col", "v").count()
+        upto = F.sum("count").over(Window.partitionBy("col").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+        wanted = [
+            f"(col = {literal(c)} AND upto >= {middle[c][0] - s.below} AND upto - count < {middle[c][1] - s.below})"
+            for c, s in spans.items()
+        ]
+        # One or two rows for each column.
+        for r in counted.withColumn("upto", upto).where(" OR ".join(wanted)).collect():
+            medians.setdefault(r.col, []).append(r.v)
+    found = {prefix + c: F.lit(sum(medians[c]) / len(medians[c]) if c in medians else None).cast("double") for c in cols}
+    found |= {f.name: F.lit(first[f.name]).cast(f.dataType) for f in whole.schema.fields[len(cols) :]}
+    return df.sparkSession.range(1).select(*[v.alias(name) for name, v in found.items()])
 
 
 def most_frequent(df: DataFrame, cols: Sequence[str], prefix: str = "mode_") -> DataFrame:

@@ -173,24 +173,19 @@ def lookup_keys(sales: DataFrame, dims: Warehouse) -> DataFrame:
 
 
 def wh_fact_sales(
-    sales: DataFrame,
-    dims: Warehouse,
-    load_ts: str | Column,
-    start_key: Column | int = 0,
-    buckets_per_day: int = 64,
-    with_key: bool = True,
+    sales: DataFrame, dims: Warehouse, load_ts: str | Column, start_key: Column | int = 0, with_key: bool = True
 ) -> DataFrame:
     """One fact row per sale line: keys looked up, stored measures unchanged.
 
-    SalesKey numbers rows within (DateKey, hash bucket) and adds each bucket's
-    offset, so no single task numbers the whole fact.  Readers that never use
-    SalesKey (the KPI views) pass ``with_key=False`` and skip that shuffle.
+    SalesKey is distinct and above ``start_key``, but follows the order in
+    which tasks read the rows: write the fact once and read it from there.
+    Readers that never use SalesKey pass ``with_key=False``.  A measure too
+    large for its column is missing, so the audits report the row.
     """
     keyed = lookup_keys(sales, dims)
     if with_key:
-        keyed = assign_keys(
-            keyed, "SalesKey", ["sale_id"], start=start_key, buckets=buckets_per_day, prefix=["DateKey"], key_type="long"
-        )
+        start = start_key if isinstance(start_key, Column) else F.lit(start_key)
+        keyed = keyed.withColumn("SalesKey", (start + F.monotonically_increasing_id() + 1).cast("long"))
     return keyed.select(
         *(["SalesKey"] if with_key else []),
         "sale_id",
@@ -199,7 +194,7 @@ def wh_fact_sales(
         F.col("SegmentKey").cast("int").alias("SegmentKey"),
         F.col("CountryKey").cast("int").alias("CountryKey"),
         F.col("DiscountBandKey").cast("int").alias("DiscountBandKey"),
-        *[F.col(src).cast("decimal(18,2)").alias(dst) for src, dst in MEASURE_SOURCES.items()],
+        *[F.col(src).try_cast("decimal(18,2)").alias(dst) for src, dst in MEASURE_SOURCES.items()],
         ts_literal(load_ts).alias("RecordCreated"),
     )
 
@@ -218,19 +213,6 @@ def build_dimensions(
     )
 
 
-def build_warehouse(
-    sales: DataFrame,
-    bands: DataFrame,
-    country_ref: DataFrame,
-    segment_ref: DataFrame,
-    load_ts: str | Column,
-    with_sales_key: bool = True,
-) -> Warehouse:
-    """All six warehouse tables from sale lines and the reference tables."""
-    dims = build_dimensions(sales, bands, country_ref, segment_ref, load_ts)
-    return dims._replace(fact_sales=wh_fact_sales(sales, dims, load_ts, with_key=with_sales_key))
-
-
 def loadable(fact: DataFrame) -> Column:
     """True for fact rows with every key and measure present."""
     ok = F.lit(True)
@@ -252,12 +234,13 @@ def quarantined_fact(fact: DataFrame) -> DataFrame:
 def fact_layout(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     """Fact laid out for date/product and segment/country lookups.
 
-    Range-partitioned on DateKey and sorted on the four keys inside each
-    file, so parquet min/max statistics skip row groups for date and product
+    Range-partitioned and sorted on the four keys, and on SalesKey so that a
+    busy day is split, so parquet min/max statistics skip row groups for date and product
     filters, in place of the two secondary indexes of a row store.
     """
-    ranged = fact.repartitionByRange(partitions, "DateKey") if partitions else fact.repartitionByRange("DateKey")
-    return ranged.sortWithinPartitions("DateKey", "ProductKey", "SegmentKey", "CountryKey")
+    keys = ["DateKey", "ProductKey", "SegmentKey", "CountryKey", "SalesKey"]
+    ranged = fact.repartitionByRange(partitions, *keys) if partitions else fact.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from finmart.functions.numbers import format_amount
 from finmart.functions.safe import sum0
 from finmart.operators import cleaning, metrics, star
 from finmart.schemas import AMOUNTS, CLEANED_SCHEMA
-from finmart.sources.csv_feed import CSV_OPTIONS, read_cleaned_csv, read_exact_csv
+from finmart.sources.csv_feed import CSV_OPTIONS, read_cleaned_csv, read_exact_csv, schema_of
 from finmart.sources.publish import input_fingerprint, write_committed
 from finmart.sources.sinks import write_csv, write_metrics_json, write_partitioned
 from finmart.sources.workspace import materialize
@@ -35,7 +35,7 @@ METRICS_SCHEMA = T.StructType(
 
 def read_cleaned_text(spark: SparkSession, path: str) -> DataFrame:
     """The cleaned CSV exactly as written (typed, empty text kept as '')."""
-    return read_exact_csv(spark, path, CLEANED_SCHEMA)
+    return read_exact_csv(spark, path, schema_of(spark, path, CLEANED_SCHEMA))
 
 
 def display_rows(cleaned: DataFrame, group_sep: str = " ", decimal_sep: str = ",") -> DataFrame:
@@ -52,7 +52,7 @@ def stage_one(spark: SparkSession, raw: DataFrame, root: str, key: str | None =
     key = key or input_fingerprint(raw)
 
     def write_cleaned(folder: str) -> None:
-        write_csv(cleaning.clean_transactions(raw, reuse=materialize), folder)
+        write_csv(cleaning.clean_transactions(raw), folder)
 
     cleaned_dir = write_committed(spark, root, "cleaned", key, write_cleaned)
     display_dir = write_committed(

@@ -12,7 +12,7 @@ from finmart.operators import audit, kpis, models, sales_reports, sketches, ware
 from finmart.plans import warehouse_load
 from finmart.sources.publish import input_fingerprint
 from finmart.sources.tables import read_table
-from finmart.sources.workspace import new_work_dir
+from finmart.sources.workspace import job_dir, materialize
 
 # Load times stamped on warehouse rows when the caller gives none: the
 # first load, and a later load (second batch, dimension upsert).
@@ -25,21 +25,17 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sale_records")
 
 
-def build(spark: SparkSession, data_dir: str, load_ts: str = DEFAULT_LOAD_TS, with_sales_key: bool = True) -> warehouse.Warehouse:
-    """All six warehouse tables, built in memory (nothing written)."""
-    return warehouse.build_warehouse(
-        sales(spark, data_dir),
-        read_table(spark, data_dir, "discount_bands"),
-        read_table(spark, data_dir, "country_ref"),
-        read_table(spark, data_dir, "segment_ref"),
-        load_ts,
-        with_sales_key,
-    )
+def view_input(spark: SparkSession, data_dir: str, load_ts: str = DEFAULT_LOAD_TS) -> warehouse.Warehouse:
+    """The warehouse as the KPI views and most audits read it: dimensions written, the fact without SalesKey."""
+    refs = [read_table(spark, data_dir, name) for name in ("discount_bands", "country_ref", "segment_ref")]
+    dims = warehouse_load.written_dimensions(warehouse.build_dimensions(sales(spark, data_dir), *refs, load_ts), "wh")
+    return dims._replace(fact_sales=warehouse.wh_fact_sales(sales(spark, data_dir), dims, load_ts, with_key=False))
 
 
-def view_input(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
-    """The warehouse as the KPI views read it: the fact needs no surrogate SalesKey."""
-    return build(spark, data_dir, with_sales_key=False)
+def build(spark: SparkSession, data_dir: str, load_ts: str = DEFAULT_LOAD_TS) -> warehouse.Warehouse:
+    """All six warehouse tables, each written once under the checkpoint folder."""
+    wh = view_input(spark, data_dir, load_ts)
+    return wh._replace(fact_sales=materialize(warehouse.wh_fact_sales(sales(spark, data_dir), wh, load_ts), "wh-fact_sales"))
 
 
 def wh_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +67,7 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.audit_foreign_keys(build(spark, data_dir))
+    return audit.audit_foreign_keys(view_input(spark, data_dir))
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +91,10 @@ def kpi_by_discount_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_by_discount_band(view_input(spark, data_dir))
 
 
+def kpi_by_country_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.kpi_by_country_region(view_input(spark, data_dir))
+
+
 def kpi_yearly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_yearly_rollup(view_input(spark, data_dir))
 
@@ -149,7 +149,7 @@ def publish_sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "discount_bands"),
         read_table(spark, data_dir, "country_ref"),
         read_table(spark, data_dir, "segment_ref"),
-        new_work_dir(spark, "warehouse"),
+        job_dir(spark, "warehouse"),
         DATABASE,
         DEFAULT_LOAD_TS,
     )
@@ -164,7 +164,7 @@ def fact_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "discount_bands"),
         read_table(spark, data_dir, "country_ref"),
         read_table(spark, data_dir, "segment_ref"),
-        new_work_dir(spark, "fact-append"),
+        job_dir(spark, "fact-append"),
         DEFAULT_LOAD_TS,
         LATER_LOAD_TS,
     )
@@ -177,7 +177,7 @@ def product_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "product_changes")
     dim = warehouse.wh_dim_product(s, DEFAULT_LOAD_TS)
     folder = warehouse_load.upsert_products(
-        spark, dim, changes, new_work_dir(spark, "product-upsert"), input_fingerprint(changes), LATER_LOAD_TS
+        spark, dim, changes, job_dir(spark, "product-upsert"), input_fingerprint(s, changes, parameters=LATER_LOAD_TS), LATER_LOAD_TS
     )
     return spark.read.parquet(folder)
 

@@ -59,8 +59,10 @@ def stream_feed_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly net sales and profit of dated, on-time sale lines."""
+    """Monthly net sales and profit of dated, on-time sale lines; the others go to the quarantine beside them."""
     work = new_work_dir(spark, "stream-monthly")
+    lines = _table_stream(spark, data_dir, "sale_records")
+    sale_streams.late_sales_quarantine(lines, f"{work}/quarantine", f"{work}/quarantine-checkpoint").awaitTermination()
     sale_streams.monthly_net_sales(_table_stream(spark, data_dir, "sale_records"), f"{work}/monthly", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(latest_totals(spark, f"{work}/monthly"))
 

@@ -15,33 +15,28 @@ from finmart.operators import cleaning, feed_quality, metrics, models, reports,
 from finmart.plans import refresh
 from finmart.schemas import AMOUNTS, CLEANED_SCHEMA
 from finmart.sources.csv_feed import read_exact_csv
-from finmart.sources.publish import input_fingerprint
+from finmart.sources.publish import input_fingerprint, write_committed
 from finmart.sources.tables import read_table
-from finmart.sources.workspace import materialize, new_work_dir
+from finmart.sources.workspace import materialize, job_dir
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_transactions")
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """Stage one's cleaned rows, parsing the feed once (written under the checkpoint folder)."""
-    return cleaning.clean_transactions(raw, reuse=materialize)
-
-
 def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one's cleaned rows, one per transaction_id."""
-    return clean(raw_transactions(spark, data_dir))
+    return cleaning.clean_transactions(raw_transactions(spark, data_dir))
 
 
 def cleaned_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows written once under the checkpoint folder, for jobs that reuse them."""
+    """Cleaned rows written once under the checkpoint folder, for models that read them many times."""
     return materialize(cleaned_transactions(spark, data_dir), "cleaned")
 
 
 def transaction_star(spark: SparkSession, data_dir: str) -> star.Star:
     """The dashboard star over the cleaned rows as stage two reads them back."""
-    return star.star_schema(star.as_read_back(cleaned_once(spark, data_dir)))
+    return star.star_schema(star.as_read_back(cleaned_transactions(spark, data_dir)))
 
 
 def cleaning_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +86,16 @@ def dax_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.dax_measures(transaction_star(spark, data_dir).fact_transactions)
 
 
+def dax_measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three exported measures for every month, as a month slicer shows them."""
+    return metrics.dax_measures(reports.with_month_year(fact_transactions(spark, data_dir)), by=["month_year"])
+
+
+def customer_retention_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's customers that did not churn in it."""
+    return reports.customer_retention_trend(fact_transactions(spark, data_dir))
+
+
 def monthly_financial_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_financial_trend(fact_transactions(spark, data_dir))
 
@@ -109,7 +114,7 @@ def top_customers_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loss_ratio_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.loss_ratio_by_location(cleaned_once(spark, data_dir))
+    return reports.loss_ratio_by_location(cleaned_transactions(spark, data_dir))
 
 
 def churn_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +139,11 @@ def loss_ratio_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.retention_rate_by_segment(star.as_read_back(cleaned_once(spark, data_dir)))
+    return reports.retention_rate_by_segment(star.as_read_back(cleaned_transactions(spark, data_dir)))
 
 
 def budget_variance_pct_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.budget_variance_pct_by_region(cleaned_once(spark, data_dir))
+    return reports.budget_variance_pct_by_region(cleaned_transactions(spark, data_dir))
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +151,11 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_quality.transaction_defects(raw_transactions(spark, data_dir))
+    """Defects of every feed row, kept as a quarantine table."""
+    raw = raw_transactions(spark, data_dir)
+    defects = feed_quality.transaction_defects(raw)
+    folder = write_committed(spark, job_dir(spark, "quarantine"), "defects", input_fingerprint(raw), lambda p: defects.write.parquet(p))
+    return spark.read.parquet(folder)
 
 
 def duplicate_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,13 +164,13 @@ def duplicate_transaction_report(spark: SparkSession, data_dir: str) -> DataFram
 
 def clean_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one as a job: publish cleaned and display CSV, return the cleaned rows written."""
-    outputs = refresh.stage_one(spark, raw_transactions(spark, data_dir), new_work_dir(spark, "stage-one"))
+    outputs = refresh.stage_one(spark, raw_transactions(spark, data_dir), job_dir(spark, "stage-one"))
     return refresh.read_cleaned_text(spark, outputs["cleaned"])
 
 
 def display_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display copy as written by stage one."""
-    outputs = refresh.stage_one(spark, raw_transactions(spark, data_dir), new_work_dir(spark, "stage-one"))
+    outputs = refresh.stage_one(spark, raw_transactions(spark, data_dir), job_dir(spark, "stage-one"))
     text_amounts = T.StructType(
         [T.StructField(f.name, T.StringType() if f.name in AMOUNTS else f.dataType) for f in CLEANED_SCHEMA.fields]
     )
@@ -170,14 +179,14 @@ def display_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two as a job over stage one's CSV: publish star CSVs and metrics JSON."""
-    root = new_work_dir(spark, "refresh")
+    root = job_dir(spark, "refresh")
     outputs = refresh.end_to_end(spark, raw_transactions(spark, data_dir), root)
     return refresh.read_metrics(spark, outputs["metrics"])
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stages end to end; one row per published output with its row count."""
-    root = new_work_dir(spark, "refresh")
+    root = job_dir(spark, "refresh")
     outputs = refresh.end_to_end(spark, raw_transactions(spark, data_dir), root)
     return refresh.output_counts(spark, outputs)
 
@@ -186,7 +195,7 @@ def cleaned_feed_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows published by year and month; one row per written partition."""
     raw = raw_transactions(spark, data_dir)
     folder = refresh.publish_partitioned(
-        spark, clean(raw), new_work_dir(spark, "cleaned-by-month"), input_fingerprint(raw)
+        spark, cleaning.clean_transactions(raw), job_dir(spark, "cleaned-by-month"), input_fingerprint(raw)
     )
     return refresh.partition_summary(spark, folder)
 

@@ -14,16 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.functions.sql import ident
-from finmart.operators import audit, warehouse
+from finmart.operators import audit, kpis, warehouse
 from finmart.sources.publish import input_fingerprint, write_committed
 from finmart.sources.workspace import materialize
 
 # Fact rows loaded before this instant (UTC) form the first batch of a two-batch load.
 DEFAULT_BATCH_CUTOFF = "2024-07-01 00:00:00"
 PUBLISHED_TABLES = ("DimDate", "DimProduct", "DimSegment", "DimCountry", "DimDiscountBand", "FactSales", "FactSalesQuarantine")
+KPI_TABLE = "FinancialKPIs"
 AUDIT_TABLES = ("AuditPrimaryKeys", "AuditForeignKeys", "AuditColumns")
 
 
+def written_dimensions(dims: warehouse.Warehouse, name: str) -> warehouse.Warehouse:
+    """The dimensions written once: they are small, and Spark then knows it and broadcasts them to the fact."""
+    return dims._replace(**{f: materialize(df, f"{name}-{f}") for f, df in dims._asdict().items() if df is not None})
+
+
 def publish_sales_warehouse(
     spark: SparkSession,
     sales: DataFrame,
@@ -43,23 +49,16 @@ def publish_sales_warehouse(
     folder, committed together, and the database's tables are then pointed
     at it.
     """
-    key = input_fingerprint(sales) + "-" + load_ts.replace(" ", "T").replace(":", "")
+    key = input_fingerprint(sales, bands, country_ref, segment_ref, parameters=load_ts)
 
     def write_all(folder: str) -> None:
-        wh = warehouse.build_warehouse(sales, bands, country_ref, segment_ref, load_ts)
-        # Dimensions are small and read by every later step: write them first.
-        dims = {name: materialize(df, f"wh-{name}") for name, df in wh.tables().items() if name != "FactSales"}
-        built = wh._replace(
-            dim_date=dims["DimDate"],
-            dim_product=dims["DimProduct"],
-            dim_segment=dims["DimSegment"],
-            dim_country=dims["DimCountry"],
-            dim_discount_band=dims["DimDiscountBand"],
-        )
+        built = written_dimensions(warehouse.build_dimensions(sales, bands, country_ref, segment_ref, load_ts), "wh")
         fact = materialize(warehouse.wh_fact_sales(sales, built, load_ts), "wh-FactSales")
         built = built._replace(fact_sales=fact)
-        for name, df in dims.items():
-            df.write.parquet(f"{folder}/{name}")
+        for name, df in built.tables().items():
+            if name != "FactSales":
+                df.write.parquet(f"{folder}/{name}")
+        kpis.financial_kpis(built).write.parquet(f"{folder}/{KPI_TABLE}")
         warehouse.fact_layout(warehouse.published_fact(fact)).write.parquet(f"{folder}/FactSales")
         warehouse.quarantined_fact(fact).write.parquet(f"{folder}/FactSalesQuarantine")
         audit.audit_primary_keys(built).write.parquet(f"{folder}/AuditPrimaryKeys")
@@ -67,16 +66,16 @@ def publish_sales_warehouse(
         audit.audit_columns(built).write.parquet(f"{folder}/AuditColumns")
 
     folder = write_committed(spark, root, "warehouse", key, write_all)
-    register_tables(spark, database, folder, PUBLISHED_TABLES + AUDIT_TABLES)
+    register_tables(spark, database, folder, (*PUBLISHED_TABLES, *AUDIT_TABLES, KPI_TABLE))
     return {name: f"{folder}/{name}" for name in PUBLISHED_TABLES + AUDIT_TABLES}
 
 
 def register_tables(spark: SparkSession, database: str, folder: str, names: tuple[str, ...]) -> None:
-    """Point the database's tables at the committed folder (metadata only)."""
+    """Point the database's views at the committed folder (metadata only); each is replaced without a gap."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ident(database)}")
     for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {ident(database)}.{ident(name)}")
-        spark.catalog.createTable(f"{database}.{name}", path=f"{folder}/{name}", source="parquet")
+        source = ident(f"{folder}/{name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {ident(database)}.{ident(name)} AS SELECT * FROM parquet.{source}")
 
 
 def table_counts(spark: SparkSession, paths: dict[str, str], names: tuple[str, ...]) -> DataFrame:
@@ -110,16 +109,16 @@ def load_in_batches(
     cutoff_micros = int(dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     before = F.unix_micros(F.col("loaded_at")) < F.lit(cutoff_micros)
     first, second = sales.where(before), sales.where(~before)
-    key = input_fingerprint(sales)
+    key = input_fingerprint(sales, bands, country_ref, segment_ref, parameters=f"{t0} {t1} {cutoff}")
 
     dims1 = warehouse.build_dimensions(first, bands, country_ref, segment_ref, t0)
-    dims1 = dims1._replace(**{f: materialize(getattr(dims1, f), f"batch1-{f}") for f in dims1._fields if f != "fact_sales"})
+    dims1 = written_dimensions(dims1, "batch1")
     batch1 = write_committed(
         spark, root, "fact_batch1", key, lambda p: warehouse.wh_fact_sales(first, dims1, t0).write.parquet(p)
     )
     top = spark.read.parquet(batch1).agg(F.coalesce(F.max("SalesKey"), F.lit(0)).alias("_top"))
     dims2 = warehouse.extend_dimensions(dims1, second, country_ref, segment_ref, t1)
-    dims2 = dims2._replace(**{f: materialize(getattr(dims2, f), f"batch2-{f}") for f in dims2._fields if f != "fact_sales"})
+    dims2 = written_dimensions(dims2, "batch2")
 
     def write_second(p: str) -> None:
         keyed = warehouse.wh_fact_sales(second.crossJoin(F.broadcast(top)), dims2, t1, start_key=F.col("_top"))

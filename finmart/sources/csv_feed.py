@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finmart.functions.numbers import parse_amount_lenient
+from finmart.functions.sql import ident, literal
 from finmart.functions.text import NA_TOKENS, na_to_null
 from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, TIMESTAMP_FORMAT
 
@@ -26,35 +28,55 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**CSV_OPTIONS).csv(path).columns
 
 
+def schema_of(spark: SparkSession, path: str, known: T.StructType) -> T.StructType:
+    """The columns that a written CSV has, in its order, typed as in ``known`` (text otherwise)."""
+    types = {f.name: f.dataType for f in known.fields}
+    return T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in read_header(spark, path)])
+
+
 def read_feed_csv(
     spark: SparkSession,
     path: str,
     tokens: tuple[str, ...] = NA_TOKENS,
     order_column: str = "_row_id",
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a headed CSV feed as text by header name; NA tokens become NULL.
 
     Every column is text, untrimmed, except ``order_column`` (file order),
-    which is read as a long.  The feed may be split into several files and
-    its columns may come in any order.  Missing cells are empty fields, which
-    are an NA token, so ``nullValue`` is left unset and the token rule decides.
+    which is read as a long.  A feed without it gets one: rows are numbered
+    by file name, then position, with gaps.  The feed may be split into
+    several files, each with its columns in its own order.  Without
+    ``line_breaks`` inside cells, large files are split over several tasks.
     """
     names = read_header(spark, path)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .schema(schema)
-        .csv(path)
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+    options = CSV_OPTIONS | {"header": "false", "emptyValue": "", "multiLine": str(line_breaks).lower()}
+    rows = spark.read.options(**options).option("nullValue", None).schema(schema).csv(path)
+    rows = rows.select(
+        F.array(*schema.names).alias("cells"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+    )
+    # One row for each piece of a file that a task reads: its first row, and how many rows come before it.
+    blocks = rows.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.min_by("cells", "at").alias("head"))
+    in_order = Window.orderBy("file", "block")
+    blocks = blocks.select(
+        "file",
+        "block",
+        "first",
+        (F.sum("n").over(in_order) - F.col("n")).alias("before"),
+        F.first("head").over(Window.partitionBy("file").orderBy("block")).alias("header"),
+    )
+    body = rows.join(blocks, ["file", "block"]).where("block > 0 OR at > first")
+    cells = [F.expr(f"get(cells, CAST(array_position(header, {literal(n)}) AS INT) - 1)").alias(n) for n in names]
+    if order_column not in names:
+        cells.append(F.expr("before + at - first").alias(order_column))
+    by_name = body.select(*cells)
+    return by_name.select(
+        *[na_to_null(n, tokens).alias(n) for n in names if n != order_column], F.col(ident(order_column)).cast("long").alias(order_column)
     )
-    cols = []
-    for n in names:
-        c = na_to_null(n, tokens)
-        if n == order_column:
-            c = c.cast("long")
-        cols.append(c.alias(n))
-    return raw.select(*cols)
 
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +88,7 @@ def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
     text_schema = T.StructType(
         [
             T.StructField(f.name, T.StringType() if f.name in AMOUNTS else f.dataType)
-            for f in CLEANED_SCHEMA.fields
+            for f in schema_of(spark, path, CLEANED_SCHEMA).fields
         ]
     )
     df = (

@@ -15,22 +15,25 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finmart.functions.sql import ident
 from finmart.sources.workspace import is_complete, list_dirs
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """A run key from the files a DataFrame reads (names, sizes and times)."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for f in sorted(df.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+def input_fingerprint(*inputs: DataFrame, parameters: str = "") -> str:
+    """A run key that changes with any input file, with the parameters, and with rows that come from no file."""
+    parts = [parameters]
+    for df in inputs:
+        try:
+            rows = df.select(*[f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]).distinct()
+        except AnalysisException:  # rows made in the session have no files: their contents count
+            rows = df
+        row_hash = F.xxhash64(*[F.col(ident(c)) for c in rows.columns]).cast("decimal(38,0)")
+        parts.append(str(tuple(rows.agg(F.count(F.lit(1)), F.sum(row_hash)).first())))
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 

@@ -32,6 +32,11 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/finmart/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder in which every run of ``job`` finds what earlier runs committed."""
+    return f"{checkpoint_root(spark)}/finmart/{job}"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -50,9 +51,9 @@ def _first_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     """Emit the key's lowest-_row_id row the first time the key is seen."""
     if state.exists:
         return
-    rows = pd.concat(list(batches))
     state.update((True,))
-    yield rows.nsmallest(1, "_row_id")
+    # one batch and the best row so far, however many rows the key has
+    yield reduce(lambda best, rows: pd.concat([best, rows]).nsmallest(1, "_row_id"), batches, next(batches).nsmallest(1, "_row_id"))
 
 
 def first_per_id(rows: DataFrame) -> DataFrame:
