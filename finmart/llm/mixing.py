@@ -158,10 +158,16 @@ def copies(rate: Column, *key: str) -> Column:
     return F.floor(rate + F.pmod(F.xxhash64(*key), F.lit(1_000_000)) / 1_000_000).cast("int")
 
 
-def label_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, domain) of the documents whose labels say ``toxic``, ``poor`` or ``good``."""
+def label_domains(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """(text, domain) of documents whose labels say ``toxic``, ``poor`` or ``good``.
+
+    ``sample_rows`` labels at most are chosen, by a hash of their ids, before
+    any text is read: they are few enough to broadcast, so no text is shuffled.
+    """
     domain = F.expr("case when toxic = 1 then 'toxic' when quality = 0 then 'poor' when quality = 1 then 'good' end")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").select("text", "domain")
+    known = labels.select("doc_id", domain.alias("domain")).dropna()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "domain")
 
 
 def score_domains(docs: DataFrame, classifier: Classifier) -> DataFrame:
