@@ -89,7 +89,12 @@ def test_exact_median_matches_sort(spark):
     s = sorted(vals)
     n = len(s)
     expected = (s[(n - 1) // 2] + s[n // 2]) / 2
-    assert exact_medians(df, ["a"], accuracy=100).first().median_a == expected
+    assert exact_medians(df, ["a"]).first().median_a == expected
+    # few values ranked at once: the span around the middle is narrowed first
+    assert exact_medians(df, ["a"], accuracy=100, ranked_at_once=20).first().median_a == expected
+    spread = spark.range(5000).selectExpr("cast(id * id as double) AS a", "cast(id % 2 as double) AS b")
+    row = exact_medians(spread, ["a", "b"], accuracy=100, ranked_at_once=20).first()
+    assert (row.median_a, row.median_b) == ((2499**2 + 2500**2) / 2, 0.5)
 
 
 def test_mode_ties_to_smallest(spark):
