@@ -25,30 +25,22 @@ def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return feed.file_stream(spark, f"{data_dir.rstrip('/')}/{name}.{{parquet}}", schema)
 
 
-def _snapshot(spark: SparkSession, out: str, empty_like: DataFrame) -> DataFrame:
-    path = latest_totals(spark, out)
-    return spark.read.parquet(path) if path else empty_like.limit(0)
-
-
-def _ingested(spark: SparkSession, data_dir: str, work: str) -> str:
-    sink = f"{work}/accepted"
-    feed.ingest(_table_stream(spark, data_dir, "raw_transactions"), sink, f"{work}/ingest-checkpoint").awaitTermination()
-    return sink
-
-
 def stream_transaction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows accepted by the streaming ingest (first row per transaction_id)."""
-    return spark.read.parquet(_ingested(spark, data_dir, new_work_dir(spark, "stream-ingest")))
+    work = new_work_dir(spark, "stream-ingest")
+    raw = _table_stream(spark, data_dir, "raw_transactions")
+    feed.ingest(raw, f"{work}/sink", f"{work}/checkpoint").awaitTermination()
+    rows = feed.accepted_rows(spark, f"{work}/sink")
+    return feed.normalize_stream(read_table(spark, data_dir, "raw_transactions")).limit(0) if rows is None else rows
 
 
 def stream_claims_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running claim totals per category over the deduplicated stream."""
     work = new_work_dir(spark, "stream-claims")
-    sink = _ingested(spark, data_dir, work)
-    accepted = spark.read.parquet(sink)
-    stream = feed.file_stream(spark, sink, accepted.schema)
-    feed.claims_totals(stream, f"{work}/totals", f"{work}/totals-checkpoint").awaitTermination()
-    return _snapshot(spark, f"{work}/totals", accepted.groupBy("product_category").count())
+    raw = _table_stream(spark, data_dir, "raw_transactions")
+    feed.claims_totals(raw, f"{work}/totals", f"{work}/checkpoint").awaitTermination()
+    path = latest_totals(spark, f"{work}/totals")
+    return spark.read.parquet(path) if path else feed.sum_claims(feed.normalize_stream(read_table(spark, data_dir, "raw_transactions"))).limit(0)
 
 
 def stream_feed_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:

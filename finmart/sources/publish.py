@@ -74,3 +74,12 @@ def committed_keys(spark: SparkSession, root: str, name: str) -> list[str]:
         if any(is_complete(spark, m) for m in list_dirs(spark, k)):
             keys.append(k.rstrip("/").rsplit("/", 1)[-1])
     return sorted(keys)
+
+
+def committed_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The committed folder of every run key of ``name``, found by one read of all markers."""
+    if not list_dirs(spark, f"{root}/{name}/_commits"):
+        return []
+    markers = spark.read.schema(_MARKER).json(f"{root}/{name}/_commits/*/*")
+    key = F.regexp_extract("path", "([^/]+)-[0-9a-f]{32}$", 1)
+    return [r.path for r in markers.groupBy(key.alias("key")).agg(F.max("path").alias("path")).orderBy("key").collect()]

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from finmart.functions.dates import parse_date_strict
 from finmart.functions.safe import sum0
@@ -20,10 +15,8 @@ from finmart.functions.sql import ident, in_list
 from finmart.functions.text import NA_TOKENS, is_missing
 from finmart.operators.cleaning import map_na_tokens, row_rules
 from finmart.schemas import ABSOLUTE_AMOUNTS, AMOUNTS
-from finmart.streaming.sinks import write_totals
-
-# Workers receive the per-key function by value: no package install needed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from finmart.sources.publish import committed_folders, write_committed
+from finmart.streaming.sinks import latest_totals, write_totals
 
 INGEST_COLUMNS = (
     "_row_id", "transaction_id", "date", "customer_id", "segment", "region", "country", "product_category",
@@ -47,63 +40,78 @@ def normalize_stream(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> Dat
     return rows.select(*INGEST_COLUMNS)
 
 
-def _first_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the key's lowest-_row_id row the first time the key is seen."""
-    if state.exists:
-        return
-    state.update((True,))
-    # one batch and the best row so far, however many rows the key has
-    yield reduce(lambda best, rows: pd.concat([best, rows]).nsmallest(1, "_row_id"), batches, next(batches).nsmallest(1, "_row_id"))
-
-
 def first_per_id(rows: DataFrame) -> DataFrame:
-    """Keep each transaction_id's first row across the whole stream.
+    """Each transaction_id's first row, given out in the batch that first holds the id.
 
-    The stream arrives in _row_id order, so the first batch holding an id
-    holds its lowest _row_id; within that batch the lowest is taken.  The
-    set of seen ids is the query's state, kept in the checkpoint.
+    The stream arrives in _row_id order, so that batch holds the lowest
+    _row_id.  The state is one row for each id.  Rows are reduced before the
+    shuffle, however many an id has.  An id that comes again is given out again
+    by the aggregation, with the time of its first batch: the filter drops it.
     """
-    state = StructType([StructField("seen", BooleanType())])
-    return rows.groupBy("transaction_id").applyInPandasWithState(
-        _first_row, rows.schema, state, "append", GroupStateTimeout.NoTimeout
-    )
+    now = F.current_timestamp()  # the same in all of a batch, also when the batch is repeated after a stop
+    timed = rows.withColumn("_accepted_at", now)
+    first = F.min_by(F.struct(*timed.columns), "_row_id").alias("first")
+    found = timed.groupBy("transaction_id").agg(first).select("first.*")
+    return found.where(F.col("_accepted_at") == now).select(rows.columns)
 
 
 def ingest(raw_stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Start the ingest: normalized, deduplicated rows appended to a parquet sink.
+    """Start the ingest: normalized, deduplicated rows, one committed folder for each batch.
 
-    Runs until the available input is processed; the file sink's log and the
-    checkpoint make a restart resume without loss or duplicates.
+    Runs until the available input is processed.  A batch that is repeated
+    after a stop finds its folder, so no row is lost or doubled.  Read the rows
+    with ``accepted_rows``.
     """
     accepted = first_per_id(normalize_stream(raw_stream))
-    return (
-        accepted.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(sink)
-    )
 
+    def write(batch: DataFrame, epoch: int) -> None:
+        write_committed(batch.sparkSession, sink, "accepted", f"{epoch:012d}", lambda p: batch.write.parquet(p))
 
-def claims_totals(accepted_stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Running claim and revenue totals per category over accepted (deduplicated) rows.
+    return _start(accepted, "update", checkpoint, write)
 
-    The aggregation state is checkpointed; each micro-batch publishes the
-    complete totals table as a committed snapshot.
-    """
-    totals = accepted_stream.groupBy("product_category").agg(
+
+def accepted_rows(spark: SparkSession, sink: str) -> DataFrame | None:
+    """All rows that the ingest accepted, or None before its first batch."""
+    folders = committed_folders(spark, sink, "accepted")
+    return spark.read.parquet(*folders) if folders else None
+
+
+def sum_claims(rows: DataFrame) -> DataFrame:
+    """Rows, claims and revenue of each product category."""
+    return rows.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("claim_flag") == 1).alias("n_claims"),
         sum0(F.col("claim_amount")).alias("total_claims"),
         sum0(F.col("revenue")).alias("total_revenue"),
     )
-    return (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch: write_totals(df, out, epoch))
-        .trigger(availableNow=True)
-        .start()
-    )
+
+
+def claims_totals(raw_stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Running claim and revenue totals per category over the first row of each transaction_id.
+
+    Each batch adds its newly accepted rows to the totals of the batch before
+    and publishes the result as a committed snapshot.
+    """
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+
+        def write(path: str) -> None:
+            totals, before = sum_claims(batch), latest_totals(spark, out)
+            if before:
+                both = totals.unionByName(spark.read.parquet(before))
+                totals = both.groupBy("product_category").agg(*[F.sum(c).alias(c) for c in totals.columns[1:]])
+            totals.write.parquet(path)
+
+        write_committed(spark, out, "snapshots", f"{epoch:012d}", write)
+
+    return _start(first_per_id(normalize_stream(raw_stream)), "update", checkpoint, add)
+
+
+def _start(rows: DataFrame, mode: str, checkpoint: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Hand each batch to ``write`` until the available input is processed."""
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(write).trigger(availableNow=True).start()
 
 
 def feed_quality_counts(raw_stream: DataFrame, out: str, checkpoint: str, tokens: tuple[str, ...] = NA_TOKENS) -> StreamingQuery:
@@ -117,13 +125,7 @@ def feed_quality_counts(raw_stream: DataFrame, out: str, checkpoint: str, tokens
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch: write_totals(df, out, epoch))
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(counts, "complete", checkpoint, lambda df, epoch: write_totals(df, out, epoch))
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None, max_files: int | None = None) -> DataFrame:

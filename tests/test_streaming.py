@@ -49,11 +49,11 @@ def test_ingest_equals_keep_first_for_any_split(spark, tmp_dir):
     stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
     sink, ckpt = os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "ckpt")
     feed.ingest(stream, sink, ckpt).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(sink).select(*feed.INGEST_COLUMNS).collect())
+    got = sorted(tuple(r) for r in feed.accepted_rows(spark, sink).select(*feed.INGEST_COLUMNS).collect())
     assert got == expected
     # A second run over the same checkpoint adds nothing.
     feed.ingest(stream, sink, ckpt).awaitTermination()
-    assert spark.read.parquet(sink).count() == len(expected)
+    assert feed.accepted_rows(spark, sink).count() == len(expected)
 
 
 def test_ingest_resumes_after_stop(spark, tmp_dir):
@@ -64,11 +64,28 @@ def test_ingest_resumes_after_stop(spark, tmp_dir):
     raw.where("_row_id < 8").coalesce(1).write.parquet(f"{landing}/000")
     stream = spark.readStream.schema(raw.schema).parquet(f"{landing}/*")
     feed.ingest(stream, sink, ckpt).awaitTermination()
-    first = spark.read.parquet(sink).count()
+    first = feed.accepted_rows(spark, sink).count()
     raw.where("_row_id >= 8").coalesce(1).write.parquet(f"{landing}/001")
     feed.ingest(stream, sink, ckpt).awaitTermination()
     # All later rows repeat ids seen in the first batch: nothing new is accepted.
-    assert spark.read.parquet(sink).count() == first == 7
+    assert feed.accepted_rows(spark, sink).count() == first == 7
+
+
+def test_ingest_and_totals_with_one_id_in_most_rows(spark, tmp_dir):
+    # Made-up feed: one transaction sent again and again, between the others, in three files.
+    hot = list(GOLDEN_ROWS[0])
+    rows = [r for other in GOLDEN_ROWS for r in (hot, list(other), hot)]
+    raw = raw_with_arrival(spark, rows)
+    landing = os.path.join(tmp_dir, "landing")
+    land(raw, landing, 3, "_row_id")
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    sink, out = os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "totals")
+    feed.ingest(stream, sink, os.path.join(tmp_dir, "c1")).awaitTermination()
+    first = cleaning.keep_first(feed.normalize_stream(raw), ["transaction_id"], "_row_id").select(*feed.INGEST_COLUMNS)
+    assert sorted(map(tuple, feed.accepted_rows(spark, sink).collect())) == sorted(map(tuple, first.collect()))
+    feed.claims_totals(stream, out, os.path.join(tmp_dir, "c2")).awaitTermination()
+    totals = {tuple(r) for r in spark.read.parquet(latest_totals(spark, out)).collect()}
+    assert totals == {tuple(r) for r in feed.sum_claims(first).collect()}
 
 
 def test_monthly_net_sales_ignores_batching(spark, tmp_dir):
