@@ -37,7 +37,7 @@ def test_defects_and_duplicates(spark):
 
 def test_end_to_end_outputs_and_rerun(spark, tmp_dir):
     raw = feed_frame(spark, GOLDEN_ROWS).withColumns(
-        {"source_file": F.lit("inbound/x.csv"), "received_at": F.current_timestamp(), "memo": F.lit('say "hi"\nbye')}
+        {"source_file": F.lit("inbound/x.csv"), "received_at": F.timestamp_seconds(F.lit(1_700_000_000)), "memo": F.lit('say "hi"\nbye')}
     )
     first = refresh.end_to_end(spark, raw, tmp_dir)
     counts = {r.output_name: r.n_rows for r in refresh.output_counts(spark, first).collect()}
