@@ -1,6 +1,7 @@
 """License scan: find the text blocks that contain a license template.
 
-An exact set-similarity join between blocks (lines) and templates.  Words are
+An exact set-similarity join between blocks and templates.  Blocks are lines,
+and runs of words across line ends, as license texts are often wrapped.  Words are
 ordered by their frequency over all documents, rarest first.  A block can only
 reach the containment threshold if it shares a word of the template's prefix
 (prefix filter), has enough of the template's words at all (length filter) and
@@ -45,6 +46,8 @@ PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apach
 
 #: Share of a template's words that a block must hold.
 THRESHOLD = 0.8
+#: A run across line ends has so many times the words of the template, as comment marks or names can stand between.
+RUN_LENGTH = 2
 
 FOUND = (
     "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string,"
@@ -62,14 +65,19 @@ def lines_of_words(text: str | None) -> list[list[bytes]]:
     return [line.split() for line in (text or "").encode().translate(_TO_WORDS).split(b"\n")]
 
 
+def _joined(words: Iterable[bytes]) -> bytes:
+    return b" " + b" ".join(words) + b" "
+
+
 class ContainmentIndex:
     """Inverted index over the template prefixes, for blocks that hold ``threshold`` of a template's words."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], frequency: dict[bytes, int], threshold: float = THRESHOLD):
-        sets = [(label, {w for line in lines_of_words(text) for w in line}) for label, text in templates]
-        order = sorted({w for _, s in sets for w in s}, key=lambda w: (frequency.get(w, 0), w))
+        texts = [(label, words) for label, text in templates if (words := [w for line in lines_of_words(text) for w in line])]
+        order = sorted({w for _, words in texts for w in words}, key=lambda w: (frequency.get(w, 0), w))
         self.place = {w: k for k, w in enumerate(order)}
-        self.templates = [(label, sorted(s, key=self.place.__getitem__)) for label, s in sets if s]
+        self.templates = [(label, sorted(set(words), key=self.place.__getitem__)) for label, words in texts]
+        self.lengths = [len(words) for _, words in texts]
         self.need = [max(1, math.ceil(threshold * len(t) - 1e-9)) for _, t in self.templates]
         self.prefixes: dict[bytes, list[tuple[int, int]]] = {}
         for k, (_, words) in enumerate(self.templates):
@@ -77,8 +85,8 @@ class ContainmentIndex:
                 self.prefixes.setdefault(w, []).append((k, i))
         self.prefix_words = frozenset(self.prefixes)
 
-    def probe(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
-        """(label, containment) of every template that the block holds."""
+    def matches(self, block: list[bytes]) -> Iterator[tuple[int, float]]:
+        """(number, containment) of every template that the block holds enough words of."""
         if self.prefix_words.isdisjoint(block):
             return
         shared = sorted(set(block) & self.place.keys(), key=self.place.__getitem__)
@@ -88,13 +96,65 @@ class ContainmentIndex:
                 if k in met:
                     continue
                 met.add(k)
-                label, words = self.templates[k]
+                words = self.templates[k][1]
                 # w is the first word that both have, so no more than this can be common
                 if 1 + min(len(words) - i - 1, len(shared) - j - 1) < self.need[k]:
                     continue
                 overlap = len(set(words).intersection(shared))
                 if overlap >= self.need[k]:
-                    yield label, overlap / len(words)
+                    yield k, overlap / len(words)
+
+    def probe(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
+        """(label, containment) of every template that the block holds."""
+        return ((self.templates[k][0], c) for k, c in self.matches(block))
+
+    def blocks(self, lines: list[list[bytes]]) -> list[tuple[int, str, float]]:
+        """(line, label, containment) of every template in a line, or across line ends between such lines."""
+        # what a part of the text holds, the whole text holds as well
+        possible = [k for k, _ in self.matches([w for line in lines for w in line])]
+        if not possible:
+            return []
+        found = [(n, k, c) for n, line in enumerate(lines) for k, c in self.matches(line)]
+        for k in possible:
+            alone = {n for n, other, _ in found if other == k}
+            part: list[tuple[int, bytes]] = []
+            for n, line in enumerate([*lines, []]):
+                if n in alone or n == len(lines):
+                    found += [(at, k, c) for at, c in self._runs(part, k)]
+                    part = []
+                else:
+                    part += [(n, w) for w in line]
+        return [(n, self.templates[k][0], c) for n, k, c in sorted(found)]
+
+    def _runs(self, words: list[tuple[int, bytes]], k: int) -> Iterator[tuple[int, float]]:
+        """(line, containment) of runs of words that hold template ``k``; those that overlap count once, by the fullest."""
+        wanted, length = set(self.templates[k][1]), RUN_LENGTH * self.lengths[k]
+        places = [p for p, (_, w) in enumerate(words) if w in wanted]
+
+        def held(i: int) -> tuple[int, int]:
+            """How many template words the run from place ``i`` has, 0 if too few, and the place of the last new one."""
+            last: dict[bytes, int] = {}
+            for j in range(i, len(places)):
+                if places[j] >= places[i] + length:
+                    break
+                last.setdefault(words[places[j]][1], j)
+            if len(last) < self.need[k]:
+                return 0, i
+            return len(last), max(last.values())
+
+        i = 0
+        while i < len(places):
+            most, end = held(i)
+            if most:
+                for j in range(i + 1, end + 1):
+                    if (other := held(j))[0] > most:
+                        i, (most, end) = j, other
+                # words that come again before the end stand before the text
+                while words[places[i]][1] in {words[p][1] for p in places[i + 1 : end + 1]}:
+                    i += 1
+                yield words[places[i]][0], most / len(wanted)
+                i = end
+            i += 1
 
 
 def template_word_counts(texts: DataFrame, text: str = "text", templates: Iterable[tuple[str, str]] = TEMPLATES) -> dict[bytes, int]:
@@ -116,7 +176,7 @@ def template_word_counts(texts: DataFrame, text: str = "text", templates: Iterab
 
 
 def _phrase_places(words: list[bytes]) -> Iterator[tuple[int, str]]:
-    joined = b" " + b" ".join(words) + b" "
+    joined = _joined(words)
     for phrase, label in PHRASES:
         if (key := b" " + phrase.encode() + b" ") in joined:
             for m in re.finditer(b"(?=" + re.escape(key) + b")", joined):
@@ -128,7 +188,7 @@ def scan(text: str | None, index: ContainmentIndex) -> tuple:
     lines = lines_of_words(text)
     words = [w for line in lines for w in line]
     places = list(_phrase_places(words))
-    blocks = [{"line": n, "label": label, "containment": c} for n, line in enumerate(lines) for label, c in index.probe(line)]
+    blocks = [{"line": n, "label": label, "containment": c} for n, label, c in index.blocks(lines)]
     base = {label for _, label in places}
     at = [p for p, _ in places]
     return (
