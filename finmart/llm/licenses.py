@@ -6,7 +6,8 @@ ordered by their frequency over all documents, rarest first.  A block can only
 reach the containment threshold if it shares a word of the template's prefix
 (prefix filter), has enough of the template's words at all (length filter) and
 has enough of them left after the first shared one (positional filter); what
-passes is verified on the full sets.
+passes is verified on the full sets, and has to name the license as the
+template does.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ TEMPLATES = [
     ),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
@@ -44,6 +46,21 @@ TEMPLATES = [
 #: Phrases that name a license wherever their words stand consecutively, as (phrase, label).
 PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
 
+#: Words that tell licenses apart: a block must hold those of its template.  A comment mark can stand inside a wrapped name.
+NAMES = [
+    re.compile(b" " + name + b" ")
+    for name in (
+        rb"mit",
+        rb"apache",
+        rb"gnu",
+        rb"mozilla",
+        rb"2",
+        rb"by (\S+ )?nc",
+        rb"by (?!nc )(\S+ )?sa",
+        rb"attribution (?!noncommercial )(\S+ )?sharealike",
+    )
+]
+
 #: Share of a template's words that a block must hold.
 THRESHOLD = 0.8
 #: A run across line ends has so many times the words of the template, as comment marks or names can stand between.
@@ -78,6 +95,7 @@ class ContainmentIndex:
         self.place = {w: k for k, w in enumerate(order)}
         self.templates = [(label, sorted(set(words), key=self.place.__getitem__)) for label, words in texts]
         self.lengths = [len(words) for _, words in texts]
+        self.names = [[name for name in NAMES if name.search(_joined(words))] for _, words in texts]
         self.need = [max(1, math.ceil(threshold * len(t) - 1e-9)) for _, t in self.templates]
         self.prefixes: dict[bytes, list[tuple[int, int]]] = {}
         for k, (_, words) in enumerate(self.templates):
@@ -86,11 +104,12 @@ class ContainmentIndex:
         self.prefix_words = frozenset(self.prefixes)
 
     def matches(self, block: list[bytes]) -> Iterator[tuple[int, float]]:
-        """(number, containment) of every template that the block holds enough words of."""
+        """(number, containment) of every template that the block holds enough words of, and its names."""
         if self.prefix_words.isdisjoint(block):
             return
         shared = sorted(set(block) & self.place.keys(), key=self.place.__getitem__)
         met = set()
+        joined = None
         for j, w in enumerate(shared):
             for k, i in self.prefixes.get(w, ()):
                 if k in met:
@@ -102,7 +121,9 @@ class ContainmentIndex:
                     continue
                 overlap = len(set(words).intersection(shared))
                 if overlap >= self.need[k]:
-                    yield k, overlap / len(words)
+                    joined = joined or _joined(block)
+                    if all(name.search(joined) for name in self.names[k]):
+                        yield k, overlap / len(words)
 
     def probe(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
         """(label, containment) of every template that the block holds."""
@@ -140,7 +161,8 @@ class ContainmentIndex:
                 last.setdefault(words[places[j]][1], j)
             if len(last) < self.need[k]:
                 return 0, i
-            return len(last), max(last.values())
+            run = _joined(w for _, w in words[places[i] : places[i] + length])
+            return (len(last) if all(name.search(run) for name in self.names[k]) else 0), max(last.values())
 
         i = 0
         while i < len(places):
