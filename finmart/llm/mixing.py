@@ -1,13 +1,14 @@
 """Mix documents so that the expected tokens of each domain meet a target.
 
 A classifier fitted on labelled documents gives each document a probability of
-belonging to each domain.  Projected-gradient least squares then finds a rate
-of at least 0 for every document, so that the expected domain totals match.
-Only the domain totals pass through the driver.
+belonging to each domain.  Projected least squares then finds a rate of at
+least 0 for every document, so that the expected domain totals match.  Only
+sums over domains pass through the driver.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -26,9 +27,12 @@ FEATURES = 2**16
 #: Features of fewer sampled documents than this tell nothing.
 LEAST_DOCS = 10
 PASSES, STEP, MOMENTUM, SHRINK = 60, 0.2, 0.9, 1e-3
-#: The rates are fitted when every domain is as near to its target as this share of all tokens.
-CLOSE = 0.002
-MOST_STEPS = 40
+#: What the squared distance of all rates from 1 weighs against the squared misses of the targets.
+NEAR_ONE = 1e-5
+#: The rates are fitted when no domain's slope is more than this share of its tokens.
+LEVEL = 1e-6
+
+log = logging.getLogger(__name__)
 
 
 class Classifier(NamedTuple):
@@ -126,31 +130,59 @@ def domain_totals(scored: DataFrame, domains: list[str], rate: Column | float =
     return dict(zip(domains, scored.agg(*sums).first(), strict=True))
 
 
+def _rate(domains: list[str], price: np.ndarray) -> Column:
+    """1 less the price of a document's domains, or 0."""
+    return F.greatest(F.lit(0.0), F.lit(1.0) - sum((F.col(p) * float(x) for p, x in zip(domain_columns(domains), price, strict=True)), F.lit(0.0)))
+
+
+def _sums(scored: DataFrame, domains: list[str], price: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """At these prices: the sum of squared rates, the tokens of each domain, and how they fall with each price."""
+    p, size = [F.col(c) for c in domain_columns(domains)], len(domains)
+    taken = scored.withColumn("taken", _rate(domains, price))
+    some = F.when(F.col("taken") > 0, F.col("n_tokens")).otherwise(0)
+    tokens = F.col("n_tokens") * F.col("taken")
+    parts = [tokens * F.col("taken"), *(tokens * x for x in p), *(some * x * y for x in p for y in p)]
+    found = np.array(taken.agg(*(F.sum(x) for x in parts)).first(), float)
+    return found[0], found[1 : size + 1], found[size + 1 :].reshape(size, size)
+
+
 def fit_rates(scored: DataFrame, targets: dict[str, float]) -> DataFrame:
     """Add ``rate``, at which the expected tokens of each domain meet ``targets``.
 
-    ``scored`` holds ``n_tokens`` and the domain probabilities.  Rates start at
-    1, so documents of domains that are on target keep it.  Every step moves
-    each rate against the weighted misfit of its domains and cuts it off at 0;
-    the steps taken are kept as one short formula, so that no rates are
-    stored.  Stops when all domains are close to their targets, or at the
-    nearest point that rates of 0 or more can reach.
+    ``scored`` holds ``n_tokens`` and the domain probabilities.  The rates are
+    those of at least 0 with the least squared misses of the targets (each
+    divided by the domain's tokens) plus ``NEAR_ONE`` times their squared
+    distance from 1, weighted by tokens.  So they stay near 1 where targets
+    leave a choice, and come near to targets that no rates can reach.  Such
+    rates are 1 less a price for each domain, cut off at 0; Newton steps find
+    the prices, with one pass over the rows for each.  The totals reached are
+    logged, as a warning if a target is missed by over a thousandth of all tokens.
     """
-    domains = list(targets)
-    share = domain_totals(scored, domains)
-    everything = sum(share.values()) or 1.0
-    rate = F.lit(1.0)
-    last = float("inf")
-    for _ in range(MOST_STEPS):
-        now = domain_totals(scored, domains, rate)
-        misfit = {d: now[d] - targets[d] for d in domains}
-        worst = max(map(abs, misfit.values()), default=0.0) / everything
-        if worst < CLOSE or worst > 0.999 * last:
-            break
-        last = worst
-        step = sum(F.col(p) * (misfit[d] / share[d]) for p, d in zip(domain_columns(domains), domains, strict=True) if share[d])
-        rate = F.greatest(F.lit(0.0), rate - step)
-    return scored.withColumn("rate", rate)
+    held = domain_totals(scored, list(targets))
+    domains = [d for d in targets if held[d]]
+    if not domains:
+        return scored.withColumn("rate", F.lit(1.0))
+    share = np.array([held[d] for d in domains])
+    wanted = np.array([targets[d] for d in domains])
+
+    def at(price: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        squares, tokens, falls = _sums(scored, domains, price)
+        height = squares / 2 + wanted @ price + NEAR_ONE / 2 * (share * price) @ price
+        return height, wanted - tokens + NEAR_ONE * share * price, falls + np.diag(NEAR_ONE * share), tokens
+
+    price = np.zeros(len(domains))
+    height, slope, bend, tokens = at(price)
+    while (np.abs(slope) > LEVEL * share).any():
+        step = -np.linalg.solve(bend, slope)
+        part = 1.0
+        while (new := at(price + part * step))[0] > height + 1e-4 * part * (slope @ step) + 1e-12 * share.sum():
+            part /= 2
+        price = price + part * step
+        height, slope, bend, tokens = new
+    missed = max(abs(tokens - wanted)) > 0.001 * share.sum() or any(targets[d] for d in targets if not held[d])
+    reached = dict(zip(domains, tokens.tolist(), strict=True))
+    log.log(logging.WARNING if missed else logging.INFO, "tokens by domain: %s; targets: %s", reached, targets)
+    return scored.withColumn("rate", _rate(domains, price))
 
 
 def copies(rate: Column, *key: str) -> Column:

@@ -182,6 +182,21 @@ def test_domain_mix(spark):
     assert rated.where("rate < 0").count() == 0 and rated.count() == len(rows)
 
 
+def test_rates_come_near_to_targets_out_of_reach(spark, caplog):
+    rnd = random.Random(6)
+    rows = [(100, 1 - p, p) for p in (rnd.choice([0.9, 0.01]) * rnd.random() + 1e-4 for _ in range(2000))]
+    scored = spark.createDataFrame(rows, "n_tokens long, p_good double, p_toxic double")
+    n, p, want = 100, np.array([r[1:] for r in rows]), np.array([200_000.0, 0.0])
+    plain, held = np.ones(len(rows)), n * p.sum(axis=0)
+    for _ in range(2000):  # plain projected gradient steps
+        plain = np.maximum(0, plain - p @ ((n * plain @ p - want) / held))
+    rated = mixing.fit_rates(scored, dict(zip(["good", "toxic"], want.tolist(), strict=True)))
+    totals = mixing.domain_totals(rated, ["good", "toxic"], F.col("rate"))
+    assert totals["toxic"] <= n * plain @ p[:, 1] and totals["good"] == pytest.approx(200_000, rel=0.001)
+    mixing.fit_rates(scored.where("p_toxic > 0.5"), {"good": 0.0, "toxic": 200_000.0})
+    assert "targets" in caplog.text
+
+
 def test_archive_records(spark, tmp_dir):
     page = "<html><title>T &amp; t</title><script>var x = '</p>';</script><p>One<br>two <a href='/x?a=1&amp;b=2'>link</a></p><!-- no -->"
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Own: é\r\n\r\n{page}é".encode("latin-1")
