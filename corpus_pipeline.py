@@ -45,11 +45,19 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def leave_out_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mix towards the token totals of what is probably not toxic; documents with a rate under a half go."""
+    """Mix towards no toxic tokens and all others; documents with a rate under a half go.
+
+    Every document counts wholly as toxic or not, by what is likelier.  If
+    it counted in part, a few toxic documents could stay in a large corpus, made
+    up for by slightly lower rates of all others.
+    """
     labelled = mixing.label_domains(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    scored = mixing.score_domains(docs, classifier := mixing.fit_classifier(labelled))
-    clean = scored.where("p_toxic <= 0.5") if "toxic" in classifier.domains else scored
-    rated = mixing.fit_rates(scored, mixing.domain_totals(clean, classifier.domains))
+    classifier = mixing.fit_classifier(labelled)
+    if "toxic" not in classifier.domains:
+        return docs
+    toxic = F.col("p_toxic") > 0.5
+    scored = mixing.score_domains(docs, classifier).withColumns({"p_toxic": toxic.cast("double"), "p_other": (~toxic).cast("double")})
+    rated = mixing.fit_rates(scored, {**mixing.domain_totals(scored, ["other"]), "toxic": 0.0})
     return rated.where("rate >= 0.5").select("row.*")
 
 
