@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import bpe, language_model, licenses, mixing, near_duplicates, neighbours, quality, secrets, shards
+from finmart.llm import (
+    bpe,
+    importance,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    secrets,
+    shards,
+    text_classifier,
+    vector_codes,
+)
 from finmart.sources.tables import read_table
 from finmart.sources.workspace import new_work_dir
 
@@ -87,3 +100,31 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.assign_shards(records, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the longer documents drawn by their likeness to the benchmark texts."""
+    ranked = importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from labelled documents that a fifth of all is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents")
+    trees = text_classifier.fit_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), text_classifier.quality_score(trees)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, with its error and that of all vectors with its label."""
+    found = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    digits = F.transform("entry", lambda e: F.lpad(F.lower(F.hex(e)), 2, "0"))
+    return vector_codes.label_errors(found.codes).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebook_digest(found.codebooks)).alias("codebooks_sha256"),
+    )
