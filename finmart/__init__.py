@@ -15,4 +15,5 @@ Layout:
 * ``streaming`` - Structured Streaming versions of the feed jobs.
 """
 
-__version__ = "0.1.0"
+#: Part of the key of every published output: raise it when a rule changes, so that outputs are computed anew.
+__version__ = "0.2.0"

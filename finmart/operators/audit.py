@@ -25,14 +25,14 @@ def audit_primary_keys(wh: Warehouse) -> DataFrame:
     tables = wh.tables()
     rows = []
     for name, key in WAREHOUSE_KEYS.items():
-        per_key = tables[name].groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        per_key = tables[name].groupBy(F.col(key).alias("k")).count()
         rows.append(
-            per_key.agg(
-                F.lit(name).alias("table_name"),
-                F.lit(key).alias("key_column"),
-                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
-                F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_missing_keys"),
-                F.count_if(F.col("k").isNotNull() & (F.col("n") > 1)).alias("n_repeated_keys"),
+            per_key.selectExpr(
+                f"'{name}' AS table_name",
+                f"'{key}' AS key_column",
+                "coalesce(sum(count), 0L) AS n_rows",
+                "coalesce(sum(count) FILTER (WHERE k IS NULL), 0L) AS n_missing_keys",
+                "count_if(k IS NOT NULL AND count > 1) AS n_repeated_keys",
             )
         )
     return _union(rows)
@@ -57,28 +57,30 @@ def audit_foreign_keys(wh: Warehouse) -> DataFrame:
 
 def audit_columns(wh: Warehouse) -> DataFrame:
     """Declared-rule violations per table, column and rule (only rules broken)."""
-    tables = wh.tables()
     rows = []
-    for name, df in tables.items():
-        checks = []
-        for c in NOT_NULL.get(name, ()):
-            checks.append((c, "not_null", F.col(c).isNull()))
-        for c, n in MAX_LENGTH.get(name, {}).items():
-            checks.append((c, "max_length", F.length(F.col(c)) > n))
-        for c, (p, s) in DECIMAL_RANGE.get(name, {}).items():
-            checks.append((c, "decimal_range", F.col(c).isNotNull() & F.col(c).try_cast(f"decimal({p},{s})").isNull()))
-        if not checks:
-            continue
-        wide = df.agg(
-            *[
-                F.struct(
-                    F.lit(name).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.lit(rule).alias("rule"),
-                    F.count_if(test).alias("n_violations"),
-                ).alias(f"c{i}")
-                for i, (c, rule, test) in enumerate(checks)
-            ]
-        )
-        rows.append(wide.select(F.explode(F.array(*[f"c{i}" for i in range(len(checks))])).alias("r")).select("r.*"))
-    return _union(rows).where(F.col("n_violations") > 0)
+    for name, df in wh.tables().items():
+        tests = {(c, "not_null"): f"{c} IS NULL" for c in NOT_NULL.get(name, ())}
+        tests |= {(c, "max_length"): f"length({c}) > {n}" for c, n in MAX_LENGTH.get(name, {}).items()}
+        tests |= {
+            (c, "decimal_range"): f"{c} IS NOT NULL AND try_cast({c} AS DECIMAL({p},{s})) IS NULL"
+            for c, (p, s) in DECIMAL_RANGE.get(name, {}).items()
+        }
+        if tests:
+            counts = df.selectExpr(*[f"count_if({test}) AS n{i}" for i, test in enumerate(tests.values())])
+            listed = ", ".join(f"'{c}', '{rule}', n{i}" for i, (c, rule) in enumerate(tests))
+            rows.append(counts.selectExpr(f"'{name}' AS table_name", f"stack({len(tests)}, {listed}) AS (column_name, rule, n_violations)"))
+    return _union(rows).where("n_violations > 0")
+
+
+def findings(wh: Warehouse) -> DataFrame:
+    """Every rule that the three audits find broken: where, how often, and in how many rows of the table."""
+    primary = audit_primary_keys(wh)
+    sizes = primary.select("table_name", "n_rows")
+    broken = _union(
+        [
+            primary.selectExpr("'primary_key' AS audit", "table_name", "key_column AS column_name", "stack(2, 'missing', n_missing_keys, 'repeated', n_repeated_keys) AS (rule, n_violations)"),
+            audit_foreign_keys(wh).selectExpr("'foreign_key' AS audit", "'FactSales' AS table_name", "fk_column AS column_name", "stack(2, 'missing', n_missing, 'orphan', n_orphans) AS (rule, n_violations)"),
+            audit_columns(wh).selectExpr("'column' AS audit", "table_name", "column_name", "rule", "n_violations"),
+        ]
+    )
+    return broken.where("n_violations > 0").join(sizes, "table_name").select("audit", "table_name", "column_name", "rule", "n_violations", "n_rows")

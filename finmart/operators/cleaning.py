@@ -140,8 +140,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     return kept.select(*[F.col(ident(c) if c in keys else ident(f"_kept_{c}")).alias(c) for c in df.columns])
 
 
-def clean_transactions(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
-    """The whole of stage one: one cleaned, typed row per ``transaction_id``.
+def clean_rows(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
+    """Every delivered row cleaned and filled, repeated ids included, with absolute amounts.
 
     ``raw`` holds the feed as text plus ``_row_id`` (file order).  Columns
     the rules do not name pass through.  The fill values are computed when
@@ -149,9 +149,11 @@ def clean_transactions(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> D
     """
     normalized = normalize_rows(raw, tokens)
     filled = apply_fills(normalized, fill_values(normalized))
-    deduped = keep_first(filled, ["transaction_id"], "_row_id")
+    return filled.selectExpr(*[f"abs({ident(c)}) AS {ident(c)}" if c in ABSOLUTE_AMOUNTS else ident(c) for c in filled.columns])
+
+
+def clean_transactions(raw: DataFrame, tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
+    """The whole of stage one: one cleaned, typed row per ``transaction_id``; see ``clean_rows``."""
+    deduped = keep_first(clean_rows(raw, tokens), ["transaction_id"], "_row_id")
     known = [c for c in CLEANED_COLUMNS if c in deduped.columns]
-    extra = [c for c in deduped.columns if c not in known]
-    return deduped.selectExpr(
-        *[f"abs({ident(c)}) AS {ident(c)}" if c in ABSOLUTE_AMOUNTS else ident(c) for c in known], *[ident(c) for c in extra]
-    )
+    return deduped.select(*known, *[c for c in deduped.columns if c not in known])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.safe import ratio_or_zero
+from finmart.functions.sql import ident
 from finmart.operators.warehouse import Warehouse, published_fact
 
 VIEW_KEYS = ("Year", "MonthName", "SegmentName", "CountryName", "ProductName")
@@ -63,6 +64,69 @@ def financial_kpis(wh: Warehouse) -> DataFrame:
     return kpi_ratios(kpi_star_join(wh).groupBy(*VIEW_KEYS).agg(*kpi_totals()))
 
 
+def financial_kpis_sql(database: str) -> str:
+    """The KPI view as SQL over the tables published in a database, for a view that follows them."""
+    fact, date, segment, country, product = (
+        f"{ident(database)}.{t}" for t in ("FactSales", "DimDate", "DimSegment", "DimCountry", "DimProduct")
+    )
+    keys = ", ".join(VIEW_KEYS)
+    share = "coalesce(try_divide(CAST({} AS DOUBLE), CAST({} AS DOUBLE)), 0) AS {}"
+    return f"""
+        SELECT {keys}, TotalSales, TotalProfit, TotalCOGS, TotalDiscounts,
+               {share.format("TotalProfit", "TotalSales", "ProfitMargin")},
+               {share.format("TotalDiscounts", "gross", "DiscountPercentage")},
+               {share.format("TotalCOGS", "TotalSales", "LossRatio")}
+        FROM (SELECT {keys}, sum(NetSales) AS TotalSales, sum(Profit) AS TotalProfit, sum(COGS) AS TotalCOGS,
+                     sum(Discounts) AS TotalDiscounts, sum(GrossSales) AS gross
+              FROM {fact} JOIN {date} USING (DateKey) JOIN {segment} USING (SegmentKey)
+                   JOIN {country} USING (CountryKey) JOIN {product} USING (ProductKey)
+              GROUP BY {keys})"""
+
+
+def kpi_restatements(before: DataFrame, after: DataFrame, closed_before: str) -> DataFrame:
+    """KPI groups of months before ``closed_before`` ('yyyy-MM') that two states of the KPI view show differently.
+
+    A group that only one of them has is missing in the other; groups that only the earlier state has aren't listed.
+    """
+    old = before.select(*VIEW_KEYS, F.col("TotalSales").alias("sales_before"), F.col("TotalProfit").alias("profit_before"))
+    month = F.date_format(F.to_date(F.concat_ws(" ", "Year", "MonthName"), "yyyy MMMM"), "yyyy-MM")
+    same = F.col("TotalSales").eqNullSafe(F.col("sales_before")) & F.col("TotalProfit").eqNullSafe(F.col("profit_before"))
+    return after.where(month < closed_before).join(old, list(VIEW_KEYS), "left").where(~same).select(
+        *VIEW_KEYS, "sales_before", F.col("TotalSales").alias("sales_after"), "profit_before", F.col("TotalProfit").alias("profit_after")
+    )
+
+
+def profit_bridge(wh: Warehouse) -> DataFrame:
+    """What changed each product's profit against the year before: volume, price, discounts or unit costs.
+
+    The amounts of a unit are those of the whole year.  A product without
+    units in one of the years has its whole change in the volume.  Years whose year
+    before has no sales at all are left out.
+    """
+    sums = {"u": "UnitsSold", "p": "Profit", "g": "GrossSales", "d": "Discounts", "c": "COGS"}
+    facts = published_fact(wh.fact_sales).join(wh.dim_date.select("DateKey", "Year"), "DateKey")
+    yearly = facts.join(wh.dim_product.select("ProductKey", "ProductName"), "ProductKey").groupBy("Year", "ProductName")
+    yearly = yearly.agg(*[F.sum(c).alias(a) for a, c in sums.items()])
+    # every year's totals count for that year and as the year before of the next one
+    sides = yearly.select("ProductName", F.explode(F.array(F.struct("Year", F.lit(1).alias("side")), F.struct((F.col("Year") + 1).alias("Year"), F.lit(0).alias("side")))).alias("at"), *sums)
+    one = [F.coalesce(F.sum(F.when(F.col("at.side") == k, F.col(a))), F.lit(0)).alias(f"{a}{k}") for a in sums for k in (0, 1)]
+    bridge = sides.groupBy(F.col("at.Year").alias("Year"), "ProductName").agg(*one)
+    years = yearly.select("Year").distinct()
+    both = years.join(years.select((F.col("Year") + 1).alias("Year")), "Year")
+    unit = {f"{a}{k}": f"CAST({a}{k} AS DOUBLE) / CAST(u{k} AS DOUBLE)" for a in "gdc" for k in (0, 1)}
+    effects = {
+        "volume_effect": f"CAST(u1 - u0 AS DOUBLE) * ({unit['g0']} - {unit['d0']} - {unit['c0']})",
+        "price_effect": f"CAST(u1 AS DOUBLE) * ({unit['g1']} - {unit['g0']})",
+        "discount_effect": f"CAST(u1 AS DOUBLE) * ({unit['d0']} - {unit['d1']})",
+        "cost_effect": f"CAST(u1 AS DOUBLE) * ({unit['c0']} - {unit['c1']})",
+    }
+    no_units = {"volume_effect": "CAST(p1 - p0 AS DOUBLE)"}
+    columns = [f"round(CASE WHEN u0 = 0 OR u1 = 0 THEN {no_units.get(n, '0D')} ELSE {e} END) AS {n}" for n, e in effects.items()]
+    return bridge.join(both, "Year").selectExpr(
+        "Year", "ProductName", "CAST(p0 AS DECIMAL(28,2)) AS profit_before", "CAST(p1 AS DECIMAL(28,2)) AS profit_after", *columns
+    )
+
+
 def financial_kpis_collated(wh: Warehouse, collation: str = "UNICODE_CI_AI") -> DataFrame:
     """The KPI view with names merged when equal ignoring case and accents.
 

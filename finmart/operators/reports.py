@@ -6,10 +6,10 @@ shuffle on its grouping keys after map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finmart.functions.dates import month_key
+from finmart.functions.dates import month_key, utc_date
 from finmart.functions.safe import money_sum, ratio_or_null, ratio_or_zero, sum0
 from finmart.operators.joins import null_safe_join
 from finmart.operators.metrics import fact_customer_join, is_insurance, loss_ratio_parts, positive_loss_ratio
@@ -256,3 +256,75 @@ def customer_retention_trend(fact: DataFrame) -> DataFrame:
     churned = F.count_distinct(F.when(F.col("churn_flag") == 1, F.col("customer_id")))
     counts = with_month_year(fact).groupBy("month_year").agg(F.count_distinct("customer_id").alias("n_customers"), churned.alias("n_churned"))
     return counts.withColumn("retention_rate", 1 - F.col("n_churned") / F.col("n_customers"))
+
+
+def _month_number(d: Column) -> Column:
+    return F.year(d) * 12 + F.month(d)
+
+
+def claims_development(cleaned: DataFrame) -> DataFrame:
+    """Insurance claims and revenue of each month as they had arrived by every later month.
+
+    ``development_month`` counts months from the month of the date to that of the arrival
+    (UTC); earlier or unknown arrivals count as 0.  Every month has a row up to the latest
+    arrival of all, also where nothing arrived.  Rows without a date don't count.
+    Only sums by month are joined and ordered.
+    """
+    arrived = utc_date(F.col("received_at"))
+    lag = F.greatest(F.lit(0), F.coalesce(_month_number(arrived) - _month_number(F.col("date")), F.lit(0)))
+    rows = cleaned.where(is_insurance() & F.col("date").isNotNull())
+    sums = rows.groupBy(F.trunc("date", "month").alias("origin"), lag.alias("development_month")).agg(
+        sum0(F.col("claim_amount")).alias("claims"), sum0(F.col("revenue")).alias("income"), F.max(arrived).alias("last")
+    )
+    last = F.max(F.max("last")).over(Window.partitionBy())
+    spans = sums.groupBy("origin").agg(F.greatest(F.lit(0), _month_number(last) - _month_number(F.col("origin"))).alias("months"))
+    grid = spans.select("origin", F.explode(F.sequence(F.lit(0), F.coalesce("months", F.lit(0)))).alias("development_month"))
+    so_far = Window.partitionBy("origin").orderBy("development_month")
+    grown = grid.join(sums, ["origin", "development_month"], "left").select(
+        month_key(F.col("origin")).alias("origin_month"),
+        "development_month",
+        F.coalesce(F.sum("claims").over(so_far), F.lit(0.0)).alias("cumulative_claims"),
+        F.coalesce(F.sum("income").over(so_far), F.lit(0.0)).alias("cumulative_revenue"),
+    )
+    return grown.withColumn("loss_ratio", positive_loss_ratio(F.col("cumulative_claims"), F.col("cumulative_revenue")))
+
+
+def claims_reserves(cleaned: DataFrame, valued_at: Column) -> DataFrame:
+    """Claims expected after ``valued_at`` for each month, by how earlier months developed, and those that came since.
+
+    The chain-ladder method: a development month's factor is the growth of all
+    months that went through it.  A month's claims so far grow by the
+    factors of all development months still ahead of it.
+    """
+    known = F.col("received_at") < valued_at
+    triangle = claims_development(cleaned.where(known))
+    by_origin = Window.partitionBy("origin_month").orderBy("development_month")
+    steps = triangle.withColumn("next", F.lead("cumulative_claims").over(by_origin))
+    now, then = F.sum(F.when(F.col("next").isNotNull(), F.col("cumulative_claims"))), F.sum("next")
+    factors = steps.groupBy("development_month").agg(F.when((now > 0) & (then > 0), then / now).otherwise(1.0).alias("factor"))
+    # a few dozen development months
+    ahead = Window.orderBy("development_month").rowsBetween(0, Window.unboundedFollowing)
+    growth = factors.withColumn("ultimate_factor", F.aggregate(F.collect_list("factor").over(ahead), F.lit(1.0), lambda a, b: a * b))
+    latest = triangle.groupBy("origin_month").agg(
+        F.max("development_month").alias("development_month"), F.max_by("cumulative_claims", "development_month").alias("claims_to_date")
+    )
+    later = cleaned.where(is_insurance() & ~known).groupBy(month_key(F.col("date")).alias("origin_month")).agg(sum0(F.col("claim_amount")).alias("since"))
+    expected = F.round(F.col("claims_to_date") * (F.col("ultimate_factor") - 1))
+    return latest.join(growth, "development_month").join(later, "origin_month", "left").select(
+        "origin_month", "development_month", "claims_to_date", "ultimate_factor", expected.alias("expected_claims"), F.coalesce("since", F.lit(0.0)).alias("claims_since")
+    )
+
+
+def correction_impact(cleaned_rows: DataFrame) -> DataFrame:
+    """Monthly transactions, revenue and spend by the first and by the latest delivery of every transaction.
+
+    Takes every cleaned row.  Partial aggregation keeps two rows for each id and task.
+    """
+    row = F.struct("date", "revenue", "actual_amount")
+    ends = cleaned_rows.groupBy("transaction_id").agg(F.min_by(row, "_row_id").alias("first"), F.max_by(row, "_row_id").alias("latest"))
+    sides = ends.select(F.explode(F.array(*[F.struct(F.lit(s).alias("side"), f"{s}.*") for s in ("first", "latest")])).alias("r")).select("r.*")
+    of = {s: F.col("side") == s for s in ("first", "latest")}
+    return sides.groupBy(month_key(F.col("date")).alias("month_year")).agg(
+        *[F.count_if(test).alias(f"n_{s}") for s, test in of.items()],
+        *[sum0(F.when(test, F.col(c))).alias(f"{name}_{s}") for name, c in (("revenue", "revenue"), ("actual", "actual_amount")) for s, test in of.items()],
+    )

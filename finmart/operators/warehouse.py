@@ -14,10 +14,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from finmart.operators.keys import assign_keys
 from finmart.schemas import FACT_FOREIGN_KEYS, FACT_MEASURES, MEASURE_SOURCES
 
+#: The type of a measure in the fact, and one that also holds values too large for it.
+MEASURE_TYPE, WIDE_TYPE = "decimal(18,2)", "decimal(38,2)"
+
 
 class Warehouse(NamedTuple):
     dim_date: DataFrame
@@ -172,6 +176,12 @@ def lookup_keys(sales: DataFrame, dims: Warehouse) -> DataFrame:
     return out.drop("_d", "cents")
 
 
+def _measure(sales: DataFrame, name: str) -> Column:
+    kind = sales.schema[name].dataType
+    fits = isinstance(kind, DecimalType) and kind.precision - kind.scale <= 16
+    return F.col(name).try_cast(MEASURE_TYPE if fits else WIDE_TYPE)
+
+
 def wh_fact_sales(
     sales: DataFrame, dims: Warehouse, load_ts: str | Column, start_key: Column | int = 0, with_key: bool = True
 ) -> DataFrame:
@@ -179,10 +189,11 @@ def wh_fact_sales(
 
     SalesKey is distinct and above ``start_key``, but follows the order in
     which tasks read the rows: write the fact once and read it from there.
-    Readers that never use SalesKey pass ``with_key=False``.  A measure too
-    large for its column is missing, so the audits report the row.
+    Readers that never use SalesKey pass ``with_key=False``.  Sale lines without
+    a column of discounts have none given (0.00).  Measures of a wider type keep it,
+    so that the audits can report values too large for the table.
     """
-    keyed = lookup_keys(sales, dims)
+    keyed = lookup_keys(column_defaults(sales, {"discounts": F.lit(0).cast(MEASURE_TYPE)}), dims)
     if with_key:
         start = start_key if isinstance(start_key, Column) else F.lit(start_key)
         keyed = keyed.withColumn("SalesKey", (start + F.monotonically_increasing_id() + 1).cast("long"))
@@ -194,7 +205,7 @@ def wh_fact_sales(
         F.col("SegmentKey").cast("int").alias("SegmentKey"),
         F.col("CountryKey").cast("int").alias("CountryKey"),
         F.col("DiscountBandKey").cast("int").alias("DiscountBandKey"),
-        *[F.col(src).try_cast("decimal(18,2)").alias(dst) for src, dst in MEASURE_SOURCES.items()],
+        *[_measure(keyed, src).alias(dst) for src, dst in MEASURE_SOURCES.items()],
         ts_literal(load_ts).alias("RecordCreated"),
     )
 
@@ -213,24 +224,51 @@ def build_dimensions(
     )
 
 
+def _fits(measure: str) -> Column:
+    """The measure as the table holds it, missing if it is too large."""
+    return F.col(measure).try_cast(MEASURE_TYPE)
+
+
 def loadable(fact: DataFrame) -> Column:
-    """True for fact rows with every key and measure present."""
+    """True for fact rows with every key present and every measure present and in range."""
     ok = F.lit(True)
-    for c in (*FACT_FOREIGN_KEYS, *FACT_MEASURES):
-        ok = ok & F.col(c).isNotNull()
+    for c in (*map(F.col, FACT_FOREIGN_KEYS), *map(_fits, FACT_MEASURES)):
+        ok = ok & c.isNotNull()
     return ok
 
 
 def published_fact(fact: DataFrame) -> DataFrame:
     """Fact rows the warehouse publishes: every key and measure present."""
-    return fact.where(loadable(fact))
+    return fact.where(loadable(fact)).withColumns({m: _fits(m) for m in FACT_MEASURES})
 
 
 def quarantined_fact(fact: DataFrame) -> DataFrame:
-    """Fact rows held back: some key or measure missing."""
+    """Fact rows held back: some key or measure missing or out of range."""
     return fact.where(~loadable(fact))
 
 
+def repaired_sales(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows as ``stored`` and ``filled``, with ``status``: 'loaded' if the filled row can be published, else 'kept'.
+
+    Only missing measures are filled, each from the ones before it and those
+    present: gross sales and cost from units and prices, then net sales, discounts
+    and profit from each other.
+    """
+    rules = {
+        "GrossSales": "round(try_multiply(UnitsSold, SalePrice), 2)",
+        "COGS": "round(try_multiply(UnitsSold, ManufacturingPrice), 2)",
+        "NetSales": "CASE WHEN Discounts IS NULL THEN try_add(Profit, COGS) ELSE try_subtract(GrossSales, Discounts) END",
+        "Discounts": "try_subtract(GrossSales, NetSales)",
+        "Profit": "try_subtract(NetSales, COGS)",
+    }
+    rows = quarantine.select(F.struct("*").alias("stored"), "*")
+    for measure, rule in rules.items():
+        # wide enough for any value, so that the range decides at the end
+        rows = rows.withColumn(measure, F.expr(f"coalesce(CAST({measure} AS {WIDE_TYPE}), try_cast({rule} AS {WIDE_TYPE}))"))
+    filled = F.struct(*[_fits(c).alias(c) if c in FACT_MEASURES else F.col(c) for c in quarantine.columns])
+    return rows.select("stored", filled.alias("filled"), F.when(loadable(rows), "loaded").otherwise("kept").alias("status"))
+
+
 def fact_layout(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     """Fact laid out for date/product and segment/country lookups.
 

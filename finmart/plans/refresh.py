@@ -3,9 +3,9 @@
 Stage one cleans the raw feed and writes the cleaned CSV and its display
 copy.  Stage two reads the finished cleaned CSV back, builds the dashboard
 star and the twelve metrics, and writes four CSV tables and one JSON object.
-Each stage publishes through commit markers (``finmart.sources.publish``):
-a stage whose outputs are committed for the same input is skipped, so a
-restart resumes at the unfinished stage and a finished run is a no-op.
+Each stage writes folders that its input decides (``finmart.sources.publish``):
+a stage that finished for the same input is skipped, so a restart resumes at
+the unfinished stage and a finished run is a no-op.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from finmart.functions.numbers import format_amount
 from finmart.functions.safe import sum0
 from finmart.operators import cleaning, metrics, star
-from finmart.schemas import AMOUNTS, CLEANED_SCHEMA
-from finmart.sources.csv_feed import CSV_OPTIONS, read_cleaned_csv, read_exact_csv, schema_of
+from finmart.schemas import AMOUNTS, CLEANED_COLUMNS, CLEANED_SCHEMA, FEED_COLUMNS
+from finmart.sources.csv_feed import CSV_OPTIONS, read_cleaned_csv, read_exact_csv, read_feed_csv, schema_of
 from finmart.sources.publish import input_fingerprint, write_committed
 from finmart.sources.sinks import write_csv, write_metrics_json, write_partitioned
 from finmart.sources.workspace import materialize
@@ -100,6 +100,19 @@ def end_to_end(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, str]
     return {**first, **second}
 
 
+def refresh_from_csv(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Both stages over plain headed CSV files; returns the cleaned rows that were written.
+
+    The files need no row ids and may order their columns as they like: file
+    name and position give the order.  All outputs go to folders under ``root``
+    that the delivered rows decide, so a second run finds them in the same place.
+    """
+    feed = read_feed_csv(spark, path)
+    # parsed once: the file is read by a single task where cells may hold line breaks
+    outputs = end_to_end(spark, materialize(feed, "csv-feed"), root)
+    return read_cleaned_text(spark, outputs["cleaned"]).select(*[c for c in CLEANED_COLUMNS if c in (*FEED_COLUMNS, "location")])
+
+
 def output_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
     """(output_name, n_rows) of every published output, read back from storage."""
     frames = []

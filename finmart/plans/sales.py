@@ -7,11 +7,14 @@ Inputs: ``sale_records``, ``discount_bands``, ``country_ref``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from finmart.functions.dates import utc_date
 from finmart.operators import audit, kpis, models, sales_reports, sketches, warehouse
 from finmart.plans import warehouse_load
 from finmart.sources.publish import input_fingerprint
 from finmart.sources.tables import read_table
+from finmart.sources.versions import Version
 from finmart.sources.workspace import job_dir, materialize
 
 # Load times stamped on warehouse rows when the caller gives none: the
@@ -27,7 +30,7 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_input(spark: SparkSession, data_dir: str, load_ts: str = DEFAULT_LOAD_TS) -> warehouse.Warehouse:
     """The warehouse as the KPI views and most audits read it: dimensions written, the fact without SalesKey."""
-    refs = [read_table(spark, data_dir, name) for name in ("discount_bands", "country_ref", "segment_ref")]
+    refs = _references(spark, data_dir)
     dims = warehouse_load.written_dimensions(warehouse.build_dimensions(sales(spark, data_dir), *refs, load_ts), "wh")
     return dims._replace(fact_sales=warehouse.wh_fact_sales(sales(spark, data_dir), dims, load_ts, with_key=False))
 
@@ -141,19 +144,62 @@ def product_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.product_category_history(read_table(spark, data_dir, "product_changes"))
 
 
+def _references(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("discount_bands", "country_ref", "segment_ref")]
+
+
+def _publish(spark: SparkSession, data_dir: str, lines: DataFrame, job: str, database: str) -> Version:
+    return warehouse_load.publish_sales_warehouse(
+        spark, lines, *_references(spark, data_dir), job_dir(spark, job), database, DEFAULT_LOAD_TS
+    )
+
+
 def publish_sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, audit and publish the warehouse; one row per published table with its rows."""
-    paths = warehouse_load.publish_sales_warehouse(
-        spark,
-        sales(spark, data_dir),
-        read_table(spark, data_dir, "discount_bands"),
-        read_table(spark, data_dir, "country_ref"),
-        read_table(spark, data_dir, "segment_ref"),
-        job_dir(spark, "warehouse"),
-        DATABASE,
-        DEFAULT_LOAD_TS,
-    )
-    return warehouse_load.table_counts(spark, paths, warehouse_load.PUBLISHED_TABLES)
+    version = _publish(spark, data_dir, sales(spark, data_dir), "warehouse", DATABASE)
+    return warehouse_load.table_counts(spark, job_dir(spark, "warehouse"), version)
+
+
+def kpi_restatement_report(spark: SparkSession, data_dir: str, cutoff: str = warehouse_load.DEFAULT_BATCH_CUTOFF) -> DataFrame:
+    """KPI figures of months before ``cutoff`` that later loads changed.
+
+    The sale lines loaded before the cutoff are published first, then all of them.
+    Both states of the KPI view are read from their databases.
+    """
+    job, database = "restated-warehouse", f"{DATABASE}_restated"
+    lines = sales(spark, data_dir)
+    earlier = _publish(spark, data_dir, lines.where(warehouse_load.loaded_before(cutoff)), job, database)
+    warehouse_load.register_warehouse(spark, f"{database}_before", job_dir(spark, job), earlier, fixed=True)
+    _publish(spark, data_dir, lines, job, database)
+    before, after = (spark.table(f"{d}.{warehouse_load.KPI_VIEW}") for d in (f"{database}_before", database))
+    return kpis.kpi_restatements(before, after, closed_before=cutoff[:7])
+
+
+def reload_quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarantined sale line with the measures it was loaded with or, if it can't be repaired, kept with."""
+    job = "repaired-warehouse"
+    version = _publish(spark, data_dir, sales(spark, data_dir), job, f"{DATABASE}_repaired")
+    repaired = warehouse_load.reload_quarantined_sales(spark, job_dir(spark, job), version)
+    return warehouse_load.reload_report(spark, job_dir(spark, job), version, repaired)
+
+
+def warehouse_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit findings of the warehouse after each quarter's loads, every state published in turn."""
+    root, database, lines = job_dir(spark, "audited-warehouse"), f"{DATABASE}_audited", sales(spark, data_dir)
+    refs = _references(spark, data_dir)
+    quarter = F.trunc(utc_date(F.col("loaded_at")), "quarter")
+    loads = {f"{q.year}-Q{(q.month + 2) // 3}": q for (q,) in lines.select(quarter).distinct().orderBy(quarter).collect()}  # a few for each year
+    for name, start in loads.items():
+        version = warehouse_load.load_warehouse(spark, lines.where(quarter <= F.lit(start)), *refs, root, DEFAULT_LOAD_TS, name)
+    if not loads:
+        version = warehouse_load.load_warehouse(spark, lines, *refs, root, DEFAULT_LOAD_TS)
+    warehouse_load.register_warehouse(spark, database, root, version)
+    return spark.table(f"{database}.{warehouse_load.FINDINGS}").where(F.col("version").isin(*loads))
+
+
+def profit_bridge_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's yearly profit change by volume, price, discounts and unit costs."""
+    return kpis.profit_bridge(view_input(spark, data_dir))
 
 
 def fact_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:

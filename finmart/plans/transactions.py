@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from finmart.functions.dates import parse_date_strict
 from finmart.functions.text import na_to_null
 from finmart.operators import cleaning, feed_quality, metrics, models, reports, sketches, star
+from finmart.operators.warehouse import ts_literal
 from finmart.plans import refresh
 from finmart.schemas import AMOUNTS, CLEANED_SCHEMA
 from finmart.sources.csv_feed import read_exact_csv
@@ -138,6 +140,22 @@ def loss_ratio_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.loss_ratio_by_month(fact_transactions(spark, data_dir))
 
 
+def claims_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The insurance loss ratio of every month as late transactions arrive."""
+    return reports.claims_development(cleaned_transactions(spark, data_dir))
+
+
+def claims_reserve_estimate(spark: SparkSession, data_dir: str, valued_at: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Insurance claims still to come at ``valued_at`` (UTC); transactions whose date was filled don't count."""
+    dated = raw_transactions(spark, data_dir).withColumn("dated", parse_date_strict("date").isNotNull())
+    return reports.claims_reserves(cleaning.clean_transactions(dated).where("dated"), ts_literal(valued_at))
+
+
+def transaction_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month would show if corrections replaced the first delivery of a transaction."""
+    return reports.correction_impact(cleaning.clean_rows(raw_transactions(spark, data_dir)))
+
+
 def retention_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.retention_rate_by_segment(star.as_read_back(cleaned_transactions(spark, data_dir)))
 

@@ -1,28 +1,28 @@
-"""Warehouse loads that write: publish, two-batch fact append, dimension upsert.
+"""Warehouse loads that write: publish, repair of quarantined sales, two-batch fact append, dimension upsert.
 
-Tables are written write-once into versioned folders and published through
-commit markers (see ``finmart.sources.publish``); the catalog database then
-points at the committed folders.  A rerun with the same input finds the
-committed version and changes nothing.
+The published database is a list of versions (see ``finmart.sources.versions``):
+a load writes new folders and then switches all tables at once.  A rerun with
+the same input finds its version and changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.functions.sql import ident
 from finmart.operators import audit, kpis, warehouse
 from finmart.sources.publish import input_fingerprint, write_committed
+from finmart.sources.versions import Version, add_version, find_version, read_load, read_version, register_views, write_load, write_loads
 from finmart.sources.workspace import materialize
 
 # Fact rows loaded before this instant (UTC) form the first batch of a two-batch load.
 DEFAULT_BATCH_CUTOFF = "2024-07-01 00:00:00"
 PUBLISHED_TABLES = ("DimDate", "DimProduct", "DimSegment", "DimCountry", "DimDiscountBand", "FactSales", "FactSalesQuarantine")
-KPI_TABLE = "FinancialKPIs"
-AUDIT_TABLES = ("AuditPrimaryKeys", "AuditForeignKeys", "AuditColumns")
+KPI_VIEW = "FinancialKPIs"
+FINDINGS = "AuditFindings"
+#: The part that holds all rows of a table loaded as a whole.
+WHOLE = "whole"
 
 
 def written_dimensions(dims: warehouse.Warehouse, name: str) -> warehouse.Warehouse:
@@ -30,6 +30,12 @@ def written_dimensions(dims: warehouse.Warehouse, name: str) -> warehouse.Wareho
     return dims._replace(**{f: materialize(df, f"{name}-{f}") for f, df in dims._asdict().items() if df is not None})
 
 
+def register_warehouse(spark: SparkSession, database: str, root: str, version: Version, fixed: bool = False) -> None:
+    """The tables of ``version`` as a database, with the KPI view defined over them."""
+    register_views(spark, database, root, version, fixed)
+    spark.sql(f"CREATE OR REPLACE VIEW {ident(database)}.{KPI_VIEW} AS {kpis.financial_kpis_sql(database)}")
+
+
 def publish_sales_warehouse(
     spark: SparkSession,
     sales: DataFrame,
@@ -39,54 +45,106 @@ def publish_sales_warehouse(
     root: str,
     database: str,
     load_ts: str,
-) -> dict[str, str]:
-    """Build, audit and publish the warehouse as one database.
+) -> Version:
+    """Build, audit and publish the warehouse as one database; see ``load_warehouse``."""
+    version = load_warehouse(spark, sales, bands, country_ref, segment_ref, root, load_ts)
+    register_warehouse(spark, database, root, version)
+    return version
+
+
+def load_warehouse(
+    spark: SparkSession,
+    sales: DataFrame,
+    bands: DataFrame,
+    country_ref: DataFrame,
+    segment_ref: DataFrame,
+    root: str,
+    load_ts: str,
+    load_name: str = "latest",
+) -> Version:
+    """Build and audit the warehouse, and make it the last version under ``root``.
 
     The built fact is written once and split into published rows (every key
-    and measure present) and ``FactSalesQuarantine``; the published fact is
-    laid out by date and sorted on its keys.  The audits run on the built
-    tables and are stored beside them.  All tables go into one attempt
-    folder, committed together, and the database's tables are then pointed
-    at it.
+    and measure present) and ``FactSalesQuarantine``.  The audits run on the
+    built tables.  Their findings are kept under ``load_name``, beside those of
+    earlier loads; a repeated load replaces its own.  All tables switch together.
     """
-    key = input_fingerprint(sales, bands, country_ref, segment_ref, parameters=load_ts)
-
-    def write_all(folder: str) -> None:
-        built = written_dimensions(warehouse.build_dimensions(sales, bands, country_ref, segment_ref, load_ts), "wh")
-        fact = materialize(warehouse.wh_fact_sales(sales, built, load_ts), "wh-FactSales")
-        built = built._replace(fact_sales=fact)
-        for name, df in built.tables().items():
-            if name != "FactSales":
-                df.write.parquet(f"{folder}/{name}")
-        kpis.financial_kpis(built).write.parquet(f"{folder}/{KPI_TABLE}")
-        warehouse.fact_layout(warehouse.published_fact(fact)).write.parquet(f"{folder}/FactSales")
-        warehouse.quarantined_fact(fact).write.parquet(f"{folder}/FactSalesQuarantine")
-        audit.audit_primary_keys(built).write.parquet(f"{folder}/AuditPrimaryKeys")
-        audit.audit_foreign_keys(built).write.parquet(f"{folder}/AuditForeignKeys")
-        audit.audit_columns(built).write.parquet(f"{folder}/AuditColumns")
-
-    folder = write_committed(spark, root, "warehouse", key, write_all)
-    register_tables(spark, database, folder, (*PUBLISHED_TABLES, *AUDIT_TABLES, KPI_TABLE))
-    return {name: f"{folder}/{name}" for name in PUBLISHED_TABLES + AUDIT_TABLES}
-
-
-def register_tables(spark: SparkSession, database: str, folder: str, names: tuple[str, ...]) -> None:
-    """Point the database's views at the committed folder (metadata only); each is replaced without a gap."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ident(database)}")
-    for name in names:
-        source = ident(f"{folder}/{name}")
-        spark.sql(f"CREATE OR REPLACE VIEW {ident(database)}.{ident(name)} AS SELECT * FROM parquet.{source}")
-
-
-def table_counts(spark: SparkSession, paths: dict[str, str], names: tuple[str, ...]) -> DataFrame:
-    """(table_name, n_rows) for the given published tables, read back from storage."""
-    frames = [spark.read.parquet(paths[n]).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for n in names]
+    name = input_fingerprint(sales, bands, country_ref, segment_ref, parameters=f"{load_ts} {load_name}")
+    found, last = find_version(spark, root, name), find_version(spark, root)
+    if found:
+        tables = found.tables
+    else:
+        dims = warehouse.build_dimensions(sales, bands, country_ref, segment_ref, load_ts)
+        tables = _write_warehouse(sales, dims, root, load_ts, load_name)
+    if last:
+        tables = tables | {FINDINGS: last.tables[FINDINGS] | {load_name: tables[FINDINGS][load_name]}}
+    return last if last and last.tables == tables else add_version(spark, root, name, tables)
+
+
+def _write_warehouse(sales: DataFrame, dims: warehouse.Warehouse, root: str, load_ts: str, load_name: str) -> dict[str, dict[str, str]]:
+    """Write all tables; returns the parts of each."""
+    frames = {t: df for t, df in dims.tables().items() if df is not None}
+    loads = write_loads(frames, root)
+    # read back, the dimensions are known to be small, so the fact isn't shuffled for them
+    written = warehouse.Warehouse(*[read_load(df, root, t, loads[t]) for t, df in frames.items()], None)
+    fact = materialize(warehouse.wh_fact_sales(sales, written, load_ts), "wh-FactSales")
+    found = audit.findings(written._replace(fact_sales=fact)).select(F.lit(load_name).alias("version"), "*")
+    split = {
+        "FactSales": warehouse.fact_layout(warehouse.published_fact(fact)),
+        "FactSalesQuarantine": warehouse.quarantined_fact(fact),
+        FINDINGS: found.coalesce(1),
+    }
+    loads |= write_loads(split, root)
+    return {t: {load_name if t == FINDINGS else WHOLE: load} for t, load in loads.items()}
+
+
+def table_counts(spark: SparkSession, root: str, version: Version, names: tuple[str, ...] = PUBLISHED_TABLES) -> DataFrame:
+    """(table_name, n_rows) of the tables as they stand in ``version``."""
+    frames = [read_version(spark, root, version, n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for n in names]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
+def reload_quarantined_sales(spark: SparkSession, root: str, version: Version) -> Version:
+    """Fill missing measures of quarantined sales from their other values and publish the rows that are then complete.
+
+    One new version holds the repaired rows as a further part of ``FactSales``
+    and the rest as the quarantine, so a stop at any point leaves every sale
+    in exactly one of them.  Without a row to repair, ``version`` is returned.
+    """
+    name = f"{version.name}-repaired"
+    done = find_version(spark, root, name)
+    if done:
+        return done
+    held = warehouse.repaired_sales(read_version(spark, root, version, "FactSalesQuarantine"))
+    loaded = write_load(held.where("status = 'loaded'").select("filled.*"), root, "FactSales")
+    if spark.read.parquet(f"{root}/FactSales/load={loaded}").isEmpty():
+        return version
+    kept = write_load(held.where("status = 'kept'").select("stored.*"), root, "FactSalesQuarantine")
+    changed = {"FactSales": version.tables["FactSales"] | {name: loaded}, "FactSalesQuarantine": {WHOLE: kept}}
+    return add_version(spark, root, name, version.tables | changed)
+
+
+def reload_report(spark: SparkSession, root: str, before: Version, after: Version) -> DataFrame:
+    """(sale_id, status, measures) of every sale that was in quarantine ``before``, as it stands ``after`` the repair."""
+    measures = ["GrossSales", "Discounts", "NetSales", "COGS", "Profit"]
+
+    def rows(df: DataFrame, status: str) -> DataFrame:
+        return df.select("sale_id", F.lit(status).alias("status"), *[F.col(m).cast(warehouse.MEASURE_TYPE) for m in measures])
+
+    out = rows(read_version(spark, root, after, "FactSalesQuarantine"), "kept")
+    for part in after.tables["FactSales"].keys() - before.tables["FactSales"].keys():
+        out = out.unionByName(rows(read_version(spark, root, after, "FactSales", part), "loaded"))
+    return out
+
+
+def loaded_before(cutoff: str) -> Column:
+    """Whether a sale line was loaded before an instant given as UTC."""
+    return F.col("loaded_at") < warehouse.ts_literal(cutoff)
+
+
 def load_in_batches(
     spark: SparkSession,
     sales: DataFrame,
@@ -106,8 +164,7 @@ def load_in_batches(
     batch is committed separately under ``fact/batch=N``: rerunning a batch,
     also after a stop part way, finds its commit and adds nothing.
     """
-    cutoff_micros = int(dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    before = F.unix_micros(F.col("loaded_at")) < F.lit(cutoff_micros)
+    before = loaded_before(cutoff)
     first, second = sales.where(before), sales.where(~before)
     key = input_fingerprint(sales, bands, country_ref, segment_ref, parameters=f"{t0} {t1} {cutoff}")
 

@@ -1,85 +1,56 @@
-"""Write-once outputs published by commit markers.
+"""Outputs that are written once, into a folder named after the run key.
 
-A job never deletes or overwrites a folder it did not create in the same
-run.  Each attempt writes into a fresh folder; when every file of the
-attempt is written, a small commit marker naming that folder is written
-beside it.  Readers follow the newest complete marker.  A run stopped part
-way leaves an uncommitted attempt that nobody reads, and running again with
-the same run key finds the committed output and skips the work, so reruns
-neither duplicate nor lose rows.
+A folder counts when the mark beside it is there, which is written last.  A run
+with the same key finds the folder and skips the work.  A folder without a mark
+was left by a run that was stopped: nobody reads it, and the next run writes
+beside it.  Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from finmart import __version__
 from finmart.functions.sql import ident
-from finmart.sources.workspace import is_complete, list_dirs
+from finmart.sources.workspace import create_file, list_names
 
-
-def input_fingerprint(*inputs: DataFrame, parameters: str = "") -> str:
-    """A run key that changes with any input file, with the parameters, and with rows that come from no file."""
-    parts = [parameters]
-    for df in inputs:
-        try:
-            rows = df.select(*[f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]).distinct()
-        except AnalysisException:  # rows made in the session have no files: their contents count
-            rows = df
-        row_hash = F.xxhash64(*[F.col(ident(c)) for c in rows.columns]).cast("decimal(38,0)")
-        parts.append(str(tuple(rows.agg(F.count(F.lit(1)), F.sum(row_hash)).first())))
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
-
-
-_MARKER = T.StructType([T.StructField("path", T.StringType())])
+_MARK = ".done"
 
 
-def committed_path(spark: SparkSession, root: str, name: str, key: str) -> str | None:
-    """Folder of the committed output ``name`` for run ``key``, or None."""
-    marker_root = f"{root}/{name}/_commits/{key}"
-    complete = [m for m in list_dirs(spark, marker_root) if is_complete(spark, m)]
-    if not complete:
-        return None
-    # Markers are tiny one-row JSON folders: reading one is bounded.
-    return spark.read.schema(_MARKER).json(sorted(complete)[-1]).first().path
-
-
-def write_committed(
-    spark: SparkSession, root: str, name: str, key: str, write: Callable[[str], None]
-) -> str:
-    """Run ``write(folder)`` into a fresh attempt folder unless ``key`` is committed.
+def input_fingerprint(*inputs: DataFrame, parameters: str = "") -> str:
+    """A run key that changes with any input row, with the parameters and with the library's version.
 
-    Returns the committed folder (an earlier one if it exists).
+    Rows count, not files: a filtered or changed frame has a key of its own,
+    and the same rows have the same key wherever they come from.
     """
-    done = committed_path(spark, root, name, key)
-    if done:
-        return done
-    attempt = uuid.uuid4().hex
-    folder = f"{root}/{name}/_attempts/{key}-{attempt}"
-    write(folder)
-    spark.createDataFrame([(folder,)], _MARKER).coalesce(1).write.json(f"{root}/{name}/_commits/{key}/{attempt}")
-    return folder
+    parts = [__version__, parameters, *(str(df.columns) for df in inputs)]
+    sums = [
+        df.selectExpr(f"{k} AS k", f"CAST(xxhash64({', '.join(map(ident, df.columns))}) AS DECIMAL(38,0)) AS h").groupBy("k").agg(F.count("h"), F.sum("h"))
+        for k, df in enumerate(inputs)
+    ]
+    parts += [str(tuple(r)) for r in reduce(DataFrame.union, sums).orderBy("k").collect()]  # one row for each input
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 
-def committed_keys(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Run keys of ``name`` with a complete commit, in ascending order."""
-    keys = []
-    for k in list_dirs(spark, f"{root}/{name}/_commits"):
-        if any(is_complete(spark, m) for m in list_dirs(spark, k)):
-            keys.append(k.rstrip("/").rsplit("/", 1)[-1])
-    return sorted(keys)
+def write_committed(spark: SparkSession, root: str, name: str, key: str, write: Callable[[str], None]) -> str:
+    """Run ``write(folder)`` unless an earlier run with this key finished; returns the folder."""
+    names = set(list_names(spark, f"{root}/{name}"))
+    attempt, n = key, 0
+    while attempt in names:
+        if attempt + _MARK in names:
+            return f"{root}/{name}/{attempt}"
+        n += 1
+        attempt = f"{key}-{n}"
+    write(f"{root}/{name}/{attempt}")
+    create_file(spark, f"{root}/{name}/{attempt}{_MARK}")
+    return f"{root}/{name}/{attempt}"
 
 
 def committed_folders(spark: SparkSession, root: str, name: str) -> list[str]:
-    """The committed folder of every run key of ``name``, found by one read of all markers."""
-    if not list_dirs(spark, f"{root}/{name}/_commits"):
-        return []
-    markers = spark.read.schema(_MARKER).json(f"{root}/{name}/_commits/*/*")
-    key = F.regexp_extract("path", "([^/]+)-[0-9a-f]{32}$", 1)
-    return [r.path for r in markers.groupBy(key.alias("key")).agg(F.max("path").alias("path")).orderBy("key").collect()]
+    """The finished folders of ``name`` in the order of their keys, found by one listing."""
+    return [f"{root}/{name}/{n.removesuffix(_MARK)}" for n in sorted(list_names(spark, f"{root}/{name}")) if n.endswith(_MARK)]

@@ -49,11 +49,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as parquet under the checkpoint folder and read it back.
 
@@ -67,9 +62,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Sub-folders of ``path`` (empty when it does not exist)."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path`` (none when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """An empty file, as a mark; it must not exist yet."""
     fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]
+    fs.create(p, False).close()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.sources.publish import committed_keys, committed_path, write_committed
+from finmart.sources.publish import committed_folders, write_committed
 
 
 def write_totals(df: DataFrame, out: str, epoch: int) -> None:
@@ -17,5 +17,4 @@ def write_totals(df: DataFrame, out: str, epoch: int) -> None:
 
 def latest_totals(spark: SparkSession, out: str) -> str | None:
     """Folder of the newest committed snapshot, or None before the first batch."""
-    keys = committed_keys(spark, out, "snapshots")
-    return committed_path(spark, out, "snapshots", keys[-1]) if keys else None
+    return next(reversed(committed_folders(spark, out, "snapshots")), None)

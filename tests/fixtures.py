@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,3 +37,33 @@ def feed_frame(spark: SparkSession, rows: list[list[str | None]]) -> DataFrame:
 
 def golden_feed(spark: SparkSession) -> DataFrame:
     return feed_frame(spark, GOLDEN_ROWS)
+
+SALE_SCHEMA = (
+    "sale_id long, sale_date date, product_name string, product_category string, segment_name string, country_name string, "
+    "discount_pct decimal(5,2), units_sold decimal(18,2), manufacturing_price decimal(18,2), sale_price decimal(18,2), "
+    "gross_sales decimal(18,2), discounts decimal(18,2), net_sales decimal(18,2), cogs decimal(18,2), profit decimal(18,2), loaded_at timestamp"
+)
+
+
+def sale_line(sale_id: int, **values) -> dict:
+    """An invented sale of ten units at 5.00 that cost 2.00 each, with 10 % discount."""
+    line = {
+        "sale_id": sale_id, "sale_date": dt.date(2024, 3, 5), "product_name": "Atlas", "product_category": "Cards", "segment_name": "Retail",
+        "country_name": "Kenya", "discount_pct": 10, "units_sold": 10, "manufacturing_price": 2, "sale_price": 5, "gross_sales": 50,
+        "discounts": 5, "net_sales": 45, "cogs": 20, "profit": 25, "loaded_at": dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc),
+    }
+    return line | values
+
+
+def sale_frame(spark: SparkSession, lines: list[dict]) -> DataFrame:
+    rows = [{k: Decimal(v) if isinstance(v, int) and k != "sale_id" else v for k, v in line.items()} for line in lines]
+    return spark.createDataFrame(rows, SALE_SCHEMA)
+
+
+def sale_references(spark: SparkSession) -> list[DataFrame]:
+    """Discount bands, countries and segments for the invented sales."""
+    return [
+        spark.createDataFrame([(1, "All", Decimal(0), Decimal(100))], "band_id int, band_name string, min_discount decimal(5,2), max_discount decimal(5,2)"),
+        spark.createDataFrame([("Kenya", "KEN", "East")], "country_name string, country_code string, region string"),
+        spark.createDataFrame([("Retail", None)], "segment_name string, segment_description string"),
+    ]
