@@ -31,7 +31,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def _number_texts(docs: DataFrame) -> DataFrame:
-    """Add ``number``: the id, or a new number for each further text of an id that has several."""
+    """``row`` and ``text`` with ``number``: the id, or a new number for each further text of an id that has several."""
     digest = F.xxhash64("text")
     texts = docs.where("doc_id is not null").select("doc_id", digest.alias("digest"))
     several = texts.groupBy("doc_id").agg(F.min("digest").alias("first"), F.max("digest").alias("last")).where("first < last")
@@ -39,7 +39,7 @@ def _number_texts(docs: DataFrame) -> DataFrame:
     highest = texts.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
     new = materialize(further.withColumn("new", F.monotonically_increasing_id() + highest + 1), "further-texts")
     known = docs.select(F.struct("*").alias("row"), "doc_id", digest.alias("digest")).join(new, ["doc_id", "digest"], "left")
-    return known.select("row.*", F.coalesce("new", "doc_id").alias("number"))
+    return known.select("row", "row.text", F.coalesce("new", "doc_id").alias("number"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     numbered = _number_texts(docs)
     first = near_duplicates.near_duplicates(numbered, "number").where("kept and doc_id is not null").select(F.col("doc_id").alias("number")).distinct()
     known = numbered.where("number is not null").join(first, "number").dropDuplicates(["number"])
-    return known.select(docs.columns).union(docs.where("doc_id is null"))
+    return known.select("row.*").union(docs.where("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
