@@ -29,8 +29,12 @@ from tokenizers import Tokenizer
 from finmart.llm.words import text_slices
 
 WORD_END = 256
-#: Encodings kept between the batches of one Python worker.
-KEPT_WORDS = 600_000
+#: Encodings kept between the batches of one Python worker, at most; beyond it, those of the last texts stay.
+KEPT_WORDS = 150_000
+#: Steps of the automaton, and pairs of tokens, that are remembered at most.
+KEPT_STEPS = 400_000
+#: Bytes of text encoded at once, which bounds a worker's memory.
+SLICE = 2_000_000
 #: Texts of these letters, digits and signs are composed already, and Python splits them as the tokenizer does.
 _PLAIN_TEXT = re.compile(r"[\t\n\r\x20-\x7e\u00c0-\u024f]*")
 _PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|[0-9]|(?:[^\w\s]|_)+")
@@ -192,13 +196,16 @@ class WordTrieBpe:
         runs = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = pc.dictionary_encode(runs.flatten())
         split = [self.split(run) for run in coded.dictionary.to_pylist()]
-        new = {w for words in split for w in words if w not in self.kept}
-        if len(self.kept) + len(new) > KEPT_WORDS:
-            self.kept = {}
-            new = {w for words in split for w in words}
+        used = {w for words in split for w in words}
+        new = used - self.kept.keys()
         self.kept |= self.encode_words(new - self.special.keys())
         self.kept |= {w: struct.pack("i", self.special[w]) for w in new & self.special.keys()}
         found = [b"".join([self.kept[w] for w in words]) for words in split]
+        if len(self.kept) > KEPT_WORDS:
+            self.kept = {w: self.kept[w] for w in used} if len(used) < KEPT_WORDS else {}
+        for remembered in (self.steps, self.separate):
+            if len(remembered) > KEPT_STEPS:
+                remembered.clear()
         ids = np.frombuffer(b"".join(found), np.int32)
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         run = coded.indices.to_numpy()
@@ -233,7 +240,7 @@ def encoder(name: str) -> Callable[[Column | str], Column]:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = _encoder(name)
-        found = [bpe.encode_batch(part) for part in text_slices(texts, texts)]
+        found = [bpe.encode_batch(part) for part in text_slices(texts, texts, SLICE)]
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return encode
