@@ -51,21 +51,22 @@ class Model(NamedTuple):
         random = np.random.default_rng(seed)
         n = len(share)
         places = np.stack([np.eye(width), 0.5 * np.eye(width)])
-        return cls(random.normal(0, 0.1, (n + 1, width)), places, random.normal(0, 0.1, (n, width)), np.log(share))
+        values = random.normal(0, 0.1, (n + 1, width)), places, random.normal(0, 0.1, (n, width)), np.log(share)
+        return cls(*(x.astype(np.float32) for x in values))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in self])
 
     def filled(self, flat: np.ndarray) -> Model:
         ends = np.cumsum([x.size for x in self])
-        return Model(*(p.reshape(x.shape) for p, x in zip(np.split(flat, ends[:-1]), self, strict=True)))
+        return Model(*(p.reshape(x.shape).astype(np.float32) for p, x in zip(np.split(flat, ends[:-1]), self, strict=True)))
 
     def predict(self, before: np.ndarray, previous: np.ndarray) -> np.ndarray:
         return self.context[previous] @ self.places[0] + self.context[before] @ self.places[1]
 
     def log_totals(self, before: np.ndarray, previous: np.ndarray) -> np.ndarray:
         """Logarithm of what the exponentials of all words add up to, for each context."""
-        scores = (self.predict(before, previous) @ self.words.T + self.bias).astype(np.float32)
+        scores = self.predict(before, previous) @ self.words.T + self.bias
         top = scores.max(axis=1, keepdims=True)
         return top[:, 0] + np.log(np.exp(scores - top).sum(axis=1))
 
@@ -87,7 +88,8 @@ def train(model: Model, grams: np.ndarray, counts: np.ndarray, share: np.ndarray
     random = np.random.default_rng(seed)
     context, places, words, bias = (x.copy() for x in model)
     squares = [np.full_like(x, 1e-8) for x in model]
-    log_noise = np.log(NOISE_PER_TOKEN * share)
+    log_noise = np.log(NOISE_PER_TOKEN * share).astype(np.float32)
+    counts = counts.astype(np.float32)
     passes = max(1, LEAST_STEPS * MINIBATCH // max(len(grams), MINIBATCH))
     order = np.concatenate([random.permutation(len(grams)) for _ in range(passes)])
     for at in range(0, len(order), MINIBATCH):
@@ -196,7 +198,7 @@ def fit(texts: DataFrame, lex: Lexicon, rounds: int = ROUNDS) -> Model:
                 own = train(own, grams, counts, share, seed=1000 * number + k) if len(grams) else own
                 tokens += int(counts.sum())
             if tokens:
-                flat = own.flat() * tokens
+                flat = own.flat().astype(float) * tokens
                 yield pa.RecordBatch.from_pydict({"place": np.arange(len(flat) + 1), "value": np.append(flat, tokens)})
 
         sums = texts.select("text").mapInArrow(learn, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value"))
