@@ -48,7 +48,7 @@ class Classifier(NamedTuple):
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    raised = np.exp(scores - scores.max(axis=1, keepdims=True))
+    raised = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
     return raised / raised.sum(axis=1, keepdims=True)
 
 
@@ -67,7 +67,8 @@ def fit_classifier(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Class
     Fitted on ``sample_rows`` rows at most, chosen by hash.  Words count by how
     much more or less often one domain uses them than the others, so that the
     many rare words don't drown the telling ones.  Rows without a text or
-    domain don't count.  A domain without rows can't be predicted.
+    domain don't count.  A domain without rows can't be predicted; without
+    any rows there are no domains.
     """
 
     @F.arrow_udf("array<int>")
@@ -80,7 +81,7 @@ def fit_classifier(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Class
     names = found.column("domain").to_pylist()
     domains = sorted(set(names))
     if not domains:
-        raise ValueError("no labelled documents to learn from")
+        return Classifier([], np.zeros((FEATURES, 0)), np.zeros(0))
     lists = found.column("feature").combine_chunks()
     feature = lists.flatten().to_numpy()
     text = np.repeat(np.arange(len(names)), np.diff(lists.offsets.to_numpy()))
@@ -114,7 +115,7 @@ def predict_domains(classifier: Classifier) -> Callable[[Column | str], Column]:
     """
     names = ["n_tokens", *domain_columns(classifier.domains)]
 
-    @F.arrow_udf("n_tokens bigint, " + ", ".join(f"{n} double" for n in names[1:]))
+    @F.arrow_udf(", ".join(["n_tokens bigint", *(f"{n} double" for n in names[1:])]))
     def predict(texts: pa.Array) -> pa.Array:
         parts = [classifier.probabilities(part) for part in text_slices(texts, texts)]
         p, n_words = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty((0, len(names) - 1)), np.empty(0, int))
@@ -125,6 +126,8 @@ def predict_domains(classifier: Classifier) -> Callable[[Column | str], Column]:
 
 def domain_totals(scored: DataFrame, domains: list[str], rate: Column | float = 1.0) -> dict[str, float]:
     """Expected tokens of each domain when every document is taken ``rate`` times."""
+    if not domains:
+        return {}
     weight = F.col("n_tokens") * (rate if isinstance(rate, Column) else F.lit(rate))
     sums = [F.coalesce(F.sum(weight * F.col(p)), F.lit(0.0)) for p in domain_columns(domains)]
     return dict(zip(domains, scored.agg(*sums).first(), strict=True))

@@ -11,6 +11,7 @@ with every row.
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -159,7 +160,7 @@ def nearest_neighbours(
 
     Rows with the query's own id don't count, and rows that repeat an id count
     once.  Equal distances go to the smaller id.  Vectors that are missing,
-    zero, of another length than the first sampled one, or hold missing or
+    zero, of another length than most sampled ones, or hold missing or
     non-finite components take no part.  A query gets fewer than k rows only
     if there are no more.
     """
@@ -174,7 +175,7 @@ def nearest_neighbours(
     sample = usable_rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).collect()
     if not sample:
         return spark.createDataFrame([], result)
-    dimensions = len(sample[0].embedding)
+    dimensions = Counter(len(r.embedding) for r in sample).most_common(1)[0][0]
     vectors = np.array([r.embedding for r in sample if len(r.embedding) == dimensions])
     usual = float(np.median(np.linalg.norm(vectors - np.roll(vectors, 1, axis=0), axis=1))) or 1.0
     cells = _Cells(hashing, dimensions, hashing.width * usual)

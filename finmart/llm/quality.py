@@ -21,9 +21,10 @@ SYMBOLS = b"#*$%&|<>"
 SENTENCE_MARK = re.compile(r"[.!?;:,…。！？؟।]")
 MENU_SEPARATOR = re.compile(r"[|»›•·]|(?<=\s)[>/](?=\s)")
 BOILERPLATE = re.compile(
-    r"all rights reserved|accept (all )?cookies|uses? cookies|cookie (policy|settings)|privacy policy"
-    r"|terms (of (use|service)|and conditions)|enable javascript|log ?in|sign (in|up)|subscribe (to|now)"
-    r"|share (this|on)|read more|click here|skip to (main )?content|back to top|lorem ipsum",
+    r"(?<!\w)(((©|\(c\)|copyright) *)+(\d{4})?|all rights reserved|accept (all )?cookies|(this (web)?site |we )?uses? cookies( to [\w ]+)?"
+    r"|cookie (policy|settings)|privacy policy|terms (of (use|service)|and conditions)|(please )?enable javascript( to \w+)?"
+    r"|log ?in|sign (in|up)|subscribe (to (our|the) newsletter|now)|share (this|on)( \w+)?|read more|click here( to \w+)?"
+    r"|skip to (main )?content|back to top|lorem ipsum)(?!\w)",
     re.IGNORECASE,
 )
 
@@ -33,7 +34,7 @@ MAX_SYMBOLS_PER_WORD = 0.5
 LONG_LINE_WORDS = 30
 #: Menus have at least so many separators, with at most so many words for each.
 MENU_SEPARATORS, MENU_ENTRY_WORDS = 2, 4
-#: Notices longer than this are ordinary prose that mentions such a phrase.
+#: Longer lines, and those that such phrases make up less than half of, are ordinary prose that mentions them.
 NOTICE_WORDS = 15
 #: A document may lose at most this share of its words.
 MAX_LOST = 0.3
@@ -55,7 +56,7 @@ def line_fails(line: str, n_words: int) -> str | None:
         return "navigation"
     if symbols > MAX_SYMBOLS_PER_WORD * n_words or (n_words >= LONG_LINE_WORDS and not SENTENCE_MARK.search(line)):
         return "punctuation"
-    if n_words <= NOTICE_WORDS and BOILERPLATE.search(line):
+    if n_words <= NOTICE_WORDS and 2 * sum(len(m[0].split()) for m in BOILERPLATE.finditer(line)) >= n_words > 0:
         return "boilerplate"
     return None
 

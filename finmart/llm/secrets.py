@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finmart.functions.sql import ident
 from finmart.sources.workspace import materialize
 
 
@@ -43,7 +44,7 @@ RULES = [
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 ]
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -158,10 +159,13 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES)
     """All rows and columns of ``docs`` and ``secrets``, an array of (start, rank, kind, end).
 
     Places count characters from 0, with an exclusive end; the array is sorted
-    and never null.  Texts that are missing or empty hold no secrets.
+    and never null.  Texts that are missing or empty hold no secrets.  A column
+    called ``secrets`` is replaced.
     """
-    named = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    keyed = named.withColumn("doc_key", F.xxhash64("row"))
+    # rows are told apart by all that can be hashed; maps can't
+    hashed = [F.col(ident(f.name)) for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    named = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(*hashed).alias("doc_key"))
+    keyed = named.withColumn("row", F.col("row").dropFields("secrets")) if "secrets" in docs.columns and len(docs.columns) > 1 else named
     indexed = [r for r in rules if trigram_query(r.pattern)]
     maybe = materialize(candidates(keyed.select("doc_key", "text"), indexed), "secret-candidates")
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
