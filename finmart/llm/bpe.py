@@ -11,6 +11,7 @@ from states above it, and shared prefixes are encoded once.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 import struct
@@ -162,7 +163,10 @@ class WordTrieBpe:
                 path.append(at)
                 last.append(last_token(at, depth, last))
             # the last byte carries the word end, so it is no inner node of the trie
-            token, length = last_token(step(step(path[n - 1], word[-1]), WORD_END), n, last)
+            for symbol in (word[-1], WORD_END):
+                key = at << 9 | symbol
+                at = steps[key] if key in steps else step(at, symbol)
+            token, length = last_token(at, n, last)
             ids = [token]
             n -= length
             while n:
@@ -176,6 +180,8 @@ class WordTrieBpe:
 
     def split(self, text: str) -> list[str]:
         """The words and special tokens of a text, normalised as the tokenizer does."""
+        if text.isascii() and text.isalpha():
+            return [text.lower()]
         if "<|" not in text and _PLAIN_TEXT.fullmatch(text):
             return _PLAIN_WORDS.findall(text.lower())
         out: list[str] = []
@@ -225,7 +231,9 @@ def _shared_file(name: str) -> str:
 
 @lru_cache(maxsize=2)
 def _encoder(name: str) -> WordTrieBpe:
-    return WordTrieBpe(_shared_file(name))
+    found = WordTrieBpe(_shared_file(name))
+    gc.freeze()  # its many small tables live as long as the worker, so they needn't be searched for garbage
+    return found
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> str:
