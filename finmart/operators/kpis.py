@@ -212,8 +212,7 @@ def segment_month_net_sales_pivot(wh: Warehouse, segments: dict[str, str] = PIVO
 def product_sales_mom_growth(wh: Warehouse) -> DataFrame:
     """Each product's monthly net sales against the calendar month before.
 
-    The previous month is found by joining on (product, month - 1), so a gap
-    month gives NULL rather than an older month.
+    A month after a gap has no previous month (NULL), not an older one.
     """
     joined = (
         published_fact(wh.fact_sales)
@@ -223,10 +222,9 @@ def product_sales_mom_growth(wh: Warehouse) -> DataFrame:
     monthly = joined.groupBy("ProductName", F.trunc("Date", "month").alias("_m")).agg(
         F.sum("NetSales").alias("net_sales")
     )
-    prev = monthly.select(
-        "ProductName", F.add_months("_m", 1).alias("_m"), F.col("net_sales").alias("prev_net_sales")
-    )
-    out = monthly.join(prev, ["ProductName", "_m"], "left")
+    months = Window.partitionBy("ProductName").orderBy("_m")
+    adjacent = F.lag("_m").over(months) == F.add_months("_m", -1)
+    out = monthly.withColumn("prev_net_sales", F.when(adjacent, F.lag("net_sales").over(months)))
     growth = F.when(
         F.col("prev_net_sales") != 0,
         (F.col("net_sales").cast("double") - F.col("prev_net_sales").cast("double")) / F.col("prev_net_sales").cast("double"),

@@ -233,24 +233,6 @@ def budget_variance_pct_by_region(cleaned: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "budget_variance_outliers",
-    "budget_variance_pct_by_region",
-    "category_profitability",
-    "churn_cohort_retention",
-    "customer_attribute_conflicts",
-    "customer_value_summary",
-    "fact_customer_join",
-    "is_insurance",
-    "loss_ratio_by_location",
-    "loss_ratio_by_month",
-    "monthly_financial_trend",
-    "regional_risk_exposure_by_year",
-    "retention_rate_by_segment",
-    "top_customers_by_profit",
-]
-
-
 def customer_retention_trend(fact: DataFrame) -> DataFrame:
     """Per month: its customers, those with a churned row in it, and the share that stayed."""
     churned = F.count_distinct(F.when(F.col("churn_flag") == 1, F.col("customer_id")))
@@ -328,3 +310,24 @@ def correction_impact(cleaned_rows: DataFrame) -> DataFrame:
         *[F.count_if(test).alias(f"n_{s}") for s, test in of.items()],
         *[sum0(F.when(test, F.col(c))).alias(f"{name}_{s}") for name, c in (("revenue", "revenue"), ("actual", "actual_amount")) for s, test in of.items()],
     )
+
+
+__all__ = [
+    "budget_variance_outliers",
+    "budget_variance_pct_by_region",
+    "category_profitability",
+    "churn_cohort_retention",
+    "claims_development",
+    "claims_reserves",
+    "correction_impact",
+    "customer_attribute_conflicts",
+    "customer_value_summary",
+    "fact_customer_join",
+    "is_insurance",
+    "loss_ratio_by_location",
+    "loss_ratio_by_month",
+    "monthly_financial_trend",
+    "regional_risk_exposure_by_year",
+    "retention_rate_by_segment",
+    "top_customers_by_profit",
+]

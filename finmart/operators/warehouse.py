@@ -269,16 +269,41 @@ def repaired_sales(quarantine: DataFrame) -> DataFrame:
     return rows.select("stored", filled.alias("filled"), F.when(loadable(rows), "loaded").otherwise("kept").alias("status"))
 
 
+def _curve_position(fact: DataFrame, bits: int = 10) -> Column | None:
+    """Place of a row on a Z-order curve through date, product, segment and country.
+
+    Each key is scaled to ``bits`` bits, whose digits alternate, so rows near on
+    the curve are near in every key.  None without rows.
+    """
+    day = F.unix_date(F.to_date(F.col("DateKey").cast("string"), "yyyyMMdd"))
+    keys = {"d": day, "p": F.col("ProductKey"), "s": F.col("SegmentKey"), "c": F.col("CountryKey")}
+    ends = fact.agg(*[f(k).alias(f"{f.__name__}_{n}") for n, k in keys.items() for f in (F.min, F.max)]).first()
+    if ends.min_d is None:
+        return None
+    place = F.lit(0).cast("long")
+    for at, (n, key) in enumerate(keys.items()):
+        low, high = ends[f"min_{n}"], ends[f"max_{n}"]
+        scaled = F.floor((key - low) * 2**bits / (high - low + 1)).cast("long")
+        for bit in range(bits):
+            digit = F.shiftright(scaled, bit).bitwiseAND(1)
+            place = place.bitwiseOR(F.shiftleft(digit, bit * len(keys) + len(keys) - 1 - at))
+    return place
+
+
 def fact_layout(fact: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Fact laid out for date/product and segment/country lookups.
+    """Fact laid out for lookups by date and product as well as by segment and country.
 
-    Range-partitioned and sorted on the four keys, and on SalesKey so that a
-    busy day is split, so parquet min/max statistics skip row groups for date and product
-    filters, in place of the two secondary indexes of a row store.
+    Files and row groups follow a curve through all four keys, so their
+    minimum and maximum let readers skip most of them for either lookup,
+    in place of the two secondary indexes of a row store.  SalesKey splits a busy place.
     """
-    keys = ["DateKey", "ProductKey", "SegmentKey", "CountryKey", "SalesKey"]
-    ranged = fact.repartitionByRange(partitions, *keys) if partitions else fact.repartitionByRange(*keys)
-    return ranged.sortWithinPartitions(*keys)
+    place = _curve_position(fact)
+    if place is None:
+        return fact
+    order = ["_place", "SalesKey"]
+    placed = fact.withColumn("_place", place)
+    ranged = placed.repartitionByRange(partitions, *order) if partitions else placed.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order).drop("_place")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from finmart.functions.text import na_to_null
 from finmart.operators import cleaning, feed_quality, metrics, models, reports, sketches, star
 from finmart.operators.warehouse import ts_literal
 from finmart.plans import refresh
-from finmart.schemas import AMOUNTS, CLEANED_SCHEMA
+from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, FEED_COLUMNS
 from finmart.sources.csv_feed import read_exact_csv
 from finmart.sources.publish import input_fingerprint, write_committed
 from finmart.sources.tables import read_table
@@ -41,6 +41,12 @@ def transaction_star(spark: SparkSession, data_dir: str) -> star.Star:
     return star.star_schema(star.as_read_back(cleaned_transactions(spark, data_dir)))
 
 
+def written_star(spark: SparkSession, data_dir: str) -> star.Star:
+    """The same star for jobs that read it several times: the feed is cleaned and written once."""
+    rows = star.as_read_back(cleaned_transactions(spark, data_dir)).select(*FEED_COLUMNS)
+    return star.star_schema(materialize(rows, "star-rows"))
+
+
 def cleaning_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill values of stage one: amount medians, latest date, category modes."""
     fills = cleaning.fill_values(cleaning.normalize_rows(raw_transactions(spark, data_dir)))
@@ -69,28 +75,28 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_customer_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = transaction_star(spark, data_dir)
+    s = written_star(spark, data_dir)
     return metrics.fact_customer_join(s.fact_transactions, s.dim_customers)
 
 
 def regional_variance_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = transaction_star(spark, data_dir)
+    s = written_star(spark, data_dir)
     return metrics.regional_variance_stddev(s.fact_transactions, s.dim_customers)
 
 
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve dashboard metrics as one row (in memory, no exports)."""
-    s = transaction_star(spark, data_dir)
+    s = written_star(spark, data_dir)
     return metrics.dashboard_metrics(s.fact_transactions, s.dim_customers)
 
 
 def dax_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.dax_measures(transaction_star(spark, data_dir).fact_transactions)
+    return metrics.dax_measures(written_star(spark, data_dir).fact_transactions)
 
 
 def dax_measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three exported measures for every month, as a month slicer shows them."""
-    return metrics.dax_measures(reports.with_month_year(fact_transactions(spark, data_dir)), by=["month_year"])
+    return metrics.dax_measures(reports.with_month_year(written_star(spark, data_dir).fact_transactions), by=["month_year"])
 
 
 def customer_retention_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +138,7 @@ def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def regional_risk_exposure_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = transaction_star(spark, data_dir)
+    s = written_star(spark, data_dir)
     return reports.regional_risk_exposure_by_year(s.fact_transactions, s.dim_customers)
 
 
