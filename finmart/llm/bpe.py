@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from finmart.llm.words import text_slices
 
 WORD_END = 256
-#: Encodings kept between the batches of one Python worker, at most; beyond it, those of the last texts stay.
+#: Encodings kept between the slices of a batch, at most; beyond it, those of the last texts stay.
 KEPT_WORDS = 150_000
 #: Steps of the automaton, and pairs of tokens, that are remembered at most.
 KEPT_STEPS = 400_000
@@ -249,6 +249,8 @@ def encoder(name: str) -> Callable[[Column | str], Column]:
     def encode(texts: pa.Array) -> pa.Array:
         bpe = _encoder(name)
         found = [bpe.encode_batch(part) for part in text_slices(texts, texts, SLICE)]
+        bpe.kept = {}  # workers outlive the job, and later ones need their memory
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return encode
