@@ -55,16 +55,21 @@ def audit_foreign_keys(wh: Warehouse) -> DataFrame:
     )
 
 
+def column_tests(table: str) -> dict[tuple[str, str], str]:
+    """For each declared (column, rule) of a table, an SQL condition that is true for values breaking it."""
+    tests = {(c, "not_null"): f"{c} IS NULL" for c in NOT_NULL.get(table, ())}
+    tests |= {(c, "max_length"): f"length({c}) > {n}" for c, n in MAX_LENGTH.get(table, {}).items()}
+    return tests | {
+        (c, "decimal_range"): f"{c} IS NOT NULL AND try_cast({c} AS DECIMAL({p},{s})) IS NULL"
+        for c, (p, s) in DECIMAL_RANGE.get(table, {}).items()
+    }
+
+
 def audit_columns(wh: Warehouse) -> DataFrame:
     """Declared-rule violations per table, column and rule (only rules broken)."""
     rows = []
     for name, df in wh.tables().items():
-        tests = {(c, "not_null"): f"{c} IS NULL" for c in NOT_NULL.get(name, ())}
-        tests |= {(c, "max_length"): f"length({c}) > {n}" for c, n in MAX_LENGTH.get(name, {}).items()}
-        tests |= {
-            (c, "decimal_range"): f"{c} IS NOT NULL AND try_cast({c} AS DECIMAL({p},{s})) IS NULL"
-            for c, (p, s) in DECIMAL_RANGE.get(name, {}).items()
-        }
+        tests = column_tests(name)
         if tests:
             counts = df.selectExpr(*[f"count_if({test}) AS n{i}" for i, test in enumerate(tests.values())])
             listed = ", ".join(f"'{c}', '{rule}', n{i}" for i, (c, rule) in enumerate(tests))
@@ -84,3 +89,24 @@ def findings(wh: Warehouse) -> DataFrame:
         ]
     )
     return broken.where("n_violations > 0").join(sizes, "table_name").select("audit", "table_name", "column_name", "rule", "n_violations", "n_rows")
+
+
+def with_refusals(wh: Warehouse) -> dict[str, DataFrame]:
+    """Every table with ``refused_for``: the columns for which a database with the declared rules refuses the row.
+
+    A sale is also refused for each key whose dimension row is refused.
+    """
+    marked = {}
+    for name, df in wh.tables().items():
+        broken: dict[str, list[str]] = {}
+        for (column, _), test in column_tests(name).items():
+            broken.setdefault(column, []).append(f"({test})")
+        causes = [f"CASE WHEN {' OR '.join(tests)} THEN '{column}' END" for column, tests in broken.items()]
+        if name == "FactSales":
+            for key, dimension in FACT_FOREIGN_KEYS.items():
+                gone = marked[dimension].where("size(refused_for) > 0").select(key, F.lit(key).alias(f"_{key}"))
+                df = df.join(gone, key, "left")
+                causes.append(f"_{key}")
+        found = df.withColumn("refused_for", F.expr(f"array_distinct(array_compact(array({', '.join(causes)})))"))
+        marked[name] = found.drop(*[f"_{key}" for key in FACT_FOREIGN_KEYS])
+    return marked

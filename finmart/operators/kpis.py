@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from finmart.functions.safe import ratio_or_zero
 from finmart.functions.sql import ident
-from finmart.operators.warehouse import Warehouse, published_fact
+from finmart.operators.warehouse import Warehouse, latest_changes, product_category_history, published_fact
 
 VIEW_KEYS = ("Year", "MonthName", "SegmentName", "CountryName", "ProductName")
 # Customer segments that get their own column in the monthly pivot, and the column names.
@@ -275,3 +275,31 @@ def kpi_by_country_region(wh: Warehouse) -> DataFrame:
     regions = wh.dim_country.select("CountryKey", "Region")
     joined = published_fact(wh.fact_sales).join(wh.dim_date, "DateKey").join(regions, "CountryKey")
     return kpi_ratios(joined.groupBy("Year", "MonthName", "Region").agg(*kpi_totals()))
+
+
+def category_sales_as_classified(wh: Warehouse, changes: DataFrame) -> DataFrame:
+    """Monthly net sales and profit per product category, by the category on the day of sale and by today's.
+
+    A product's category on a day is the one its changes gave it by midnight
+    (UTC); before its first change, or without any, it is that of the product
+    dimension.  Sales are summed per day and product first, so only those sums
+    meet the changes.
+    """
+    daily = published_fact(wh.fact_sales).groupBy("DateKey", "ProductKey").agg(F.sum("NetSales").alias("sales"), F.sum("Profit").alias("profit"))
+    sold = daily.join(wh.dim_date.select("DateKey", "Date"), "DateKey").join(
+        wh.dim_product.select("ProductKey", "ProductName", "ProductCategory"), "ProductKey"
+    )
+    versions = product_category_history(changes).select(F.col("product_name").alias("name"), F.struct("product_category").alias("then"), "valid_from", "valid_to")
+    latest = latest_changes(changes).select(F.col("product_name").alias("latest_name"), F.struct("new_category").alias("now"))
+    midnight = F.timestamp_seconds(F.unix_date("Date") * F.lit(86_400))
+    valid = (F.col("valid_from") <= midnight) & (F.col("valid_to").isNull() | (midnight < F.col("valid_to")))
+    classed = sold.join(versions, (F.col("ProductName") == F.col("name")) & valid, "left").join(latest, F.col("ProductName") == F.col("latest_name"), "left")
+    # a struct tells a change to no category from no change
+    both = classed.withColumn("none", F.lit(0).cast("decimal(28,2)")).selectExpr(
+        "date_format(Date, 'yyyy-MM') AS month_year",
+        "stack(2, IF(then IS NULL, ProductCategory, then.product_category), sales, none, profit, none,"
+        " IF(now IS NULL, ProductCategory, now.new_category), none, sales, none, profit)"
+        " AS (ProductCategory, sales_then, sales_now, profit_then, profit_now)",
+    )
+    sums = [F.sum(c).cast("decimal(28,2)").alias(c) for c in ("sales_then", "sales_now", "profit_then", "profit_now")]
+    return both.groupBy("month_year", "ProductCategory").agg(*sums)

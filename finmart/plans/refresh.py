@@ -16,13 +16,20 @@ from pyspark.sql import types as T
 
 from finmart.functions.numbers import format_amount
 from finmart.functions.safe import sum0
+from finmart.functions.sql import ident, literal
 from finmart.operators import cleaning, metrics, star
+from finmart.operators.joins import null_safe_join
 from finmart.schemas import AMOUNTS, CLEANED_COLUMNS, CLEANED_SCHEMA, FEED_COLUMNS
 from finmart.sources.csv_feed import CSV_OPTIONS, read_cleaned_csv, read_exact_csv, read_feed_csv, schema_of
 from finmart.sources.publish import input_fingerprint, write_committed
 from finmart.sources.sinks import write_csv, write_metrics_json, write_partitioned
+from finmart.sources.versions import Version, add_version, find_version, read_version, write_load
 from finmart.sources.workspace import materialize
 
+#: The published cleaned feed and the rows that its last refresh added or changed.
+FEED, FEED_CHANGES = "CleanedFeed", "FeedChanges"
+#: Amounts closer than this count as equal.
+SAME_AMOUNT = 0.0001
 STAR_TABLES = ("fact_transactions", "dim_customers", "dim_date", "dim_products")
 
 METRICS_SCHEMA = T.StructType(
@@ -142,3 +149,44 @@ def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     return written.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"), sum0(F.col("revenue")).alias("total_revenue")
     )
+
+
+def feed_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of a cleaned feed that an earlier state of it lacks (``change`` 'added') or shows differently ('changed').
+
+    ``changed_columns`` lists the columns that differ.  Both states hold one
+    row per transaction id; a missing id is one too.  Put in place of the
+    rows with their ids, the listed rows turn the earlier state into the later one.
+    """
+
+    def differs(c: str) -> str:
+        new, old = ident(c), f"_old.{ident(c)}"
+        near = f" AND NOT coalesce(abs({new} - {old}) < {SAME_AMOUNT}, false)" if c in AMOUNTS else ""
+        return f"CASE WHEN NOT {new} <=> {old}{near} THEN {literal(c)} END"
+
+    columns = [c for c in after.columns if c != "transaction_id"]
+    old = before.select("transaction_id", F.struct(*[ident(c) for c in columns]).alias("_old"))
+    compared = null_safe_join(after, old, ["transaction_id"], "left").selectExpr(
+        *map(ident, after.columns),
+        "IF(_old IS NULL, 'added', 'changed') AS change",
+        f"IF(_old IS NULL, NULL, concat_ws(',', {', '.join(map(differs, columns))})) AS changed_columns",
+    )
+    return compared.where("change = 'added' OR changed_columns <> ''")
+
+
+def publish_feed(spark: SparkSession, raw: DataFrame, root: str) -> Version:
+    """Clean all rows delivered so far and publish them, with what changed since the version before.
+
+    New rows shift the medians and most frequent values that fill gaps, so
+    rows published earlier can change too.  The feed and its changes switch
+    together; rows that were published before change nothing.
+    """
+    name = input_fingerprint(raw)
+    if done := find_version(spark, root, name):
+        return done
+    last = find_version(spark, root)
+    loads = {FEED: write_load(cleaning.clean_transactions(raw), root, FEED)}
+    now = spark.read.parquet(f"{root}/{FEED}/load={loads[FEED]}")
+    before = read_version(spark, root, last, FEED) if last else now.limit(0)
+    loads[FEED_CHANGES] = write_load(feed_changes(before, now), root, FEED_CHANGES)
+    return add_version(spark, root, name, {table: {"whole": load} for table, load in loads.items()})

@@ -197,6 +197,18 @@ def warehouse_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{database}.{warehouse_load.FINDINGS}").where(F.col("version").isin(*loads))
 
 
+def database_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the published warehouse as files for the project's database; returns the rows it would refuse, and why."""
+    root = job_dir(spark, "warehouse")
+    version = _publish(spark, data_dir, sales(spark, data_dir), "warehouse", DATABASE)
+    return warehouse_load.refused_rows(spark, warehouse_load.write_database_files(spark, root, version))
+
+
+def category_sales_as_classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per product category, as classified when sold and as classified now."""
+    return kpis.category_sales_as_classified(view_input(spark, data_dir), read_table(spark, data_dir, "product_changes"))
+
+
 def profit_bridge_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's yearly profit change by volume, price, discounts and unit costs."""
     return kpis.profit_bridge(view_input(spark, data_dir))

@@ -8,6 +8,7 @@ is collected; the caller decides when to run it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finmart.functions.dates import parse_date_strict
@@ -19,6 +20,7 @@ from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, FEED_COLUMNS
 from finmart.sources.csv_feed import read_exact_csv
 from finmart.sources.publish import input_fingerprint, write_committed
 from finmart.sources.tables import read_table
+from finmart.sources.versions import read_version
 from finmart.sources.workspace import materialize, job_dir
 
 
@@ -215,6 +217,13 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.output_counts(spark, outputs)
 
 
+def incremental_feed_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Publish the feed as delivered before ``cutoff``, then refresh it with all rows; returns what was added or changed."""
+    raw, root = raw_transactions(spark, data_dir), job_dir(spark, "published-feed")
+    refresh.publish_feed(spark, raw.where(F.col("received_at") < ts_literal(cutoff)), root)
+    return read_version(spark, root, refresh.publish_feed(spark, raw, root), refresh.FEED_CHANGES)
+
+
 def cleaned_feed_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows published by year and month; one row per written partition."""
     raw = raw_transactions(spark, data_dir)

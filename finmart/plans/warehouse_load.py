@@ -7,12 +7,18 @@ the same input finds its version and changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.functions.sql import ident
 from finmart.operators import audit, kpis, warehouse
+from finmart.schemas import WAREHOUSE_TABLES
+from finmart.sources.csv_feed import read_sale_csv
 from finmart.sources.publish import input_fingerprint, write_committed
+from finmart.sources.sinks import write_database_rows
 from finmart.sources.versions import Version, add_version, find_version, read_load, read_version, register_views, write_load, write_loads
 from finmart.sources.workspace import materialize
 
@@ -21,6 +27,18 @@ DEFAULT_BATCH_CUTOFF = "2024-07-01 00:00:00"
 PUBLISHED_TABLES = ("DimDate", "DimProduct", "DimSegment", "DimCountry", "DimDiscountBand", "FactSales", "FactSalesQuarantine")
 KPI_VIEW = "FinancialKPIs"
 FINDINGS = "AuditFindings"
+LOAD_TOTALS = (
+    "load string, n_published bigint, n_quarantined bigint, view_sales decimal(28,2), view_profit decimal(28,2), view_discounts decimal(28,2)"
+)
+#: The column by which people know a row of each table.
+ROW_NAMES = {
+    "DimDate": "DateKey",
+    "DimProduct": "ProductName",
+    "DimSegment": "SegmentName",
+    "DimCountry": "CountryName",
+    "DimDiscountBand": "DiscountBandKey",
+    "FactSales": "sale_id",
+}
 #: The part that holds all rows of a table loaded as a whole.
 WHOLE = "whole"
 
@@ -81,13 +99,15 @@ def load_warehouse(
     return last if last and last.tables == tables else add_version(spark, root, name, tables)
 
 
-def _write_warehouse(sales: DataFrame, dims: warehouse.Warehouse, root: str, load_ts: str, load_name: str) -> dict[str, dict[str, str]]:
-    """Write all tables; returns the parts of each."""
+def _write_warehouse(
+    sales: DataFrame, dims: warehouse.Warehouse, root: str, load_ts: str, load_name: str, start_key: int = 0
+) -> dict[str, dict[str, str]]:
+    """Write all tables, sales numbered after ``start_key``; returns the parts of each."""
     frames = {t: df for t, df in dims.tables().items() if df is not None}
     loads = write_loads(frames, root)
     # read back, the dimensions are known to be small, so the fact isn't shuffled for them
     written = warehouse.Warehouse(*[read_load(df, root, t, loads[t]) for t, df in frames.items()], None)
-    fact = materialize(warehouse.wh_fact_sales(sales, written, load_ts), "wh-FactSales")
+    fact = materialize(warehouse.wh_fact_sales(sales, written, load_ts, start_key), "wh-FactSales")
     found = audit.findings(written._replace(fact_sales=fact)).select(F.lit(load_name).alias("version"), "*")
     split = {
         "FactSales": warehouse.fact_layout(warehouse.published_fact(fact)),
@@ -98,6 +118,92 @@ def _write_warehouse(sales: DataFrame, dims: warehouse.Warehouse, root: str, loa
     return {t: {load_name if t == FINDINGS else WHOLE: load} for t, load in loads.items()}
 
 
+def published_tables(spark: SparkSession, root: str, version: Version) -> warehouse.Warehouse:
+    """The six warehouse tables as they stand in ``version``."""
+    return warehouse.Warehouse(*[read_version(spark, root, version, t) for t in WAREHOUSE_TABLES])
+
+
+def add_sales(
+    spark: SparkSession, sales: DataFrame, bands: DataFrame, country_ref: DataFrame, segment_ref: DataFrame, root: str, load_ts: str
+) -> Version:
+    """Add sale lines to the published warehouse; the rows and keys already there stay.
+
+    Dimensions gain the new names, and the lines become a further part of
+    ``FactSales`` or of the quarantine, all in one version.  Lines that were added
+    before change nothing.  A warehouse that doesn't exist yet starts empty.
+    """
+    name = input_fingerprint(sales, parameters=load_ts)
+    if done := find_version(spark, root, name):
+        return done
+    last = find_version(spark, root) or load_warehouse(spark, sales.limit(0), bands, country_ref, segment_ref, root, load_ts, "empty")
+    wh = published_tables(spark, root, last)
+    used = wh.fact_sales.select("SalesKey").union(read_version(spark, root, last, "FactSalesQuarantine").select("SalesKey"))
+    top = used.agg(F.coalesce(F.max("SalesKey"), F.lit(0))).first()[0]
+    dims = warehouse.extend_dimensions(wh._replace(fact_sales=None), sales, country_ref, segment_ref, load_ts)
+    new = _write_warehouse(sales, dims, root, load_ts, name, top)
+    grown = {t: last.tables[t] | {name: new[t][WHOLE]} for t in ("FactSales", "FactSalesQuarantine")}
+    return add_version(spark, root, name, new | grown | {FINDINGS: last.tables[FINDINGS] | new[FINDINGS]})
+
+
+def load_sale_files(
+    spark: SparkSession,
+    files: Mapping[str, str],
+    bands: DataFrame,
+    country_ref: DataFrame,
+    segment_ref: DataFrame,
+    root: str,
+    database: str,
+    load_ts: str,
+) -> DataFrame:
+    """Load named CSV files in turn; returns the size of the fact and the totals of the KPI view after each.
+
+    The view is defined over the empty tables, before the first file, and
+    follows them from then on.
+    """
+    refs = (bands, country_ref, segment_ref)
+    frames = {load: read_sale_csv(spark, path) for load, path in files.items()}
+    if frames and not find_version(spark, root):
+        first = next(iter(frames.values()))
+        register_warehouse(spark, database, root, load_warehouse(spark, first.limit(0), *refs, root, load_ts, "empty"))
+    out = spark.createDataFrame([], LOAD_TOTALS)
+    for load, lines in frames.items():
+        version = add_sales(spark, lines, *refs, root, load_ts)
+        wh = published_tables(spark, root, version)
+        held = read_version(spark, root, version, "FactSalesQuarantine").agg(F.count(F.lit(1)).alias("n_quarantined"))
+        sums = {"view_sales": "TotalSales", "view_profit": "TotalProfit", "view_discounts": "TotalDiscounts"}
+        view = kpis.financial_kpis(wh).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(a) for a, c in sums.items()])
+        # each side is one row
+        row = wh.fact_sales.agg(F.lit(load).alias("load"), F.count(F.lit(1)).alias("n_published")).crossJoin(held).crossJoin(view)
+        out = out.union(row)
+    return out
+
+
+def write_database_files(spark: SparkSession, root: str, version: Version) -> str:
+    """Write the tables as files for the database to load; returns their folder, all complete.
+
+    ``load`` holds what the database accepts, ``refused`` the other rows,
+    whole, with the columns that they are refused for.
+    """
+
+    def write_all(folder: str) -> None:
+        for table, rows in audit.with_refusals(published_tables(spark, root, version)).items():
+            write_database_rows(rows.where("size(refused_for) = 0").drop("refused_for"), f"{folder}/load/{table}")
+            rows.where("size(refused_for) > 0").write.mode("errorifexists").parquet(f"{folder}/refused/{table}")
+
+    return write_committed(spark, root, "database-files", f"{version.number}-{version.name}", write_all)
+
+
+def refused_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """(table_name, row_name, column_name) for every column that a row of ``write_database_files`` is refused for."""
+    parts = [
+        spark.read.parquet(f"{folder}/refused/{table}").select(
+            F.lit(table).alias("table_name"), F.col(name).cast("string").alias("row_name"), F.explode("refused_for").alias("column_name")
+        )
+        for table, name in ROW_NAMES.items()
+    ]
+    return reduce(DataFrame.union, parts)
+
+
 def table_counts(spark: SparkSession, root: str, version: Version, names: tuple[str, ...] = PUBLISHED_TABLES) -> DataFrame:
     """(table_name, n_rows) of the tables as they stand in ``version``."""
     frames = [read_version(spark, root, version, n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for n in names]

@@ -72,6 +72,14 @@ FACT_COLUMNS = (
     "orders_count",
 )
 
+#: Columns of delivered sale files; a file may lack some and order them as it likes.
+SALE_FILE_COLUMNS = (
+    "sale_id bigint, sale_date date, product_name string, product_category string, segment_name string, country_name string, "
+    "discount_pct decimal(5,2), units_sold decimal(18,2), manufacturing_price decimal(18,2), sale_price decimal(18,2), "
+    "gross_sales decimal(18,2), discounts decimal(18,2), net_sales decimal(18,2), cogs decimal(18,2), profit decimal(18,2), "
+    "loaded_at timestamp"
+)
+
 # Sales warehouse: table -> (key column, declared column rules).
 # Rules: "not_null" columns, ("max_length", n) text limits and
 # ("decimal", precision, scale) ranges, as the warehouse DDL declares them.

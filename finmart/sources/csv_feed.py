@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from finmart.functions.numbers import parse_amount_lenient
 from finmart.functions.sql import ident, literal
 from finmart.functions.text import NA_TOKENS, na_to_null
-from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, TIMESTAMP_FORMAT
+from finmart.schemas import AMOUNTS, CLEANED_SCHEMA, SALE_FILE_COLUMNS, TIMESTAMP_FORMAT
 
 CSV_OPTIONS = {
     "header": "true",
@@ -116,3 +116,8 @@ def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .schema(schema)
         .csv(path)
     )
+
+
+def read_sale_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a delivered file of sale lines: typed by header name, missing and empty text told apart."""
+    return read_exact_csv(spark, path, schema_of(spark, path, T.StructType.fromDDL(SALE_FILE_COLUMNS)))

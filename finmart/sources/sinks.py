@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finmart.functions.sql import ident
 from finmart.schemas import TIMESTAMP_FORMAT
 
 CSV_WRITE_OPTIONS = {
@@ -46,3 +47,20 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], spread: str) -> N
     split over several tasks (and files).
     """
     df.repartitionByRange(*by, spread).write.mode("errorifexists").partitionBy(*by).parquet(path)
+
+
+def write_database_rows(df: DataFrame, path: str) -> None:
+    """Text files for MySQL's ``LOAD DATA ... FIELDS TERMINATED BY ',' OPTIONALLY ENCLOSED BY '"' ESCAPED BY ''``.
+
+    Text is quoted and everything else isn't, so a bare NULL is a missing
+    value and ``""`` an empty text.  Times are UTC, true and false 1 and 0.
+    There is no header: columns come in the table's order.
+    """
+    forms = {
+        "string": """concat('"', replace({}, '"', '""'), '"')""",
+        "boolean": "CAST(CAST({} AS INT) AS STRING)",
+        "timestamp": "CAST(convert_timezone('UTC', {}) AS STRING)",
+    }
+    cells = [forms.get(kind, "CAST({} AS STRING)").format(ident(c)) for c, kind in df.dtypes]
+    line = F.concat_ws(",", *[F.coalesce(F.expr(cell), F.lit("NULL")) for cell in cells])
+    df.select(line.alias("value")).write.mode("errorifexists").text(path)
