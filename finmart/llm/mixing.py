@@ -1,9 +1,9 @@
 """Mix documents so that the expected tokens of each domain meet a target.
 
 A classifier fitted on labelled documents gives each document a probability of
-belonging to each domain.  Projected least squares then finds a rate of at
-least 0 for every document, so that the expected domain totals match.  Only
-sums over domains pass through the driver.
+belonging to each domain.  Projected gradient steps then find a rate of at
+least 0 for every document, with the least squared misses of the domain totals.
+Only sums over cells of like probabilities pass through the driver.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ LEAST_DOCS = 10
 PASSES, STEP, MOMENTUM, SHRINK = 60, 0.2, 0.9, 1e-3
 #: What the squared distance of all rates from 1 weighs against the squared misses of the targets.
 NEAR_ONE = 1e-5
-#: The rates are fitted when no domain's slope is more than this share of its tokens.
-LEVEL = 1e-6
+#: Steps end when they change no rate by more than this.
+LEVEL = 1e-9
+#: Steps of probability that rates tell apart: three domains have some 5,000 cells at most.
+CELLS = 100
 
 log = logging.getLogger(__name__)
 
@@ -133,20 +135,24 @@ def domain_totals(scored: DataFrame, domains: list[str], rate: Column | float =
     return dict(zip(domains, scored.agg(*sums).first(), strict=True))
 
 
-def _rate(domains: list[str], price: np.ndarray) -> Column:
-    """1 less the price of a document's domains, or 0."""
-    return F.greatest(F.lit(0.0), F.lit(1.0) - sum((F.col(p) * float(x) for p, x in zip(domain_columns(domains), price, strict=True)), F.lit(0.0)))
+def _nearest_rates(tokens: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Rates of at least 0 for cells with ``tokens`` (cells x domains), by projected gradient steps.
 
-
-def _sums(scored: DataFrame, domains: list[str], price: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """At these prices: the sum of squared rates, the tokens of each domain, and how they fall with each price."""
-    p, size = [F.col(c) for c in domain_columns(domains)], len(domains)
-    taken = scored.withColumn("taken", _rate(domains, price))
-    some = F.when(F.col("taken") > 0, F.col("n_tokens")).otherwise(0)
-    tokens = F.col("n_tokens") * F.col("taken")
-    parts = [tokens * F.col("taken"), *(tokens * x for x in p), *(some * x * y for x in p for y in p)]
-    found = np.array(taken.agg(*(F.sum(x) for x in parts)).first(), float)
-    return found[0], found[1 : size + 1], found[size + 1 :].reshape(size, size)
+    The steps are accelerated, start anew when they overshoot, and end when the projected gradient vanishes.
+    """
+    held, size = tokens.sum(axis=0), tokens.sum(axis=1)
+    member = tokens / size[:, None]
+    rate = ahead = np.ones(len(size))
+    pace = 1.0
+    while True:
+        slope = member @ ((ahead @ tokens - wanted) / held) + NEAR_ONE * (ahead - 1)
+        new = np.maximum(0, ahead - slope / (1 + NEAR_ONE))
+        if np.abs(new - ahead).max() < LEVEL:
+            return new
+        if (size * (ahead - new)) @ (new - rate) > 0:
+            pace = 1.0
+        faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        rate, ahead, pace = new, new + (pace - 1) / faster * (new - rate), faster
 
 
 def fit_rates(scored: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -156,36 +162,30 @@ def fit_rates(scored: DataFrame, targets: dict[str, float]) -> DataFrame:
     those of at least 0 with the least squared misses of the targets (each
     divided by the domain's tokens) plus ``NEAR_ONE`` times their squared
     distance from 1, weighted by tokens.  So they stay near 1 where targets
-    leave a choice, and come near to targets that no rates can reach.  Such
-    rates are 1 less a price for each domain, cut off at 0; Newton steps find
-    the prices, with one pass over the rows for each.  The totals reached are
-    logged, as a warning if a target is missed by over a thousandth of all tokens.
+    leave a choice, and come near to targets that no rates can reach.
+    Documents whose probabilities agree to within 1 / ``CELLS`` share a rate.  One
+    pass adds up the tokens of these cells, so the totals are exact however
+    large a cell is.  The totals reached are logged, as a warning if a target is
+    missed by over a thousandth of all tokens.
     """
     held = domain_totals(scored, list(targets))
     domains = [d for d in targets if held[d]]
     if not domains:
         return scored.withColumn("rate", F.lit(1.0))
-    share = np.array([held[d] for d in domains])
-    wanted = np.array([targets[d] for d in domains])
-
-    def at(price: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        squares, tokens, falls = _sums(scored, domains, price)
-        height = squares / 2 + wanted @ price + NEAR_ONE / 2 * (share * price) @ price
-        return height, wanted - tokens + NEAR_ONE * share * price, falls + np.diag(NEAR_ONE * share), tokens
-
-    price = np.zeros(len(domains))
-    height, slope, bend, tokens = at(price)
-    while (np.abs(slope) > LEVEL * share).any():
-        step = -np.linalg.solve(bend, slope)
-        part = 1.0
-        while (new := at(price + part * step))[0] > height + 1e-4 * part * (slope @ step) + 1e-12 * share.sum():
-            part /= 2
-        price = price + part * step
-        height, slope, bend, tokens = new
-    missed = max(abs(tokens - wanted)) > 0.001 * share.sum() or any(targets[d] for d in targets if not held[d])
-    reached = dict(zip(domains, tokens.tolist(), strict=True))
-    log.log(logging.WARNING if missed else logging.INFO, "tokens by domain: %s; targets: %s", reached, targets)
-    return scored.withColumn("rate", _rate(domains, price))
+    names = domain_columns(domains)
+    cell = F.array(*[F.round(F.col(p) * CELLS).cast("int") for p in names])
+    sums = [F.sum(F.col("n_tokens") * F.col(p)).alias(p) for p in names]
+    found = scored.groupBy(cell.alias("cell")).agg(*sums).where(" + ".join(f"`{p}`" for p in names) + " > 0").orderBy("cell").toPandas()
+    tokens, wanted = found[names].to_numpy(float), np.array([targets[d] for d in domains])
+    rates = _nearest_rates(tokens, wanted)
+    reached = rates @ tokens
+    missed = max(abs(reached - wanted)) > 0.001 * tokens.sum() or any(targets[d] for d in targets if not held[d])
+    log.log(logging.WARNING if missed else logging.INFO, "tokens by domain: %s; targets: %s", dict(zip(domains, reached.tolist(), strict=True)), targets)
+    rows = [(c.tolist() if isinstance(c, np.ndarray) else list(c), r) for c, r in zip(found["cell"], rates.tolist(), strict=True)]
+    by_cell = scored.sparkSession.createDataFrame(rows, "_cell array<int>, _rate double")
+    kept = [F.col(f"`{c}`") for c in scored.columns if c != "rate"]
+    # as many rows as there are cells; documents without tokens have none and keep a rate of 1
+    return scored.join(F.broadcast(by_cell), cell == F.col("_cell"), "left").select(*kept, F.coalesce("_rate", F.lit(1.0)).alias("rate"))
 
 
 def copies(rate: Column, *key: str) -> Column:

@@ -197,6 +197,15 @@ def test_rates_come_near_to_targets_out_of_reach(spark, caplog):
     assert "targets" in caplog.text
 
 
+def test_no_other_rates_are_nearer_to_the_targets():
+    tokens = np.random.default_rng(8).gamma(0.3, 50, (400, 3)) + 1e-3
+    held, size = tokens.sum(axis=0), tokens.sum(axis=1)
+    for wanted in (held * [2, 0.1, 0], held * [0, 3, 1], held):
+        rate = mixing._nearest_rates(tokens, wanted)
+        slope = tokens @ ((rate @ tokens - wanted) / held) / size + mixing.NEAR_ONE * (rate - 1)
+        assert (rate >= 0).all() and np.abs(slope[rate > 0]).max() < 1e-7 and slope.min() > -1e-7
+
+
 def test_archive_records(spark, tmp_dir):
     page = "<html><title>T &amp; t</title><script>var x = '</p>';</script><p>One<br>two <a href='/x?a=1&amp;b=2'>link</a></p><!-- no -->"
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Own: é\r\n\r\n{page}é".encode("latin-1")
