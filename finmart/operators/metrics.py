@@ -20,6 +20,8 @@ from finmart.functions.safe import ratio_or_zero, sum0
 from finmart.operators.joins import null_safe_join
 
 INSURANCE = "Insurance"
+#: Rows that one task should give at most, about, when the fact is joined to its customers.
+JOINED_AT_ONCE = 5_000_000
 
 # Display names of the twelve dashboard metrics, in export order.
 METRIC_NAMES = {
@@ -127,15 +129,22 @@ def regional_variance_stddev(fact: DataFrame, dim_customers: DataFrame) -> DataF
     )
 
 
-def fact_customer_join(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def fact_customer_join(fact: DataFrame, dim_customers: DataFrame, rows_at_once: int = JOINED_AT_ONCE) -> DataFrame:
     """Every fact row once per attribute combination of its customer.
 
     Inner equi-join on customer_id, NULL matching NULL.  The output grows as
-    rows x combinations; adaptive execution splits a hot customer's join
-    partition (skew join) or broadcasts the dimension when it is small.
+    rows x combinations.  A few busy customers make up most of it from little
+    input, so the fact rows of a customer are dealt to several joins, each with
+    all combinations, that give about ``rows_at_once`` rows each.
     """
-    dim = dim_customers.withColumnRenamed("customer_id", "_cid")
-    return fact.join(dim, fact["customer_id"].eqNullSafe(dim["_cid"])).drop("_cid")
+    key = ["customer_id"]
+    sizes = null_safe_join(fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n")), dim_customers.groupBy(key).agg(F.count(F.lit(1)).alias("_k")), key)
+    # as many rows as there are customers with over ``rows_at_once`` joined rows
+    busy = F.broadcast(sizes.where(F.col("_n") * F.col("_k") > rows_at_once).select(*key, F.ceil(F.col("_n") * F.col("_k") / rows_at_once).alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    rows = null_safe_join(fact, busy, key, "left").select(*fact.columns, F.pmod(F.xxhash64(*fact.columns), parts).alias("_part"))
+    combinations = null_safe_join(dim_customers, busy, key, "left").select(*dim_customers.columns, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_part"))
+    return null_safe_join(rows, combinations, [*key, "_part"]).drop("_part")
 
 
 def regional_risk_exposure(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:

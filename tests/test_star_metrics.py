@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,25 @@ def test_pooled_std_equals_plain_join(spark, sf_small):
             assert pooled[k][1] == pytest.approx(plain[k][1], rel=1e-9)
 
 
+def test_a_busy_customer_is_joined_in_several_tasks(spark):
+    who = F.when(F.col("id") < 400, "busy").when(F.col("id") < 403, F.lit(None)).otherwise(F.col("id").cast("string"))
+    fact = spark.range(420).select(F.col("id").cast("string").alias("transaction_id"), who.alias("customer_id"))
+    dim = fact.where("transaction_id <= 400 AND transaction_id % 20 = 0").select("customer_id", F.col("transaction_id").alias("region"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = metrics.fact_customer_join(fact, dim, rows_at_once=500).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    facts, combinations = fact.collect(), dim.collect()
+    want = [(f.transaction_id, f.customer_id, d.region) for f in facts for d in combinations if f.customer_id == d.customer_id]
+    assert sorted(map(repr, want)) == sorted(repr((r.transaction_id, r.customer_id, r.region)) for r in joined)
+    assert len(want) > 8000 and max(Counter(r.task for r in joined).values()) < 4000
+
+
 def test_regional_risk_by_year_equals_plain_join(spark, sf_small):
     s = transactions.transaction_star(spark, sf_small)
     got = {r.year: (r.n_regions, r.regional_risk_exposure) for r in reports.regional_risk_exposure_by_year(s.fact_transactions, s.dim_customers).collect()}
