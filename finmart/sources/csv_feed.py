@@ -59,18 +59,22 @@ def read_feed_csv(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"),
     )
-    # One row for each piece of a file that a task reads: its first row, and how many rows come before it.
-    blocks = rows.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.min_by("cells", "at").alias("head"))
-    in_order = Window.orderBy("file", "block")
+    # One row for each piece of a file that a task reads: its first row, how many rows come before it, and where that row
+    # holds each column's name.  Places are numbers, so Spark keeps only the least row and needn't sort whole files for it.
+    places = [f"p{i}" for i in range(len(names))]
+    heads = [F.min_by(F.expr(f"array_position(cells, {literal(n)})"), "at").alias(p) for n, p in zip(names, places, strict=True)]
+    blocks = rows.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), *heads)
+    in_order, in_file = Window.orderBy("file", "block"), Window.partitionBy("file").orderBy("block")
     blocks = blocks.select(
         "file",
         "block",
         "first",
         (F.sum("n").over(in_order) - F.col("n")).alias("before"),
-        F.first("head").over(Window.partitionBy("file").orderBy("block")).alias("header"),
+        F.first(F.struct(*places)).over(in_file).alias("header"),
     )
-    body = rows.join(blocks, ["file", "block"]).where("block > 0 OR at > first")
-    cells = [F.expr(f"get(cells, CAST(array_position(header, {literal(n)}) AS INT) - 1)").alias(n) for n in names]
+    # as many rows as there are pieces, so the feed itself isn't shuffled
+    body = rows.join(F.broadcast(blocks), ["file", "block"]).where("block > 0 OR at > first")
+    cells = [F.expr(f"get(cells, CAST(header.{p} AS INT) - 1)").alias(n) for n, p in zip(names, places, strict=True)]
     if order_column not in names:
         cells.append(F.expr("before + at - first").alias(order_column))
     by_name = body.select(*cells)

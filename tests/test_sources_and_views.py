@@ -77,6 +77,20 @@ def test_plain_csv_files_go_through_both_stages(spark, tmp_dir):
     assert sorted(map(repr, rows[0])) == sorted(map(repr, rows[1]))
 
 
+def test_feed_files_are_read_without_sorting_them(spark, tmp_dir):
+    # A file whose cells may hold line breaks is read by one task, which must not gather the file's rows in memory.
+    for name in "ab":
+        with open(f"{tmp_dir}/{name}.csv", "w", newline="") as f:
+            csv.writer(f).writerows([FEED_HEADER, *GOLDEN_ROWS])
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_feed_csv(spark, tmp_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "SortAggregate" not in plan
+
+
 def test_run_key_covers_every_input_and_parameter(spark, sf_small):
     files = [read_table(spark, sf_small, n) for n in ("sale_records", "discount_bands")]
     one, other = (spark.createDataFrame([(i, "x")], "a int, b string") for i in (1, 2))
