@@ -31,6 +31,8 @@ PASSES, STEP, MOMENTUM, SHRINK = 60, 0.2, 0.9, 1e-3
 NEAR_ONE = 1e-5
 #: Steps end when they change no rate by more than this.
 LEVEL = 1e-9
+#: Bytes of text whose words are looked up at once, which bounds a worker's memory.
+SLICE = 2_000_000
 #: Steps of probability that rates tell apart: three domains have some 5,000 cells at most.
 CELLS = 100
 
@@ -75,8 +77,10 @@ def fit_classifier(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Class
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
-        feature, start, _ = _features(texts)
-        return pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(feature, pa.int32()))
+        parts = [_features(part) for part in text_slices(texts, texts, SLICE)]
+        found = [pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(feature, pa.int32())) for feature, start, _ in parts]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     rows = labelled.select("text", "domain").dropna().orderBy(F.xxhash64("text"), "domain").limit(sample_rows)
     found = rows.select(features("text").alias("feature"), "domain").toArrow()
@@ -119,7 +123,8 @@ def predict_domains(classifier: Classifier) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf(", ".join(["n_tokens bigint", *(f"{n} double" for n in names[1:])]))
     def predict(texts: pa.Array) -> pa.Array:
-        parts = [classifier.probabilities(part) for part in text_slices(texts, texts)]
+        parts = [classifier.probabilities(part) for part in text_slices(texts, texts, SLICE)]
+        pa.default_memory_pool().release_unused()
         p, n_words = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty((0, len(names) - 1)), np.empty(0, int))
         return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), *(pa.array(np.ascontiguousarray(c)) for c in p.T)], names)
 

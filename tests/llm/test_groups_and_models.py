@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,3 +230,16 @@ def test_archive_records(spark, tmp_dir):
         lengths.append(n)
         data = rest[n + 4 :]
     assert len(lengths) == 3
+
+
+def test_domains_of_long_texts_are_predicted_in_small_slices(spark, monkeypatch):
+    # Made-up texts of 1.2 MB each: a worker must not look up the words of all of them at once.
+    texts = pa.array([f"{word} " * 200_000 for word in ("alpha", "gamma", "delta", "sigma")])
+    classifier = mixing.Classifier(["a", "b"], np.arange(2.0 * mixing.FEATURES).reshape(-1, 2) % 7, np.zeros(2))
+    whole, n_words = classifier.probabilities(texts)
+    sizes, features = [], mixing._features
+    monkeypatch.setattr(mixing, "_features", lambda part: sizes.append(sum(len(t) for t in part.to_pylist())) or features(part))
+    found = mixing.predict_domains(classifier).func(texts)
+    assert found.field("n_tokens").to_pylist() == n_words.tolist() == [200_000] * 4
+    assert found.field("p_a").to_pylist() == pytest.approx(whole[:, 0].tolist())
+    assert max(sizes) <= 2_000_000 and sum(sizes) == 4_800_000
