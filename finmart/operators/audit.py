@@ -91,6 +91,19 @@ def findings(wh: Warehouse) -> DataFrame:
     return broken.where("n_violations > 0").join(sizes, "table_name").select("audit", "table_name", "column_name", "rule", "n_violations", "n_rows")
 
 
+def add_findings(found: DataFrame, earlier: DataFrame, n_sales: int) -> DataFrame:
+    """Findings of a warehouse that sales were added to: ``found`` in its dimensions and the new sales, ``earlier`` before them.
+
+    Rows of the fact and their keys stay as they are, and new sales are numbered
+    after the others, so what is broken in the fact adds up, over ``n_sales`` rows in all.
+    """
+    both = found.unionByName(earlier.where("table_name = 'FactSales'").select(found.columns))
+    return both.groupBy("audit", "table_name", "column_name", "rule").agg(
+        F.sum("n_violations").alias("n_violations"),
+        F.when(F.col("table_name") == "FactSales", F.lit(n_sales)).otherwise(F.max("n_rows")).cast("long").alias("n_rows"),
+    )
+
+
 def with_refusals(wh: Warehouse) -> dict[str, DataFrame]:
     """Every table with ``refused_for``: the columns for which a database with the declared rules refuses the row.
 

@@ -210,6 +210,13 @@ def wh_fact_sales(
     )
 
 
+def name_lines(sales: DataFrame) -> DataFrame:
+    """Names that occur together in ``sales``, at their first and last date: dimensions come out as from all lines."""
+    names = ["product_name", "product_category", "segment_name", "country_name"]
+    spans = sales.groupBy(*names).agg(F.min("sale_date").alias("_first"), F.max("sale_date").alias("_last"))
+    return spans.select(*names, F.explode(F.array("_first", "_last")).alias("sale_date"))
+
+
 def build_dimensions(
     sales: DataFrame, bands: DataFrame, country_ref: DataFrame, segment_ref: DataFrame, load_ts: str | Column
 ) -> Warehouse:
@@ -275,7 +282,7 @@ def _curve_position(fact: DataFrame, bits: int = 10) -> Column | None:
     Each key is scaled to ``bits`` bits, whose digits alternate, so rows near on
     the curve are near in every key.  None without rows.
     """
-    day = F.unix_date(F.to_date(F.col("DateKey").cast("string"), "yyyyMMdd"))
+    day = F.expr("unix_date(make_date(CAST(DateKey div 10000 AS INT), CAST(DateKey div 100 % 100 AS INT), DateKey % 100))")
     keys = {"d": day, "p": F.col("ProductKey"), "s": F.col("SegmentKey"), "c": F.col("CountryKey")}
     ends = fact.agg(*[f(k).alias(f"{f.__name__}_{n}") for n, k in keys.items() for f in (F.min, F.max)]).first()
     if ends.min_d is None:
@@ -413,6 +420,17 @@ def extend_dimensions(
     )
 
 
+def raise_categories(dim_product: DataFrame, sales: DataFrame, load_ts: str | Column) -> DataFrame:
+    """Products in their largest category, that of ``sales`` included, as in a dimension built from all sales."""
+    sold = sales.groupBy(F.col("product_name").alias("ProductName")).agg(F.max("product_category").alias("_sold"))
+    category = F.greatest("ProductCategory", "_sold")
+    changed = ~category.eqNullSafe(F.col("ProductCategory"))
+    raised = dim_product.join(sold, "ProductName", "left").withColumns(
+        {"ProductCategory": category, "ModifiedDate": F.when(changed, ts_literal(load_ts)).otherwise(F.col("ModifiedDate"))}
+    )
+    return raised.select(*dim_product.columns)
+
+
 def product_category_history(changes: DataFrame) -> DataFrame:
     """Versions of each product's category with validity intervals (type-2 history).
 

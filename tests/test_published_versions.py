@@ -109,6 +109,31 @@ def test_findings_of_loads_are_kept(spark, tmp_dir):
     ]
 
 
+def test_loads_in_turn_build_only_new_sales(spark, tmp_dir, monkeypatch):
+    long = "x" * 60  # longer than a category may be
+    loads = {
+        "a": [sale_line(1), sale_line(2, country_name=None), sale_line(3, product_category=None)],
+        "b": [sale_line(4, product_category=long), sale_line(5, product_name="New", sale_date=dt.date(2023, 1, 2)), sale_line(6, segment_name=None)],
+        "c": [sale_line(7)],
+    }
+    refs, sizes, build = sale_references(spark), [], warehouse.wh_fact_sales
+    frames = {name: sale_frame(spark, rows) for name, rows in loads.items()}
+    monkeypatch.setattr(warehouse, "wh_fact_sales", lambda sales, *a, **k: sizes.append(sales.count()) or build(sales, *a, **k))
+    version = warehouse_load.load_in_turn(spark, frames, *refs, tmp_dir, LOADED)
+    assert sizes == [3, 3, 1]
+    found = {tuple(r) for r in versions.read_version(spark, tmp_dir, version, "AuditFindings").collect()}
+    want, rows = set(), []
+    for name, new in loads.items():
+        rows += new
+        want |= {(name, *r) for r in audit.findings(built(spark, sale_frame(spark, rows))).collect()}
+    assert found == want and {r[0] for r in found} == set(loads)
+    sizes.clear()
+    again = warehouse_load.load_in_turn(spark, frames, *refs, tmp_dir, LOADED)
+    assert sizes == [] and again.tables == version.tables
+    keys = warehouse_load.published_tables(spark, tmp_dir, version).fact_sales.select("SalesKey", "sale_id").collect()
+    assert sorted(r.sale_id for r in keys) == [1, 3, 4, 5, 7] and len({r.SalesKey for r in keys}) == 5
+
+
 def test_restated_months(spark, tmp_dir):
     june, july = dt.date(2024, 6, 3), dt.date(2024, 7, 3)
     first = [sale_line(1), sale_line(2, sale_date=june), sale_line(3, sale_date=july)]
