@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.words import coded_words, text_slices
+from finmart.llm.words import coded_words, release_memory, text_slices
 from finmart.sources.workspace import materialize
 
 #: Labelled documents that the classifier is fitted on, at most.
@@ -79,7 +79,7 @@ def fit_classifier(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Class
     def features(texts: pa.Array) -> pa.Array:
         parts = [_features(part) for part in text_slices(texts, texts, SLICE)]
         found = [pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(feature, pa.int32())) for feature, start, _ in parts]
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     rows = labelled.select("text", "domain").dropna().orderBy(F.xxhash64("text"), "domain").limit(sample_rows)
@@ -124,7 +124,7 @@ def predict_domains(classifier: Classifier) -> Callable[[Column | str], Column]:
     @F.arrow_udf(", ".join(["n_tokens bigint", *(f"{n} double" for n in names[1:])]))
     def predict(texts: pa.Array) -> pa.Array:
         parts = [classifier.probabilities(part) for part in text_slices(texts, texts, SLICE)]
-        pa.default_memory_pool().release_unused()
+        release_memory()
         p, n_words = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty((0, len(names) - 1)), np.empty(0, int))
         return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), *(pa.array(np.ascontiguousarray(c)) for c in p.T)], names)
 

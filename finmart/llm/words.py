@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,6 +35,13 @@ def text_slices(data: pa.RecordBatch | pa.Array, texts: pa.Array, most_bytes: in
         at = to
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers outlive a job and later ones need it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc keeps what numpy and Python have freed
+        trim(0)
+
+
 def coded_words(texts: pa.Array) -> CodedWords:
     """Words between ASCII white space, A-Z lower-cased; missing texts have none."""
     runs = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
